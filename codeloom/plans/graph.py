@@ -229,3 +229,46 @@ def approx_distinct_files_per_package(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_top_pairs(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     return co.approx_top_pairs(co.merged_baskets(file_packages_of_export(spark, data_dir)), n)
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+
+FILE_PACKAGE_ROWS_CTE = r"""
+good AS (
+    SELECT line->>'file_id' AS file_id, CAST(line->'packages' AS VARCHAR[]) AS packages
+    FROM basket_export
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+      AND json_type(line->'file_id') = 'VARCHAR' AND json_type(line->'packages') = 'ARRAY'
+),
+rows AS (
+    SELECT DISTINCT file_id, package FROM (SELECT file_id, unnest(packages) AS package FROM good)
+    WHERE package IS NOT NULL
+)
+"""
+
+BASKET_NODE_COUNTS_SQL = "WITH " + FILE_PACKAGE_ROWS_CTE + """
+SELECT package, CAST(count(*) AS BIGINT) AS count FROM rows GROUP BY package
+"""
+
+BASKET_EDGE_COUNTS_SQL = "WITH " + FILE_PACKAGE_ROWS_CTE + """
+SELECT a.package AS package1, b.package AS package2, CAST(count(*) AS BIGINT) AS count
+FROM rows a JOIN rows b ON a.file_id = b.file_id AND a.package < b.package
+GROUP BY a.package, b.package
+"""
+
+TOP_PACKAGES_SQL = "WITH " + FILE_PACKAGE_ROWS_CTE + """,
+nodes AS (SELECT package, count(*) AS count FROM rows GROUP BY package)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, package) AS INTEGER) AS rank, package, CAST(count AS BIGINT) AS count
+FROM nodes ORDER BY count DESC, package LIMIT 30
+"""
+
+TOP_PAIRS_SQL = "WITH " + FILE_PACKAGE_ROWS_CTE + """,
+pairs AS (
+    SELECT a.package AS package1, b.package AS package2, count(*) AS count
+    FROM rows a JOIN rows b ON a.file_id = b.file_id AND a.package < b.package
+    GROUP BY a.package, b.package
+)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, package1, package2) AS INTEGER) AS rank,
+       package1, package2, CAST(count AS BIGINT) AS count
+FROM pairs ORDER BY count DESC, package1, package2 LIMIT 30
+"""

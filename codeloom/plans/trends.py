@@ -143,3 +143,60 @@ def yearly_npmi_graph(spark: SparkSession, data_dir: str, first_year: int = 2003
     return scored.select(
         F.col("year").cast("int"), "package1", "package2", "count", F.try_divide(pmi, -F.log(pxy)).alias("npmi")
     )
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+
+FILE_BASKETS_CTE = r"""
+files AS (
+    SELECT DISTINCT ON (id) sample_repo_name AS repo_name, sample_path AS file_path, id AS file_id, content
+    FROM code_files WHERE content IS NOT NULL
+),
+names AS (
+    SELECT file_id, unnest(list_concat(
+        regexp_extract_all(content, '(?m)^ *from \.*(\w+)[\w.]* import', 1),
+        regexp_extract_all(content, '(?m)^ *import \.*(\w+)[\w.]*', 1))) AS package
+    FROM files
+),
+baskets AS (
+    SELECT f.repo_name, f.file_path, f.file_id, list_sort(list_distinct(list(n.package))) AS packages
+    FROM files f JOIN names n USING (file_id)
+    GROUP BY f.repo_name, f.file_path, f.file_id
+)
+"""
+
+FIRST_SEEN_CTE = FILE_BASKETS_CTE + r""",
+paths AS (
+    SELECT author.date AS author_date, repo_name AS repos, unnest(difference).new_path AS file_path FROM commit_log
+),
+py AS (
+    SELECT unnest(repos) AS repo_name, file_path, author_date
+    FROM paths WHERE ends_with(file_path, '.py') AND author_date IS NOT NULL
+),
+earliest AS (
+    SELECT repo_name, file_path, min(author_date) AS author_date FROM py GROUP BY repo_name, file_path
+),
+first_seen AS (
+    SELECT unnest(b.packages) AS package, b.file_id,
+           DATE '1970-01-01' + CAST(floor(epoch_us(e.author_date) / 86400000000) AS INTEGER) AS first_date
+    FROM earliest e JOIN baskets b USING (repo_name, file_path)
+)
+"""
+
+FILE_FIRST_SEEN_SQL = "WITH " + FIRST_SEEN_CTE + """
+SELECT package, file_id, first_date FROM first_seen
+"""
+
+DAILY_FILE_COUNTS_SQL = "WITH " + FIRST_SEEN_CTE + """
+SELECT package, first_date AS date, CAST(count(*) AS BIGINT) AS file_count FROM first_seen GROUP BY package, first_date
+"""
+
+REPO_PACKAGE_COUNTS_SQL = "WITH " + FILE_BASKETS_CTE + """,
+per_pair AS (
+    SELECT repo_name, unnest(packages) AS package FROM baskets
+),
+per_repo AS (SELECT repo_name, count(*) AS repo_files FROM baskets GROUP BY repo_name)
+SELECT p.repo_name, p.package, CAST(count(*) AS BIGINT) AS files, count(*) / any_value(r.repo_files) AS share
+FROM per_pair p JOIN per_repo r USING (repo_name)
+GROUP BY p.repo_name, p.package
+"""
