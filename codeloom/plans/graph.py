@@ -272,3 +272,63 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, package1, package2) AS INTEG
        package1, package2, CAST(count AS BIGINT) AS count
 FROM pairs ORDER BY count DESC, package1, package2 LIMIT 30
 """
+
+GRAPH_EDGES_CTE = FILE_PACKAGE_ROWS_CTE + r""",
+nodes AS (SELECT package, count(*) AS c FROM rows GROUP BY package),
+kept AS (
+    SELECT a.package AS package1, b.package AS package2, count(*) AS n
+    FROM rows a JOIN rows b ON a.file_id = b.file_id AND a.package < b.package
+    GROUP BY a.package, b.package HAVING count(*) > 5
+),
+totals AS (SELECT (SELECT sum(c) FROM nodes) AS big_n, (SELECT sum(n) FROM kept) AS big_e),
+scored AS (
+    SELECT k.package1, k.package2, k.n,
+           CASE WHEN t.big_e = k.n THEN NULL
+                ELSE (ln(k.n / t.big_e) - ln(x.c / t.big_n) - ln(y.c / t.big_n)) / (-ln(k.n / t.big_e)) END AS npmi
+    FROM kept k CROSS JOIN totals t
+    JOIN nodes x ON x.package = k.package1 JOIN nodes y ON y.package = k.package2
+),
+bounds AS (
+    SELECT min(npmi) AS lo, max(npmi) AS hi,
+           quantile_cont(round(npmi, 9), [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
+    FROM scored
+),
+graph AS (
+    SELECT package1, package2, CAST(n AS BIGINT) AS count, npmi,
+           CASE WHEN npmi IS NULL OR hi = lo THEN NULL ELSE 10 * (npmi - lo) / (hi - lo) END AS weight,
+           CASE WHEN npmi IS NULL THEN NULL
+                ELSE CAST(1 + len(list_filter(cuts, lambda q: q < round(npmi, 9))) AS INTEGER) END AS decile
+    FROM scored CROSS JOIN bounds
+)
+"""
+
+COOCCURRENCE_GRAPH_SQL = "WITH " + GRAPH_EDGES_CTE + """
+SELECT * FROM graph
+"""
+
+PACKAGE_RECOMMENDATIONS_SQL = "WITH " + GRAPH_EDGES_CTE + """,
+adj AS (
+    SELECT package1 AS s, package2 AS v, count, weight FROM graph
+    UNION ALL SELECT package2, package1, count, weight FROM graph
+),
+deg AS (SELECT s, count(*) AS d FROM adj GROUP BY s),
+common AS (SELECT a.s, b.s AS v, count(*) AS c FROM adj a JOIN adj b ON a.v = b.v AND a.s <> b.s GROUP BY a.s, b.s),
+cand AS (
+    SELECT a.s, a.v, a.count, round(a.weight, 9) AS w,
+           round((coalesce(m.c, 0) + 2) / (ds.d + dv.d - coalesce(m.c, 0)), 9) AS jac
+    FROM adj a JOIN deg ds ON ds.s = a.s JOIN deg dv ON dv.s = a.v
+    LEFT JOIN common m ON m.s = a.s AND m.v = a.v
+),
+ranked AS (
+    SELECT s, v,
+           row_number() OVER (PARTITION BY s ORDER BY jac DESC, v) AS rj,
+           row_number() OVER (PARTITION BY s ORDER BY w DESC NULLS LAST, v) AS rw,
+           row_number() OVER (PARTITION BY s ORDER BY count DESC, v) AS rc
+    FROM cand
+),
+j AS (SELECT s, rj AS r, v FROM ranked WHERE rj <= 10),
+w AS (SELECT s, rw AS r, v FROM ranked WHERE rw <= 10),
+c AS (SELECT s, rc AS r, v FROM ranked WHERE rc <= 10)
+SELECT j.s AS seed, CAST(j.r AS INTEGER) AS rank, j.v AS by_jaccard, w.v AS by_npmi, c.v AS by_count
+FROM j JOIN w USING (s, r) JOIN c USING (s, r)
+"""

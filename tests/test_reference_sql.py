@@ -14,6 +14,8 @@ CASES = [
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
     (graph.top_pairs, graph.TOP_PAIRS_SQL),
+    (graph.cooccurrence_graph_build, graph.COOCCURRENCE_GRAPH_SQL),
+    (graph.package_recommendations, graph.PACKAGE_RECOMMENDATIONS_SQL),
 ]
 
 
