@@ -49,6 +49,13 @@ def merged_baskets(file_packages: DataFrame) -> DataFrame:
     return file_packages.groupBy("file_id").agg(F.array_sort(F.collect_list("package")).alias("packages"))
 
 
+def line_baskets(parsed: DataFrame) -> DataFrame:
+    """One sorted distinct basket per file id straight from parsed lines: repeated lines of a file
+    merge their packages in the same shuffle on ``file_id`` (a file has few lines, so no key is hot)."""
+    packages = F.filter(F.flatten(F.collect_list("packages")), lambda p: p.isNotNull())
+    return parsed.where("good").groupBy("file_id").agg(F.array_sort(F.array_distinct(packages)).alias("packages"))
+
+
 def node_counts(file_packages: DataFrame) -> DataFrame:
     """Files per package from distinct ``(file_id, package)`` rows."""
     return file_packages.groupBy("package").agg(F.count(F.lit(1)).alias("count"))

@@ -63,7 +63,7 @@ def basket_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files per unordered package pair of the export, written as ``["a", "b"] TAB count`` lines."""
     parsed, run, _ = _counted_lines(spark, data_dir, "edge_counts")
-    pairs = co.edge_counts(co.merged_baskets(co.file_package_rows(parsed)))
+    pairs = co.edge_counts(co.line_baskets(parsed))
     count_files.write_count_files(pairs, ["package1", "package2"], f"{run}/counts")
     return count_files.read_count_files(spark, f"{run}/counts")
 
@@ -73,7 +73,7 @@ def top_packages(spark: SparkSession, data_dir: str, n: int | None = 30) -> Data
 
 
 def top_pairs(spark: SparkSession, data_dir: str, n: int | None = 30) -> DataFrame:
-    pairs = co.edge_counts(co.merged_baskets(file_packages_of_export(spark, data_dir)))
+    pairs = co.edge_counts(co.line_baskets(parsed_baskets(spark, data_dir)))
     return co.top_pairs(pairs, n)
 
 
@@ -218,7 +218,7 @@ def watchlist_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
 
 def pair_occurrence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file and pair; also written as ``package1 TAB package2`` text lines."""
-    pairs = cut_lineage(co.basket_pairs(co.merged_baskets(file_packages_of_export(spark, data_dir))))
+    pairs = cut_lineage(co.basket_pairs(co.line_baskets(parsed_baskets(spark, data_dir))))
     stores.write_pair_lines(pairs, f"{new_run_dir(spark, 'pair_lines')}/lines")
     return pairs
 
@@ -228,7 +228,7 @@ def approx_distinct_files_per_package(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_top_pairs(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
-    return co.approx_top_pairs(co.merged_baskets(file_packages_of_export(spark, data_dir)), n)
+    return co.approx_top_pairs(co.line_baskets(parsed_baskets(spark, data_dir)), n)
 
 
 # Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
