@@ -332,3 +332,12 @@ c AS (SELECT s, rc AS r, v FROM ranked WHERE rc <= 10)
 SELECT j.s AS seed, CAST(j.r AS INTEGER) AS rank, j.v AS by_jaccard, w.v AS by_npmi, c.v AS by_count
 FROM j JOIN w USING (s, r) JOIN c USING (s, r)
 """
+
+WATCHLIST_PARSE_SQL = r"""
+WITH valid AS (
+    SELECT split_part(line, ':', 1) AS path, trim(split_part(line, ':', 2), ' ' || chr(9) || chr(13)) AS module
+    FROM watchlist_raw
+    WHERE length(line) - length(replace(line, ':', '')) = 1
+)
+SELECT split_part(path, '/', 1) AS subject, split_part(module, '.', 1) AS package FROM valid
+"""

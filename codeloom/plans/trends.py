@@ -200,3 +200,36 @@ SELECT p.repo_name, p.package, CAST(count(*) AS BIGINT) AS files, count(*) / any
 FROM per_pair p JOIN per_repo r USING (repo_name)
 GROUP BY p.repo_name, p.package
 """
+
+MONTHLY_CTE = FIRST_SEEN_CTE + r""",
+daily AS (SELECT package, first_date AS date, count(*) AS n FROM first_seen GROUP BY package, first_date),
+monthly AS (
+    SELECT package, CAST(date_trunc('month', date) AS DATE) AS month, sum(n) AS n
+    FROM daily WHERE date >= DATE '2003-01-01' AND date < DATE '2016-06-01'
+    GROUP BY package, CAST(date_trunc('month', date) AS DATE)
+),
+span AS (SELECT package, min(month) AS lo, max(month) AS hi FROM monthly GROUP BY package),
+grid AS (
+    SELECT package, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM span
+),
+filled AS (
+    SELECT g.package, g.month, CAST(coalesce(m.n, 0) AS BIGINT) AS file_count
+    FROM grid g LEFT JOIN monthly m USING (package, month)
+)
+"""
+
+MONTHLY_FILE_COUNTS_SQL = "WITH " + MONTHLY_CTE + """
+SELECT package, month, file_count FROM filled
+"""
+
+USAGE_TREND_SQL = "WITH " + MONTHLY_CTE + """,
+means AS (
+    SELECT package, month, (file_count + lag(file_count) OVER w) / 2.0 AS mean2, lag(month) OVER w AS prev
+    FROM filled WINDOW w AS (PARTITION BY package ORDER BY month)
+),
+kept AS (SELECT package, month, mean2 FROM means WHERE prev IS NOT NULL),
+bounds AS (SELECT min(mean2) AS lo, max(mean2) AS hi FROM kept)
+SELECT package, month, CASE WHEN hi = lo THEN NULL ELSE 100 * (mean2 - lo) / (hi - lo) END AS usage
+FROM kept CROSS JOIN bounds
+"""

@@ -10,6 +10,9 @@ CASES = [
     (trends.file_first_seen, trends.FILE_FIRST_SEEN_SQL),
     (trends.daily_file_counts_build, trends.DAILY_FILE_COUNTS_SQL),
     (trends.repo_package_counts, trends.REPO_PACKAGE_COUNTS_SQL),
+    (trends.monthly_file_counts, trends.MONTHLY_FILE_COUNTS_SQL),
+    (trends.usage_trend, trends.USAGE_TREND_SQL),
+    (graph.watchlist_parse, graph.WATCHLIST_PARSE_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
