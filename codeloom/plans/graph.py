@@ -341,3 +341,50 @@ WITH valid AS (
 )
 SELECT split_part(path, '/', 1) AS subject, split_part(module, '.', 1) AS package FROM valid
 """
+
+GRAPH_DEGREES_CTE = GRAPH_EDGES_CTE + r""",
+adj AS (SELECT package1 AS s, package2 AS v FROM graph UNION ALL SELECT package2, package1 FROM graph),
+deg AS (SELECT s AS package, count(*) AS degree FROM adj GROUP BY s)
+"""
+
+DEGREE_CENTRALITY_SQL = "WITH " + GRAPH_DEGREES_CTE + """
+SELECT package, CAST(degree AS BIGINT) AS degree,
+       CASE WHEN n = 1 THEN NULL ELSE degree / (n - 1) END AS normalized
+FROM deg CROSS JOIN (SELECT count(*) AS n FROM deg)
+"""
+
+NEIGHBOUR_PAIRS_CTE = GRAPH_DEGREES_CTE + r""",
+common AS (SELECT a.s AS u, b.s AS v, count(*) AS c FROM adj a JOIN adj b ON a.v = b.v AND a.s < b.s GROUP BY a.s, b.s),
+pairs AS (SELECT u, v FROM common UNION SELECT package1, package2 FROM graph),
+pair_scores AS (
+    SELECT p.u, p.v, coalesce(c.c, 0) AS c, du.degree AS du, dv.degree AS dv, g.package1 IS NOT NULL AS adjacent
+    FROM pairs p
+    LEFT JOIN common c ON c.u = p.u AND c.v = p.v
+    LEFT JOIN graph g ON g.package1 = p.u AND g.package2 = p.v
+    JOIN deg du ON du.package = p.u JOIN deg dv ON dv.package = p.v
+)
+"""
+
+COMMON_NEIGHBORS_SQL = "WITH " + NEIGHBOUR_PAIRS_CTE + """
+SELECT u, v, CAST(c AS BIGINT) AS common, CAST(du + dv - c AS BIGINT) AS "union", adjacent FROM pair_scores
+"""
+
+JACCARD_SIMILARITY_SQL = "WITH " + NEIGHBOUR_PAIRS_CTE + """
+SELECT u, v,
+       CASE WHEN adjacent THEN (c + 2) / (du + dv - c) ELSE c / (du + dv + 2 - c) END AS closed,
+       c / (du + dv - c) AS open
+FROM pair_scores
+"""
+
+MODULARITY_SQL = "WITH " + GRAPH_DEGREES_CTE + """,
+labels AS (SELECT s AS package, least(s, min(v)) AS label FROM adj GROUP BY s),
+m AS (SELECT count(*) AS m FROM graph),
+inside AS (
+    SELECT a.label, count(*) AS mc FROM graph g
+    JOIN labels a ON a.package = g.package1 JOIN labels b ON b.package = g.package2
+    WHERE a.label = b.label GROUP BY a.label
+),
+strength AS (SELECT l.label, sum(d.degree) AS dc FROM labels l JOIN deg d USING (package) GROUP BY l.label)
+SELECT CAST(count(*) AS BIGINT) AS groups, sum(coalesce(i.mc, 0) / m.m - power(s.dc / (2 * m.m), 2)) AS modularity
+FROM strength s LEFT JOIN inside i USING (label) CROSS JOIN m
+"""

@@ -13,6 +13,10 @@ CASES = [
     (trends.monthly_file_counts, trends.MONTHLY_FILE_COUNTS_SQL),
     (trends.usage_trend, trends.USAGE_TREND_SQL),
     (graph.watchlist_parse, graph.WATCHLIST_PARSE_SQL),
+    (graph.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
+    (graph.common_neighbors, graph.COMMON_NEIGHBORS_SQL),
+    (graph.jaccard_similarity, graph.JACCARD_SIMILARITY_SQL),
+    (graph.modularity, graph.MODULARITY_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
