@@ -388,3 +388,17 @@ strength AS (SELECT l.label, sum(d.degree) AS dc FROM labels l JOIN deg d USING
 SELECT CAST(count(*) AS BIGINT) AS groups, sum(coalesce(i.mc, 0) / m.m - power(s.dc / (2 * m.m), 2)) AS modularity
 FROM strength s LEFT JOIN inside i USING (label) CROSS JOIN m
 """
+
+NPMI_BY_FILES_SQL = "WITH " + FILE_PACKAGE_ROWS_CTE + r""",
+nodes AS (SELECT package, count(*) AS c FROM rows GROUP BY package),
+files AS (SELECT count(DISTINCT file_id) AS f FROM rows),
+kept AS (
+    SELECT a.package AS package1, b.package AS package2, count(*) AS n
+    FROM rows a JOIN rows b ON a.file_id = b.file_id AND a.package < b.package
+    GROUP BY a.package, b.package HAVING count(*) > 5
+)
+SELECT k.package1, k.package2, CAST(k.n AS BIGINT) AS count,
+       CASE WHEN k.n = t.f THEN NULL
+            ELSE (ln(k.n / t.f) - ln(x.c / t.f) - ln(y.c / t.f)) / (-ln(k.n / t.f)) END AS npmi
+FROM kept k CROSS JOIN files t JOIN nodes x ON x.package = k.package1 JOIN nodes y ON y.package = k.package2
+"""

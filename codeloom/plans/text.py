@@ -84,3 +84,29 @@ def file_packages_loose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imports_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.imports_by_kind(tables.code_files(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+
+CHOSEN_DOCSTRINGS_CTE = r'''
+inits AS (
+    SELECT DISTINCT ON (id) sample_repo_name AS repo_name, sample_path AS file_path, content
+    FROM code_files WHERE regexp_matches(sample_path, '(^|/)__init__\.py$')
+),
+valued AS (
+    SELECT repo_name, file_path,
+           CASE WHEN content IS NOT NULL AND regexp_matches(content, '"""(.*)"""')
+                THEN regexp_extract(content, '"""(.*)"""', 1) ELSE '0' END AS value
+    FROM inits
+),
+chosen AS (SELECT repo_name, file_path, min(value) AS docstring FROM valued GROUP BY repo_name, file_path)
+'''
+
+DOCSTRING_CORPUS_SQL = "WITH " + CHOSEN_DOCSTRINGS_CTE + """
+SELECT repo_name, file_path, regexp_extract(repo_name, '[^/]*$') AS package, docstring
+FROM chosen WHERE docstring <> '0'
+"""
+
+MEAN_DOCSTRING_LENGTH_SQL = "WITH " + CHOSEN_DOCSTRINGS_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS files, avg(length(docstring)) AS mean_length FROM chosen
+"""

@@ -233,3 +233,14 @@ bounds AS (SELECT min(mean2) AS lo, max(mean2) AS hi FROM kept)
 SELECT package, month, CASE WHEN hi = lo THEN NULL ELSE 100 * (mean2 - lo) / (hi - lo) END AS usage
 FROM kept CROSS JOIN bounds
 """
+
+ADOPTION_GROWTH_SQL = "WITH " + FIRST_SEEN_CTE + """,
+yearly AS (
+    SELECT package, CAST(year(first_date) AS INTEGER) AS year, count(*) AS files
+    FROM first_seen WHERE first_date >= DATE '2003-01-01' AND first_date <= DATE '2016-12-31'
+    GROUP BY package, year(first_date)
+)
+SELECT y.package, y.year, CAST(y.files AS BIGINT) AS files, CAST(coalesce(p.files, 0) AS BIGINT) AS prev_files,
+       CASE WHEN p.files IS NULL THEN NULL ELSE y.files / p.files - 1 END AS growth
+FROM yearly y LEFT JOIN yearly p ON p.package = y.package AND p.year = y.year - 1
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from codeloom.plans import graph, trends
+from codeloom.plans import graph, text, trends
 from conftest import normalise
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (graph.common_neighbors, graph.COMMON_NEIGHBORS_SQL),
     (graph.jaccard_similarity, graph.JACCARD_SIMILARITY_SQL),
     (graph.modularity, graph.MODULARITY_SQL),
+    (graph.npmi_edges_by_files, graph.NPMI_BY_FILES_SQL),
+    (trends.package_adoption_growth, trends.ADOPTION_GROWTH_SQL),
+    (text.docstring_corpus_build, text.DOCSTRING_CORPUS_SQL),
+    (text.mean_docstring_length, text.MEAN_DOCSTRING_LENGTH_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
