@@ -402,3 +402,58 @@ SELECT k.package1, k.package2, CAST(k.n AS BIGINT) AS count,
             ELSE (ln(k.n / t.f) - ln(x.c / t.f) - ln(y.c / t.f)) / (-ln(k.n / t.f)) END AS npmi
 FROM kept k CROSS JOIN files t JOIN nodes x ON x.package = k.package1 JOIN nodes y ON y.package = k.package2
 """
+
+PACKAGE_NEIGHBORHOOD_SQL = "WITH " + GRAPH_DEGREES_CTE + """,
+two AS (SELECT DISTINCT a.s AS seed, b.v AS neighbor FROM adj a JOIN adj b ON a.v = b.s WHERE b.v <> a.s)
+SELECT s AS seed, v AS neighbor, 1 AS hops FROM adj
+UNION ALL
+SELECT seed, neighbor, 2 FROM two WHERE NOT EXISTS (SELECT 1 FROM adj WHERE adj.s = two.seed AND adj.v = two.neighbor)
+"""
+
+RECOMMEND_BY_JACCARD_2HOP_SQL = "WITH " + NEIGHBOUR_PAIRS_CTE + """,
+closed AS (
+    SELECT u, v, round(CASE WHEN adjacent THEN (c + 2) / (du + dv - c) ELSE c / (du + dv + 2 - c) END, 9) AS score
+    FROM pair_scores
+),
+both_ways AS (SELECT u AS seed, v AS package, score FROM closed UNION ALL SELECT v, u, score FROM closed),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY seed ORDER BY score DESC, package) AS rank FROM both_ways)
+SELECT seed, CAST(rank AS INTEGER) AS rank, package, score FROM ranked WHERE rank <= 10
+"""
+
+RECOMMENDATION_SCORES_SQL = "WITH " + NEIGHBOUR_PAIRS_CTE + """,
+directed AS (
+    SELECT package1 AS s, package2 AS v, count, weight FROM graph UNION ALL SELECT package2, package1, count, weight FROM graph
+),
+closed AS (
+    SELECT u, v, (c + 2) / (du + dv - c) AS jac FROM pair_scores WHERE adjacent
+),
+jac AS (SELECT u AS s, v, jac FROM closed UNION ALL SELECT v, u, jac FROM closed),
+scores AS (
+    SELECT s AS seed, 'jaccard' AS method, v AS package, round(jac, 9) AS score FROM jac
+    UNION ALL SELECT s, 'npmi', v, round(weight, 9) FROM directed
+    UNION ALL SELECT s, 'count', v, round(CAST(count AS DOUBLE), 9) FROM directed
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY seed, method ORDER BY score DESC NULLS LAST, package) AS rank FROM scores
+)
+SELECT seed, method, CAST(rank AS INTEGER) AS rank, package, score FROM ranked WHERE rank <= 10
+"""
+
+WATCHLIST_ROWS_CTE = r"""
+valid AS (
+    SELECT split_part(line, ':', 1) AS path, trim(split_part(line, ':', 2), ' ' || chr(9) || chr(13)) AS module
+    FROM watchlist_raw
+    WHERE length(line) - length(replace(line, ':', '')) = 1
+),
+watch AS (SELECT split_part(path, '/', 1) AS subject, split_part(module, '.', 1) AS package FROM valid)
+"""
+
+WATCHLIST_COVERAGE_SQL = "WITH " + WATCHLIST_ROWS_CTE + "," + FILE_PACKAGE_ROWS_CTE + """
+SELECT w.package, CASE WHEN EXISTS (SELECT 1 FROM rows r WHERE r.package = w.package) THEN 'Captured' ELSE 'Not captured' END AS status,
+       CAST(count(*) AS BIGINT) AS lines
+FROM watch w GROUP BY w.package
+"""
+
+WATCHLIST_OVERLAY_SQL = "WITH " + WATCHLIST_ROWS_CTE + "," + GRAPH_DEGREES_CTE + """
+SELECT d.package, CASE WHEN d.package IN (SELECT package FROM watch) THEN 1 ELSE 0 END AS flag FROM deg d
+"""

@@ -244,3 +244,33 @@ SELECT y.package, y.year, CAST(y.files AS BIGINT) AS files, CAST(coalesce(p.file
        CASE WHEN p.files IS NULL THEN NULL ELSE y.files / p.files - 1 END AS growth
 FROM yearly y LEFT JOIN yearly p ON p.package = y.package AND p.year = y.year - 1
 """
+
+DAILY_COUNTS_LOOKUP_SQL = "WITH " + FIRST_SEEN_CTE + """
+SELECT package, first_date AS date, CAST(count(*) AS BIGINT) AS file_count
+FROM first_seen WHERE first_date >= DATE '2003-01-01' AND first_date < DATE '2016-06-01'
+GROUP BY package, first_date
+"""
+
+SMOOTHED_CTE = MONTHLY_CTE + r""",
+means AS (
+    SELECT package, month, (file_count + lag(file_count) OVER w) / 2.0 AS mean2, lag(month) OVER w AS prev
+    FROM filled WINDOW w AS (PARTITION BY package ORDER BY month)
+),
+kept AS (SELECT package, month, mean2 FROM means WHERE prev IS NOT NULL)
+"""
+
+TREND_PEAK_SCALED_SQL = "WITH " + SMOOTHED_CTE + """
+SELECT package, month, CASE WHEN peak = 0 THEN NULL ELSE 100 * mean2 / peak END AS usage
+FROM kept CROSS JOIN (SELECT max(mean2) AS peak FROM kept)
+"""
+
+TOP_PACKAGE_TRENDS_SQL = "WITH " + SMOOTHED_CTE + """,
+top AS (
+    SELECT package, CAST(row_number() OVER (ORDER BY sum(n) DESC, package) AS INTEGER) AS rank
+    FROM monthly GROUP BY package ORDER BY sum(n) DESC, package LIMIT 10
+),
+chosen AS (SELECT t.rank, k.package, k.month, k.mean2 FROM kept k JOIN top t USING (package)),
+bounds AS (SELECT min(mean2) AS lo, max(mean2) AS hi FROM chosen)
+SELECT rank, package, month, CASE WHEN hi = lo THEN NULL ELSE 100 * (mean2 - lo) / (hi - lo) END AS usage
+FROM chosen CROSS JOIN bounds
+"""

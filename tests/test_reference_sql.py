@@ -21,6 +21,14 @@ CASES = [
     (trends.package_adoption_growth, trends.ADOPTION_GROWTH_SQL),
     (text.docstring_corpus_build, text.DOCSTRING_CORPUS_SQL),
     (text.mean_docstring_length, text.MEAN_DOCSTRING_LENGTH_SQL),
+    (trends.daily_counts_lookup, trends.DAILY_COUNTS_LOOKUP_SQL),
+    (trends.trend_peak_scaled, trends.TREND_PEAK_SCALED_SQL),
+    (trends.top_package_trends, trends.TOP_PACKAGE_TRENDS_SQL),
+    (graph.package_neighborhood, graph.PACKAGE_NEIGHBORHOOD_SQL),
+    (graph.recommend_by_jaccard_2hop, graph.RECOMMEND_BY_JACCARD_2HOP_SQL),
+    (graph.recommendation_scores, graph.RECOMMENDATION_SCORES_SQL),
+    (graph.watchlist_coverage, graph.WATCHLIST_COVERAGE_SQL),
+    (graph.watchlist_overlay, graph.WATCHLIST_OVERLAY_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
