@@ -457,3 +457,15 @@ FROM watch w GROUP BY w.package
 WATCHLIST_OVERLAY_SQL = "WITH " + WATCHLIST_ROWS_CTE + "," + GRAPH_DEGREES_CTE + """
 SELECT d.package, CASE WHEN d.package IN (SELECT package FROM watch) THEN 1 ELSE 0 END AS flag FROM deg d
 """
+
+WATCHLIST_RECOMMENDATIONS_SQL = "WITH " + WATCHLIST_ROWS_CTE + "," + GRAPH_DEGREES_CTE + """,
+directed AS (SELECT package1 AS s, package2 AS v, weight FROM graph UNION ALL SELECT package2, package1, weight FROM graph),
+seeds AS (SELECT DISTINCT package FROM watch WHERE package IN (SELECT package FROM deg)),
+ranked AS (
+    SELECT d.s AS seed, d.v AS package,
+           row_number() OVER (PARTITION BY d.s ORDER BY round(d.weight, 9) DESC NULLS LAST, d.v) AS rank
+    FROM directed d JOIN seeds ON seeds.package = d.s
+)
+SELECT seed, CAST(rank AS INTEGER) AS rank, package, package IN (SELECT package FROM watch) AS on_watchlist
+FROM ranked WHERE rank <= 10
+"""

@@ -37,3 +37,10 @@ def commit_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     clean.write.mode("overwrite").parquet(f"{run}/clean")
     checked.where(F.size("issues") > 0).write.mode("overwrite").parquet(f"{run}/quarantine")
     return checked
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+
+PREVIEW_ROWS_SQL = """
+SELECT id, sample_repo_name, sample_path, content FROM code_files ORDER BY id LIMIT 5
+"""

@@ -110,3 +110,46 @@ FROM chosen WHERE docstring <> '0'
 MEAN_DOCSTRING_LENGTH_SQL = "WITH " + CHOSEN_DOCSTRINGS_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS files, avg(length(docstring)) AS mean_length FROM chosen
 """
+
+IMPORTS_BY_KIND_SQL = r"""
+WITH files AS (SELECT DISTINCT ON (id) id AS file_id, content FROM code_files WHERE content IS NOT NULL),
+kinds AS (
+    SELECT file_id, 'from' AS kind,
+           regexp_extract_all(content, 'from ([\w-]+) import [\w*-]+|import ([\w-]+)', 1) AS names FROM files
+    UNION ALL
+    SELECT file_id, 'import', regexp_extract_all(content, 'from ([\w-]+) import [\w*-]+|import ([\w-]+)', 2) FROM files
+),
+named AS (SELECT DISTINCT file_id, kind, unnest(names) AS name FROM kinds)
+SELECT file_id, kind, CAST(row_number() OVER (PARTITION BY file_id, kind ORDER BY name) AS INTEGER) AS pos, name
+FROM named WHERE name <> ''
+"""
+
+DOCUMENT_TOKENS_CTE = CHOSEN_DOCSTRINGS_CTE + r""",
+docs AS (SELECT repo_name, file_path, docstring FROM chosen WHERE docstring <> '0'),
+tokens AS (
+    SELECT repo_name, file_path, unnest(regexp_extract_all(lower(docstring), '[\p{L}\p{N}_]{2,}')) AS term FROM docs
+)
+"""
+
+DOCSTRING_VOCABULARY_SQL = "WITH " + DOCUMENT_TOKENS_CTE + """,
+totals AS (SELECT term, count(*) AS total, count(DISTINCT (repo_name, file_path)) AS docs FROM tokens GROUP BY term)
+SELECT term, CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS rank,
+       CAST(total AS BIGINT) AS total, CAST(docs AS BIGINT) AS docs
+FROM totals ORDER BY total DESC, term LIMIT 5000
+"""
+
+DOCSTRING_TERM_COUNTS_SQL = "WITH " + DOCUMENT_TOKENS_CTE + """,
+vocab AS (SELECT term FROM tokens GROUP BY term ORDER BY count(*) DESC, term LIMIT 5000)
+SELECT repo_name, file_path, term, CAST(count(*) AS BIGINT) AS count
+FROM tokens WHERE term IN (SELECT term FROM vocab) GROUP BY repo_name, file_path, term
+"""
+
+DOCSTRING_TFIDF_SQL = "WITH " + DOCUMENT_TOKENS_CTE + """,
+kept AS (SELECT * FROM tokens WHERE term NOT IN ('the', 'for', 'and', 'of', 'to', 'with', 'in', 'on', 'by', 'around')),
+vocab AS (SELECT term FROM kept GROUP BY term ORDER BY count(*) DESC, term LIMIT 5000),
+tf AS (SELECT repo_name, file_path, term, count(*) AS tf FROM kept WHERE term IN (SELECT term FROM vocab) GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(*) AS n FROM docs),
+raw AS (SELECT tf.repo_name, tf.file_path, tf.term, tf.tf * (ln((1 + n.n) / (1 + df.df)) + 1) AS x FROM tf JOIN df USING (term) CROSS JOIN n)
+SELECT repo_name, file_path, term, x / sqrt(sum(x * x) OVER (PARTITION BY repo_name, file_path)) AS value FROM raw
+"""

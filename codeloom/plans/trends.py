@@ -274,3 +274,8 @@ bounds AS (SELECT min(mean2) AS lo, max(mean2) AS hi FROM chosen)
 SELECT rank, package, month, CASE WHEN hi = lo THEN NULL ELSE 100 * (mean2 - lo) / (hi - lo) END AS usage
 FROM chosen CROSS JOIN bounds
 """
+
+TREND_UNPIVOT_SQL = "WITH " + MONTHLY_CTE + """,
+top AS (SELECT package FROM filled GROUP BY package ORDER BY sum(file_count) DESC, package LIMIT 10)
+SELECT month, package, CAST(file_count AS DOUBLE) AS file_count FROM filled WHERE package IN (SELECT package FROM top)
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from codeloom.plans import graph, text, trends
+from codeloom.plans import graph, inputs, text, trends
 from conftest import normalise
 
 CASES = [
@@ -29,6 +29,13 @@ CASES = [
     (graph.recommendation_scores, graph.RECOMMENDATION_SCORES_SQL),
     (graph.watchlist_coverage, graph.WATCHLIST_COVERAGE_SQL),
     (graph.watchlist_overlay, graph.WATCHLIST_OVERLAY_SQL),
+    (graph.watchlist_recommendations, graph.WATCHLIST_RECOMMENDATIONS_SQL),
+    (trends.trend_unpivot, trends.TREND_UNPIVOT_SQL),
+    (inputs.preview_rows, inputs.PREVIEW_ROWS_SQL),
+    (text.imports_by_kind, text.IMPORTS_BY_KIND_SQL),
+    (text.docstring_vocabulary, text.DOCSTRING_VOCABULARY_SQL),
+    (text.docstring_term_counts, text.DOCSTRING_TERM_COUNTS_SQL),
+    (text.docstring_tfidf, text.DOCSTRING_TFIDF_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
