@@ -36,7 +36,7 @@ def basket_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with a ``good`` flag; bad lines are written to a quarantine folder."""
-    parsed = cut_lineage(parsed_baskets(spark, data_dir))
+    parsed = parsed_baskets(spark, data_dir)
     run = new_run_dir(spark, "basket_scan")
     _, rejects = jsonl.split_rejects(parsed, f"{run}/quarantine")
     log.info("basket export: %d lines set aside in %s/quarantine", rejects, run)
@@ -44,7 +44,12 @@ def basket_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counted_lines(spark: SparkSession, data_dir: str, name: str):
-    parsed = cut_lineage(parsed_baskets(spark, data_dir))
+    """Parsed export lines, with the bad ones written to the run's quarantine folder.
+
+    Parsing is a narrow projection of a deterministic Parquet scan, so the counts re-read the scan
+    rather than materialising a second copy of the whole export.
+    """
+    parsed = parsed_baskets(spark, data_dir)
     run = new_run_dir(spark, name)
     _, rejects = jsonl.split_rejects(parsed, f"{run}/quarantine")
     return parsed, run, rejects
