@@ -1,4 +1,4 @@
-"""Each job against the DuckDB SQL that states its result, on the sf0.01 tables."""
+"""Each job against the DuckDB SQL that states its result."""
 
 import duckdb
 import pytest
@@ -45,23 +45,32 @@ CASES = [
 ]
 
 
+# sf0.01, and a small copy of the tables with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf_medium):
+def duck(tables_dir):
     con = duckdb.connect()
     for name in ("code_files", "commit_log", "basket_export", "watchlist_raw"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_medium}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_medium, duck, job, sql):
-    got = job(spark, sf_medium)
+def test_job_matches_sql(spark, tables_dir, duck, job, sql):
+    got = job(spark, tables_dir)
     want = duck.execute(sql).fetchall()
     assert len(want) > 0
     assert normalise(got.collect()) == normalise(want)
 
 
-def test_file_baskets_match_sql(spark, sf_medium, duck):
-    got = trends.file_packages_build(spark, sf_medium).collect()
+def test_file_baskets_match_sql(spark, tables_dir, duck):
+    got = trends.file_packages_build(spark, tables_dir).collect()
     want = duck.execute("WITH " + trends.FILE_BASKETS_CTE + " SELECT * FROM baskets").fetchall()
     assert normalise(got) == normalise(want)
