@@ -127,15 +127,20 @@ def edge_jaccard(edges: DataFrame) -> DataFrame:
     return scored.select("package1", "package2", F.col("closed").alias("jaccard"))
 
 
-def top_n_per_seed(scored: DataFrame, n: int = 10, seed: str = "seed", item: str = "package", score: str = "score") -> DataFrame:
+def top_n_per_seed(
+    scored: DataFrame, n: int = 10, seed: str = "seed", item: str = "package", score: str = "score", round_output: bool = True
+) -> DataFrame:
     """Rank items per seed by rounded score descending (nulls last), then name; keep ranks 1..n.
 
-    The ``row_number`` filter lets Spark cut each seed to ``n`` rows before the shuffle.
+    Ranking on the score rounded to ``RANK_PLACES`` makes near-equal sums tie the same way whatever
+    the summation order. ``round_output=False`` returns the unrounded score. The ``row_number`` filter
+    lets Spark cut each seed to ``n`` rows before the shuffle.
     """
-    rounded = scored.withColumn(score, F.round(score, RANK_PLACES))
-    w = Window.partitionBy(seed).orderBy(F.col(score).desc_nulls_last(), F.col(item).asc())
-    ranked = rounded.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(seed, F.col("rank").cast("int").alias("rank"), item, score)
+    rounded = F.round(score, RANK_PLACES)
+    w = Window.partitionBy(seed).orderBy(rounded.desc_nulls_last(), F.col(item).asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    out = rounded.alias(score) if round_output else F.col(score)
+    return ranked.select(seed, F.col("rank").cast("int").alias("rank"), item, out)
 
 
 def restrict_seeds(adj: DataFrame, seeds) -> DataFrame:
@@ -220,4 +225,4 @@ def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> Dat
     cand = items.join(adj, "src").groupBy("file_id", F.col("dst").alias("package")).agg(F.sum("w").alias("score"))
     own = items.select("file_id", F.col("src").alias("package"))
     cand = cand.join(own, ["file_id", "package"], "left_anti")
-    return top_n_per_seed(cand, n, seed="file_id").select("file_id", "rank", "package", "score")
+    return top_n_per_seed(cand, n, seed="file_id", round_output=False).select("file_id", "rank", "package", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codeloom.operators import cooccurrence as co
 from codeloom.operators import extract, recommend, trends
-from codeloom.plans.graph import graph_edges
+from codeloom.plans.graph import GRAPH_EDGES_CTE, graph_edges
 from codeloom.sources import stores, tables
 from codeloom.workspace import cut_lineage, new_run_dir
 
@@ -279,3 +279,53 @@ TREND_UNPIVOT_SQL = "WITH " + MONTHLY_CTE + """,
 top AS (SELECT package FROM filled GROUP BY package ORDER BY sum(file_count) DESC, package LIMIT 10)
 SELECT month, package, CAST(file_count AS DOUBLE) AS file_count FROM filled WHERE package IN (SELECT package FROM top)
 """
+
+YEARLY_NPMI_GRAPH_SQL = "WITH " + FILE_BASKETS_CTE + r""",
+paths AS (
+    SELECT author.date AS author_date, repo_name AS repos, unnest(difference).new_path AS file_path FROM commit_log
+),
+py AS (
+    SELECT unnest(repos) AS repo_name, file_path, author_date
+    FROM paths WHERE ends_with(file_path, '.py') AND author_date IS NOT NULL
+),
+earliest AS (SELECT repo_name, file_path, min(author_date) AS author_date FROM py GROUP BY repo_name, file_path),
+file_years AS (
+    SELECT b.file_id, b.packages,
+           year(DATE '1970-01-01' + CAST(floor(epoch_us(e.author_date) / 86400000000) AS INTEGER)) AS year
+    FROM earliest e JOIN baskets b USING (repo_name, file_path)
+),
+year_rows AS (
+    SELECT year, file_id, unnest(packages) AS package FROM file_years WHERE year BETWEEN 2003 AND 2016
+),
+nodes AS (SELECT year, package, count(*) AS c FROM year_rows GROUP BY year, package),
+kept AS (
+    SELECT a.year, a.package AS package1, b.package AS package2, count(*) AS n
+    FROM year_rows a JOIN year_rows b ON a.year = b.year AND a.file_id = b.file_id AND a.package < b.package
+    GROUP BY a.year, a.package, b.package HAVING count(*) > 5
+),
+node_totals AS (SELECT year, sum(c) AS big_n FROM nodes GROUP BY year),
+pair_totals AS (SELECT year, sum(n) AS big_e FROM kept GROUP BY year)
+SELECT CAST(k.year AS INTEGER) AS year, k.package1, k.package2, CAST(k.n AS BIGINT) AS count,
+       CASE WHEN e.big_e = k.n THEN NULL
+            ELSE (ln(k.n / e.big_e) - ln(x.c / t.big_n) - ln(y.c / t.big_n)) / (-ln(k.n / e.big_e)) END AS npmi
+FROM kept k
+JOIN node_totals t USING (year) JOIN pair_totals e USING (year)
+JOIN nodes x ON x.year = k.year AND x.package = k.package1
+JOIN nodes y ON y.year = k.year AND y.package = k.package2
+"""
+
+RECOMMEND_FOR_FILE_SQL = "WITH " + FILE_BASKETS_CTE + "," + GRAPH_EDGES_CTE + """,
+directed AS (
+    SELECT package1 AS s, package2 AS v, coalesce(weight, 0) AS w FROM graph
+    UNION ALL SELECT package2, package1, coalesce(weight, 0) FROM graph
+),
+held AS (SELECT file_id, unnest(packages) AS package, packages FROM baskets),
+candidates AS (
+    SELECT h.file_id, d.v AS package, sum(d.w) AS score
+    FROM held h JOIN directed d ON d.s = h.package
+    WHERE NOT list_contains(h.packages, d.v)
+    GROUP BY h.file_id, d.v
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY round(score, 9) DESC, package) AS rank FROM candidates)
+SELECT file_id, CAST(rank AS INTEGER) AS rank, package, score FROM ranked WHERE rank <= 5
+"""

@@ -36,6 +36,8 @@ CASES = [
     (text.docstring_vocabulary, text.DOCSTRING_VOCABULARY_SQL),
     (text.docstring_term_counts, text.DOCSTRING_TERM_COUNTS_SQL),
     (text.docstring_tfidf, text.DOCSTRING_TFIDF_SQL),
+    (trends.yearly_npmi_graph, trends.YEARLY_NPMI_GRAPH_SQL),
+    (trends.recommend_for_file, trends.RECOMMEND_FOR_FILE_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
