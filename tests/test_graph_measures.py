@@ -131,3 +131,26 @@ def test_communities_split_planted_groups(spark):
     assert len({labels[f"l{i}"] for i in range(5)}) == 1
     assert len({labels[f"r{i}"] for i in range(5)}) == 1
     assert labels["l0"] != labels["r0"]
+
+
+def test_measures_on_the_table_graph(spark, sf_medium):
+    from codeloom.plans import graph
+
+    edges = [(r["package1"], r["package2"]) for r in graph.graph_edges(spark, sf_medium).collect()]
+    assert edges
+    got = {r["package"]: r["score"] for r in graph.betweenness_centrality(spark, sf_medium).collect()}
+    want = brute_betweenness(edges)
+    assert got.keys() == want.keys()
+    for v in want:
+        assert got[v] == pytest.approx(want[v], abs=1e-6), v
+    names = sorted(neighbours(edges))
+    index = {v: i for i, v in enumerate(names)}
+    a = np.zeros((len(names), len(names)))
+    for u, v in edges:
+        a[index[u], index[v]] = a[index[v], index[u]] = 1
+    x = np.ones(len(names))
+    for _ in range(20000):
+        x = (x + a @ x) / (x + a @ x).max()
+    eig = {r["package"]: r["score"] for r in graph.eigenvector_centrality(spark, sf_medium).collect()}
+    for v in names:
+        assert eig[v] == pytest.approx(x[index[v]], abs=1e-6), v
