@@ -111,16 +111,30 @@ def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return total
 
 
-def betweenness_centrality(edges: DataFrame, sources: DataFrame | None = None, batches: int = 1, scale: float = 1.0) -> DataFrame:
+ROWS_PER_BATCH = 50_000_000
+
+
+def betweenness_centrality(
+    edges: DataFrame,
+    sources: DataFrame | None = None,
+    batches: int | None = None,
+    scale: float = 1.0,
+    rows_per_batch: int = ROWS_PER_BATCH,
+) -> DataFrame:
     """Unnormalised betweenness: each unordered pair counts once and endpoints get nothing.
 
     Brandes (2001) as DataFrame rounds over all chosen sources at once: one join per BFS level forward
     and one per level backward. ``batches`` splits the sources by hash so each batch holds at most
-    ``sources / batches * |V|`` rows. With a sample of sources, ``scale`` rescales the sum.
+    ``sources / batches * |V|`` rows; by default it is chosen so that a batch stays under
+    ``rows_per_batch`` (source, vertex) rows. With a sample of sources, ``scale`` rescales the sum.
     """
     links = cut_lineage(_links(edges))
-    vertices = links.select(F.col("src").alias("package")).distinct()
-    chosen = vertices if sources is None else sources.select("package").distinct()
+    vertices = cut_lineage(links.select(F.col("src").alias("package")).distinct())
+    chosen = vertices if sources is None else cut_lineage(sources.select("package").distinct())
+    if batches is None:
+        n_vertices = vertices.count()
+        n_sources = n_vertices if sources is None else chosen.count()
+        batches = max(1, -(-n_sources * n_vertices // rows_per_batch))
     parts = []
     for b in range(batches):
         batch = chosen.where(F.pmod(F.xxhash64("package"), F.lit(batches)) == b) if batches > 1 else chosen
@@ -139,7 +153,7 @@ def betweenness_centrality(edges: DataFrame, sources: DataFrame | None = None, b
     )
 
 
-def betweenness_sampled(edges: DataFrame, samples: int = 64, seed: int = 7, batches: int = 1) -> DataFrame:
+def betweenness_sampled(edges: DataFrame, samples: int = 64, seed: int = 7, batches: int | None = None) -> DataFrame:
     """Betweenness estimated from ``samples`` random source vertices (Brandes and Pich, 2007), scaled
     by ``|V| / samples``. Sources are the vertices with the smallest seeded hash, so the sample is
     reproducible and needs no driver-side list.
