@@ -95,7 +95,10 @@ def nmf_topics(matrix: DataFrame, vocab: DataFrame, k: int = 8, max_iter: int =
     # Deterministic start: W from hashes of the document key, H from a seeded generator.
     rng = np.random.default_rng(seed)
     h = rng.random((k, n_terms)) + 0.1
-    w_cols = [((F.xxhash64(*DOC_KEY, F.lit(seed * 1000 + j)) % 1000).cast("double") / 1000.0 + 0.1).alias(f"w{j}") for j in range(k)]
+    w_cols = [
+        (F.pmod(F.xxhash64(*DOC_KEY, F.lit(seed * 1000 + j)), F.lit(1000)).cast("double") / 1000.0 + 0.1).alias(f"w{j}")
+        for j in range(k)
+    ]
     state = cut_lineage(rows.select(*DOC_KEY, "idx", "val", F.array(*w_cols).alias("w")))
     sq_norm = rows.select(F.sum(F.aggregate("val", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0
     schema = "part bigint, a int, b int, v double"
@@ -169,15 +172,22 @@ def count_vectors(counts: DataFrame, vocab: DataFrame, tokens_df: DataFrame | No
     return model.transform(docs).select(*DOC_KEY, "features")
 
 
-def lda_topics(counts: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int = 50, seed: int = 1):
+def lda_topics(counts: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int = 50, seed: int = 1, restarts: int = 3):
     """Latent Dirichlet allocation with MLlib's online variational optimiser and symmetric priors
-    0.1 (document-topic) and 0.01 (topic-word). Returns ``(model, vectors, topic_terms)``."""
+    0.1 (document-topic) and 0.01 (topic-word). Variational fits can settle in a poor local optimum,
+    so ``restarts`` fits from seeds ``seed, seed + 1, ...`` are made and the one of highest
+    log-likelihood is kept. Returns ``(model, vectors, topic_terms)``."""
     vectors = cut_lineage(count_vectors(counts, vocab))
-    lda = LDA(
-        k=k, maxIter=max_iter, seed=seed, optimizer="online", docConcentration=[0.1], topicConcentration=0.01,
-        featuresCol="features", subsamplingRate=1.0,
-    )
-    model = lda.fit(vectors)
+    model, best = None, None
+    for s in range(seed, seed + max(1, restarts)):
+        lda = LDA(
+            k=k, maxIter=max_iter, seed=s, optimizer="online", docConcentration=[0.1], topicConcentration=0.01,
+            featuresCol="features", subsamplingRate=1.0,
+        )
+        fitted = lda.fit(vectors)
+        score = fitted.logLikelihood(vectors)
+        if best is None or score > best:
+            model, best = fitted, score
     described = model.describeTopics(maxTermsPerTopic=vocab.count())
     vocab_idx = vocab.select("term", (F.col("rank") - 1).alias("idx"))
     topic_terms = described.select(
