@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.operators.recommend import adjacency, degrees
+from codeloom.operators.skew import spread_join
 from codeloom.workspace import cut_lineage
 
 
@@ -79,8 +80,7 @@ def _bfs_levels(links: DataFrame, sources: DataFrame) -> list[DataFrame]:
     levels = [level]
     while True:
         step = (
-            level.select("s", F.col("v").alias("src"), "sigma")
-            .join(links, "src")
+            spread_join(level.select("s", F.col("v").alias("src"), "sigma"), links, "src", ["s"])
             .groupBy("s", F.col("dst").alias("v"))
             .agg(F.sum("sigma").alias("sigma"))
         )
@@ -98,8 +98,9 @@ def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
     total = below.select("s", "v", "delta")
     for level in reversed(levels[1:-1]):
         pull = (
-            below.select("s", F.col("v").alias("src"), ((1 + F.col("delta")) / F.col("sigma")).alias("c"))
-            .join(links, "src")
+            spread_join(
+                below.select("s", F.col("v").alias("src"), ((1 + F.col("delta")) / F.col("sigma")).alias("c")), links, "src", ["s"]
+            )
             .groupBy("s", F.col("dst").alias("v"))
             .agg(F.sum("c").alias("c"))
         )

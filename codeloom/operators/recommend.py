@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codeloom.operators.skew import spread_join
+
 RANK_PLACES = 9
 
 
@@ -81,7 +83,7 @@ def two_hop_common(edges: DataFrame) -> DataFrame:
     adj = adjacency(edges.select("package1", "package2"))
     left = adj.select(F.col("src").alias("w"), F.col("dst").alias("u"))
     right = adj.select(F.col("src").alias("w"), F.col("dst").alias("v"))
-    wedges = left.join(right, "w").where(F.col("u") < F.col("v"))
+    wedges = spread_join(left, right, "w", ["u"]).where(F.col("u") < F.col("v"))
     return wedges.groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
 
 
@@ -195,8 +197,7 @@ def neighborhood(edges: DataFrame, seeds=None, order: int = 2) -> DataFrame:
     frontier = reached
     for hop in range(2, order + 1):
         step = (
-            frontier.select("seed", F.col("neighbor").alias("src"))
-            .join(adj, "src")
+            spread_join(frontier.select("seed", F.col("neighbor").alias("src")), adj, "src", ["seed"])
             .select("seed", F.col("dst").alias("neighbor"))
             .where(F.col("neighbor") != F.col("seed"))
             .distinct()
@@ -222,7 +223,9 @@ def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> Dat
     """
     items = baskets.select("file_id", F.explode("packages").alias("src"))
     adj = adjacency(edges).select("src", "dst", F.coalesce("weight", F.lit(0.0)).alias("w"))
-    cand = items.join(adj, "src").groupBy("file_id", F.col("dst").alias("package")).agg(F.sum("w").alias("score"))
+    cand = spread_join(items, adj, "src", ["file_id"]).groupBy("file_id", F.col("dst").alias("package")).agg(
+        F.sum("w").alias("score")
+    )
     own = items.select("file_id", F.col("src").alias("package"))
     cand = cand.join(own, ["file_id", "package"], "left_anti")
     return top_n_per_seed(cand, n, seed="file_id", round_output=False).select("file_id", "rank", "package", "score")
