@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.operators.recommend import adjacency, degrees
-from codeloom.operators.skew import spread_join
+from codeloom.operators.skew import hot_keys_bounded, spread_join
 from codeloom.workspace import cut_lineage
 
 
@@ -73,14 +73,14 @@ def eigenvector_centrality(edges: DataFrame, tol: float = 1e-8, steps_per_round:
     return x
 
 
-def _bfs_levels(links: DataFrame, sources: DataFrame) -> list[DataFrame]:
+def _bfs_levels(links: DataFrame, sources: DataFrame, hot: DataFrame | None = None) -> list[DataFrame]:
     """Breadth-first levels from every source at once: ``(s, v, sigma)`` per level, sigma = path count."""
     level = cut_lineage(sources.select(F.col("package").alias("s"), F.col("package").alias("v"), F.lit(1.0).alias("sigma")))
     seen = level.select("s", "v")
     levels = [level]
     while True:
         step = (
-            spread_join(level.select("s", F.col("v").alias("src"), "sigma"), links, "src", ["s"])
+            spread_join(level.select("s", F.col("v").alias("src"), "sigma"), links, "src", ["s"], hot=hot)
             .groupBy("s", F.col("dst").alias("v"))
             .agg(F.sum("sigma").alias("sigma"))
         )
@@ -92,14 +92,18 @@ def _bfs_levels(links: DataFrame, sources: DataFrame) -> list[DataFrame]:
         level = nxt
 
 
-def _dependencies(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _dependencies(links: DataFrame, levels: list[DataFrame], hot: DataFrame | None = None) -> DataFrame:
     """Brandes back-propagation: ``delta(s, v) = sum over successors w of sigma_v / sigma_w * (1 + delta_w)``."""
     below = levels[-1].select("s", "v", "sigma", F.lit(0.0).alias("delta"))
     total = below.select("s", "v", "delta")
     for level in reversed(levels[1:-1]):
         pull = (
             spread_join(
-                below.select("s", F.col("v").alias("src"), ((1 + F.col("delta")) / F.col("sigma")).alias("c")), links, "src", ["s"]
+                below.select("s", F.col("v").alias("src"), ((1 + F.col("delta")) / F.col("sigma")).alias("c")),
+                links,
+                "src",
+                ["s"],
+                hot=hot,
             )
             .groupBy("s", F.col("dst").alias("v"))
             .agg(F.sum("c").alias("c"))
@@ -132,16 +136,18 @@ def betweenness_centrality(
     links = cut_lineage(_links(edges))
     vertices = cut_lineage(links.select(F.col("src").alias("package")).distinct())
     chosen = vertices if sources is None else cut_lineage(sources.select("package").distinct())
+    n_vertices = vertices.count()
+    n_sources = n_vertices if sources is None else chosen.count()
     if batches is None:
-        n_vertices = vertices.count()
-        n_sources = n_vertices if sources is None else chosen.count()
         batches = max(1, -(-n_sources * n_vertices // rows_per_batch))
+    # A vertex appears at most once per source in a BFS level, so hubs are known from degrees alone.
+    hot = cut_lineage(hot_keys_bounded(links, "src", -(-n_sources // batches)))
     parts = []
     for b in range(batches):
         batch = chosen.where(F.pmod(F.xxhash64("package"), F.lit(batches)) == b) if batches > 1 else chosen
-        levels = _bfs_levels(links, batch)
+        levels = _bfs_levels(links, batch, hot)
         if len(levels) > 2:
-            parts.append(cut_lineage(_dependencies(links, levels).groupBy("v").agg(F.sum("delta").alias("delta"))))
+            parts.append(cut_lineage(_dependencies(links, levels, hot).groupBy("v").agg(F.sum("delta").alias("delta"))))
     sums = None
     for p in parts:
         sums = p if sums is None else sums.unionByName(p)
