@@ -236,7 +236,7 @@ def approx_top_pairs(spark: SparkSession, data_dir: str, n: int = 30) -> DataFra
     return co.approx_top_pairs(co.line_baskets(parsed_baskets(spark, data_dir)), n)
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+# DuckDB SQL over views named after the input tables, stating what the jobs above return; the tests compare each job with it.
 
 FILE_PACKAGE_ROWS_CTE = r"""
 good AS (

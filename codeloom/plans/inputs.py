@@ -39,7 +39,7 @@ def commit_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+# DuckDB SQL over views named after the input tables, stating what the jobs above return; the tests compare each job with it.
 
 PREVIEW_ROWS_SQL = """
 SELECT id, sample_repo_name, sample_path, content FROM code_files ORDER BY id LIMIT 5

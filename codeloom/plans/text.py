@@ -86,7 +86,7 @@ def imports_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.imports_by_kind(tables.code_files(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+# DuckDB SQL over views named after the input tables, stating what the jobs above return; the tests compare each job with it.
 
 CHOSEN_DOCSTRINGS_CTE = r'''
 inits AS (

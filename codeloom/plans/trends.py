@@ -145,7 +145,7 @@ def yearly_npmi_graph(spark: SparkSession, data_dir: str, first_year: int = 2003
     )
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating what the jobs above return.
+# DuckDB SQL over views named after the input tables, stating what the jobs above return; the tests compare each job with it.
 
 FILE_BASKETS_CTE = r"""
 files AS (
