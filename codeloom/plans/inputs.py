@@ -44,3 +44,22 @@ def commit_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 PREVIEW_ROWS_SQL = """
 SELECT id, sample_repo_name, sample_path, content FROM code_files ORDER BY id LIMIT 5
 """
+
+COMMIT_LOG_VALIDATE_SQL = r"""
+WITH per AS (
+    SELECT commit, count(*) AS copies, any_value(author) AS author, any_value(committer) AS committer,
+           any_value(difference) AS difference
+    FROM commit_log GROUP BY commit
+)
+SELECT commit, CAST(copies AS BIGINT) AS copies, list_sort(list_filter([
+    CASE WHEN author.date IS NULL THEN 'null_author_date' END,
+    CASE WHEN epoch_us(author.date) < 1041379200000000 THEN 'author_before_2003' END,
+    CASE WHEN epoch_us(author.date) >= 1483228800000000 THEN 'author_after_2016' END,
+    CASE WHEN epoch_us(committer.date) < epoch_us(author.date) THEN 'committer_before_author' END,
+    CASE WHEN author.time_sec IS NOT NULL AND author.time_sec <> floor(epoch_us(author.date) / 1000000)
+         THEN 'time_sec_mismatch' END,
+    CASE WHEN NOT coalesce(list_aggregate(list_transform(difference, lambda d: ends_with(d.new_path, '.py')), 'bool_or'), false)
+         THEN 'no_py_change' END
+], lambda x: x IS NOT NULL)) AS issues
+FROM per
+"""

@@ -153,3 +153,14 @@ n AS (SELECT count(*) AS n FROM docs),
 raw AS (SELECT tf.repo_name, tf.file_path, tf.term, tf.tf * (ln((1 + n.n) / (1 + df.df)) + 1) AS x FROM tf JOIN df USING (term) CROSS JOIN n)
 SELECT repo_name, file_path, term, x / sqrt(sum(x * x) OVER (PARTITION BY repo_name, file_path)) AS value FROM raw
 """
+
+FILE_PACKAGES_LOOSE_SQL = r"""
+WITH files AS (SELECT DISTINCT ON (id) id AS file_id, content FROM code_files WHERE content IS NOT NULL),
+found AS (
+    SELECT file_id, list_filter(list_concat(
+        regexp_extract_all(content, 'from ([\w-]+) import [\w*-]+|import ([\w-]+)', 1),
+        regexp_extract_all(content, 'from ([\w-]+) import [\w*-]+|import ([\w-]+)', 2)), lambda x: x <> '') AS names
+    FROM files
+)
+SELECT file_id, list_sort(list_distinct(names)) AS packages FROM found WHERE len(names) > 0
+"""

@@ -38,6 +38,8 @@ CASES = [
     (text.docstring_tfidf, text.DOCSTRING_TFIDF_SQL),
     (trends.yearly_npmi_graph, trends.YEARLY_NPMI_GRAPH_SQL),
     (trends.recommend_for_file, trends.RECOMMEND_FOR_FILE_SQL),
+    (inputs.commit_log_validate, inputs.COMMIT_LOG_VALIDATE_SQL),
+    (text.file_packages_loose, text.FILE_PACKAGES_LOOSE_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
