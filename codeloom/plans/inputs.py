@@ -63,3 +63,13 @@ SELECT commit, CAST(copies AS BIGINT) AS copies, list_sort(list_filter([
 ], lambda x: x IS NOT NULL)) AS issues
 FROM per
 """
+
+COMMIT_LOG_FLAT_SQL = r"""
+SELECT commit,
+       author.name AS author_name, author.email AS author_email, author.time_sec AS author_time_sec,
+       author.tz_offset AS author_tz_offset, author.date AS author_date,
+       committer.name AS committer_name, committer.email AS committer_email, committer.time_sec AS committer_time_sec,
+       committer.tz_offset AS committer_tz_offset, committer.date AS committer_date,
+       subject, message, difference, repo_name
+FROM commit_log
+"""

@@ -329,3 +329,29 @@ candidates AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY round(score, 9) DESC, package) AS rank FROM candidates)
 SELECT file_id, CAST(rank AS INTEGER) AS rank, package, score FROM ranked WHERE rank <= 5
 """
+
+COMMIT_PY_CHANGES_SQL = r"""
+WITH once AS (SELECT DISTINCT ON (commit) * FROM commit_log),
+py AS (
+    SELECT *, list_filter(list_transform(difference, lambda d: d.new_path), lambda p: ends_with(p, '.py')) AS py_paths
+    FROM once
+)
+SELECT commit, unnest(repo_name) AS repo_name,
+       author.name AS author_name, author.email AS author_email, author.time_sec AS author_time_sec,
+       author.tz_offset AS author_tz_offset, author.date AS author_date,
+       committer.name AS committer_name, committer.email AS committer_email, committer.time_sec AS committer_time_sec,
+       committer.tz_offset AS committer_tz_offset, committer.date AS committer_date,
+       subject, message, py_paths
+FROM py WHERE len(py_paths) > 0
+"""
+
+COMMIT_FILES_SQL = "WITH " + FILE_BASKETS_CTE + r""",
+paths AS (
+    SELECT commit, author.date AS author_date, repo_name AS repos, unnest(difference).new_path AS file_path FROM commit_log
+),
+py AS (
+    SELECT DISTINCT commit, unnest(repos) AS repo_name, file_path, author_date FROM paths WHERE ends_with(file_path, '.py')
+)
+SELECT DISTINCT p.commit, p.repo_name, p.file_path, b.file_id, p.author_date, b.packages
+FROM py p JOIN baskets b USING (repo_name, file_path)
+"""

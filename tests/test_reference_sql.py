@@ -40,6 +40,9 @@ CASES = [
     (trends.recommend_for_file, trends.RECOMMEND_FOR_FILE_SQL),
     (inputs.commit_log_validate, inputs.COMMIT_LOG_VALIDATE_SQL),
     (text.file_packages_loose, text.FILE_PACKAGES_LOOSE_SQL),
+    (trends.commit_py_changes, trends.COMMIT_PY_CHANGES_SQL),
+    (trends.commit_files_build, trends.COMMIT_FILES_SQL),
+    (inputs.commit_log_flat, inputs.COMMIT_LOG_FLAT_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
