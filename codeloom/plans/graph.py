@@ -474,3 +474,12 @@ ranked AS (
 SELECT seed, CAST(rank AS INTEGER) AS rank, package, package IN (SELECT package FROM watch) AS on_watchlist
 FROM ranked WHERE rank <= 10
 """
+
+GRAPH_EXPORT_SQL = "WITH " + GRAPH_EDGES_CTE + """
+SELECT package1 AS source, package2 AS target, weight FROM graph
+"""
+
+PAIR_OCCURRENCE_LINES_SQL = "WITH " + FILE_PACKAGE_ROWS_CTE + """
+SELECT a.file_id, a.package AS package1, b.package AS package2
+FROM rows a JOIN rows b ON a.file_id = b.file_id AND a.package < b.package
+"""

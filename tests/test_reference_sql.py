@@ -43,6 +43,8 @@ CASES = [
     (trends.commit_py_changes, trends.COMMIT_PY_CHANGES_SQL),
     (trends.commit_files_build, trends.COMMIT_FILES_SQL),
     (inputs.commit_log_flat, inputs.COMMIT_LOG_FLAT_SQL),
+    (graph.graph_export, graph.GRAPH_EXPORT_SQL),
+    (graph.pair_occurrence_lines, graph.PAIR_OCCURRENCE_LINES_SQL),
     (graph.basket_node_counts, graph.BASKET_NODE_COUNTS_SQL),
     (graph.basket_edge_counts, graph.BASKET_EDGE_COUNTS_SQL),
     (graph.top_packages, graph.TOP_PACKAGES_SQL),
