@@ -7,6 +7,8 @@ shared checkpoint folder every few rounds so a lost executor replays at most tho
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from codeloom.operators.recommend import adjacency, degrees
 from codeloom.operators.skew import hot_keys_bounded, spread_join
 from codeloom.workspace import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 def degree_centrality(edges: DataFrame) -> DataFrame:
     """Neighbours per vertex, raw and divided by ``|V| - 1`` (null for a one-vertex graph)."""
@@ -63,6 +67,7 @@ def eigenvector_centrality(edges: DataFrame, tol: float = 1e-8, steps_per_round:
             .first()[0]
         )
         x = y
+        log.info("eigenvector round: max change %.3e", change)
         if change == 0.0:
             break
         if prev_change:
