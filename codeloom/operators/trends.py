@@ -233,3 +233,51 @@ def adoption_growth(daily: DataFrame, start=dt.date(2003, 1, 1), end=dt.date(201
         "package", "year", "files", "prev_files",
         F.when(F.col("prev_files") > 0, F.col("files") / F.col("prev_files") - 1).alias("growth"),
     )
+
+
+def repository_starts(commit_log: DataFrame) -> DataFrame:
+    """Earliest UTC author date of any dated commit, per repository listed on the commit.
+
+    A partial (map-side) minimum runs before the shuffle, so a large repository costs one row per
+    input partition on the wire, not one per commit.
+    """
+    return (
+        commit_log.select(F.col("author.date").alias("author_date"), F.explode(F.array_distinct("repo_name")).alias("repo_name"))
+        .where(F.col("author_date").isNotNull())
+        .groupBy("repo_name")
+        .agg(utc_date(F.min("author_date")).alias("repo_start"))
+    )
+
+
+def adoption_by_repo_age(commit_log: DataFrame, baskets: DataFrame, suffix: str = ".py") -> DataFrame:
+    """Files first seen per package, split by the age in whole years of their repository at that time.
+
+    A repository's age at adoption is the number of days from its first dated commit to the day the
+    file first appears, divided by 365 and rounded down. Year 0 marks packages brought in while a
+    project was new; later years mark adoption by existing code. ``share`` is the package's fraction of
+    files in that age band.
+
+    The path-level minimum and the repository start are both aggregated before the joins, so each
+    join carries one row per touched file or per repository. A hot repository lands in one shuffle
+    partition of the start join; adaptive skew handling splits it.
+    """
+    earliest = (
+        changed_py_files(commit_log, suffix)
+        .where(F.col("author_date").isNotNull())
+        .groupBy("repo_name", "file_path")
+        .agg(utc_date(F.min("author_date")).alias("first_date"))
+    )
+    aged = (
+        earliest.join(baskets.select("repo_name", "file_path", "packages"), ["repo_name", "file_path"], "inner")
+        .join(repository_starts(commit_log), "repo_name", "inner")
+        .select(
+            F.explode("packages").alias("package"),
+            F.floor(F.datediff("first_date", "repo_start") / 365).cast("int").alias("repo_age_years"),
+        )
+    )
+    counts = aged.groupBy("package", "repo_age_years").agg(F.count(F.lit(1)).alias("files"))
+    # After aggregation the rows are packages x age bands, so the per-package total is small.
+    totals = counts.groupBy("package").agg(F.sum("files").alias("package_files"))
+    return counts.join(totals, "package").select(
+        "package", "repo_age_years", "files", (F.col("files") / F.col("package_files")).alias("share")
+    )

@@ -98,6 +98,11 @@ def package_adoption_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.adoption_growth(daily_counts(spark, data_dir))
 
 
+def package_adoption_by_repo_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen files per package and repository age band: new projects versus migrations."""
+    return trends.adoption_by_repo_age(tables.commit_log(spark, data_dir), baskets(spark, data_dir))
+
+
 def repo_package_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.repo_package_counts(baskets(spark, data_dir))
 
@@ -355,3 +360,31 @@ py AS (
 SELECT DISTINCT p.commit, p.repo_name, p.file_path, b.file_id, p.author_date, b.packages
 FROM py p JOIN baskets b USING (repo_name, file_path)
 """
+
+ADOPTION_BY_REPO_AGE_SQL = "WITH " + FILE_BASKETS_CTE + r""",
+paths AS (
+    SELECT author.date AS author_date, repo_name AS repos, unnest(difference).new_path AS file_path FROM commit_log
+),
+py AS (
+    SELECT unnest(repos) AS repo_name, file_path, author_date
+    FROM paths WHERE ends_with(file_path, '.py') AND author_date IS NOT NULL
+),
+earliest AS (
+    SELECT repo_name, file_path,
+           DATE '1970-01-01' + CAST(floor(epoch_us(min(author_date)) / 86400000000) AS INTEGER) AS first_date
+    FROM py GROUP BY repo_name, file_path
+),
+starts AS (
+    SELECT repo_name,
+           DATE '1970-01-01' + CAST(floor(epoch_us(min(author_date)) / 86400000000) AS INTEGER) AS repo_start
+    FROM (SELECT author.date AS author_date, unnest(repo_name) AS repo_name FROM commit_log)
+    WHERE author_date IS NOT NULL GROUP BY repo_name
+),
+aged AS (
+    SELECT unnest(b.packages) AS package, CAST(floor((e.first_date - s.repo_start) / 365) AS INTEGER) AS repo_age_years
+    FROM earliest e JOIN baskets b USING (repo_name, file_path) JOIN starts s USING (repo_name)
+),
+counts AS (SELECT package, repo_age_years, count(*) AS files FROM aged GROUP BY package, repo_age_years)
+SELECT package, repo_age_years, CAST(files AS BIGINT) AS files, files / sum(files) OVER (PARTITION BY package) AS share
+FROM counts
+"""
