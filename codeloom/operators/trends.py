@@ -281,3 +281,44 @@ def adoption_by_repo_age(commit_log: DataFrame, baskets: DataFrame, suffix: str
     return counts.join(totals, "package").select(
         "package", "repo_age_years", "files", (F.col("files") / F.col("package_files")).alias("share")
     )
+
+
+def first_touch_authors(commit_log: DataFrame, suffix: str = ".py") -> DataFrame:
+    """``(repo_name, file_path, first_date, author)`` for every author of a path's earliest dated commit.
+
+    Commits tied at the earliest author time all count. ``author`` is the trimmed name with the
+    lower-cased, trimmed email, so case and padding differences do not split one person. The minimum is
+    aggregated map-side first; the join back to the changes is keyed on repository and path, the same
+    key the minimum shuffled on, so a hot path is split by adaptive skew handling rather than held in one
+    window partition.
+    """
+    changes = commit_log.select(
+        F.col("author.date").alias("author_date"),
+        F.struct(F.trim(F.col("author.name")).alias("name"), F.lower(F.trim(F.col("author.email"))).alias("email")).alias("author"),
+        F.explode(F.array_distinct(py_paths(F.col("difference"), suffix))).alias("file_path"),
+        "repo_name",
+    ).select(F.explode(F.array_distinct("repo_name")).alias("repo_name"), "file_path", "author_date", "author")
+    dated = changes.where(F.col("author_date").isNotNull())
+    earliest = dated.groupBy("repo_name", "file_path").agg(F.min("author_date").alias("author_date"))
+    return (
+        dated.join(earliest, ["repo_name", "file_path", "author_date"], "inner")
+        .select("repo_name", "file_path", utc_date("author_date").alias("first_date"), "author")
+        .dropDuplicates(["repo_name", "file_path", "author"])
+    )
+
+
+def authors_per_package(commit_log: DataFrame, baskets: DataFrame, suffix: str = ".py") -> DataFrame:
+    """Distinct authors whose first touch of a file brings a package, per package and UTC year.
+
+    ``files`` counts the distinct files first seen that year. Distinct counts run as a two-phase
+    aggregate, de-duplicating ``(package, year, author)`` before the final shuffle, so a hub package
+    imported by a third of all files does not gather its raw rows in one task.
+    """
+    touched = first_touch_authors(commit_log, suffix).join(
+        baskets.select("repo_name", "file_path", "file_id", "packages"), ["repo_name", "file_path"], "inner"
+    )
+    return (
+        touched.select(F.explode("packages").alias("package"), F.year("first_date").cast("int").alias("year"), "author", "file_id")
+        .groupBy("package", "year")
+        .agg(F.countDistinct("author").alias("authors"), F.countDistinct("file_id").alias("files"))
+    )

@@ -103,6 +103,11 @@ def package_adoption_by_repo_age(spark: SparkSession, data_dir: str) -> DataFram
     return trends.adoption_by_repo_age(tables.commit_log(spark, data_dir), baskets(spark, data_dir))
 
 
+def commit_authors_per_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authors whose first touch of a file brings each package, per year: who drives adoption."""
+    return trends.authors_per_package(tables.commit_log(spark, data_dir), baskets(spark, data_dir))
+
+
 def repo_package_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.repo_package_counts(baskets(spark, data_dir))
 
@@ -388,3 +393,27 @@ counts AS (SELECT package, repo_age_years, count(*) AS files FROM aged GROUP BY
 SELECT package, repo_age_years, CAST(files AS BIGINT) AS files, files / sum(files) OVER (PARTITION BY package) AS share
 FROM counts
 """
+
+COMMIT_AUTHORS_PER_PACKAGE_SQL = "WITH " + FILE_BASKETS_CTE + r""",
+paths AS (
+    SELECT author.date AS author_date, {'name': trim(author.name), 'email': lower(trim(author.email))} AS author,
+           repo_name AS repos, unnest(difference).new_path AS file_path
+    FROM commit_log
+),
+py AS (
+    SELECT unnest(repos) AS repo_name, file_path, author_date, author
+    FROM paths WHERE ends_with(file_path, '.py') AND author_date IS NOT NULL
+),
+earliest AS (SELECT repo_name, file_path, min(author_date) AS author_date FROM py GROUP BY repo_name, file_path),
+firsts AS (
+    SELECT DISTINCT p.repo_name, p.file_path, p.author,
+           DATE '1970-01-01' + CAST(floor(epoch_us(p.author_date) / 86400000000) AS INTEGER) AS first_date
+    FROM py p JOIN earliest e USING (repo_name, file_path, author_date)
+),
+touched AS (
+    SELECT unnest(b.packages) AS package, CAST(year(f.first_date) AS INTEGER) AS year, f.author, b.file_id
+    FROM firsts f JOIN baskets b USING (repo_name, file_path)
+)
+SELECT package, year, CAST(count(DISTINCT author) AS BIGINT) AS authors, CAST(count(DISTINCT file_id) AS BIGINT) AS files
+FROM touched GROUP BY package, year
+"""

@@ -20,6 +20,7 @@ CASES = [
     (graph.npmi_edges_by_files, graph.NPMI_BY_FILES_SQL),
     (trends.package_adoption_growth, trends.ADOPTION_GROWTH_SQL),
     (trends.package_adoption_by_repo_age, trends.ADOPTION_BY_REPO_AGE_SQL),
+    (trends.commit_authors_per_package, trends.COMMIT_AUTHORS_PER_PACKAGE_SQL),
     (text.docstring_corpus_build, text.DOCSTRING_CORPUS_SQL),
     (text.mean_docstring_length, text.MEAN_DOCSTRING_LENGTH_SQL),
     (trends.daily_counts_lookup, trends.DAILY_COUNTS_LOOKUP_SQL),
