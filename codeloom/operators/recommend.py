@@ -229,3 +229,43 @@ def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> Dat
     own = items.select("file_id", F.col("src").alias("package"))
     cand = cand.join(own, ["file_id", "package"], "left_anti")
     return top_n_per_seed(cand, n, seed="file_id", round_output=False).select("file_id", "rank", "package", "score")
+
+
+def hold_out_one(file_packages: DataFrame) -> DataFrame:
+    """``(file_id, hidden)``: one package hidden from every file that imports at least two.
+
+    The hidden package is the one with the smallest ``xxhash64(file_id, package)``, a fixed
+    pseudo-random pick that needs no driver state and repeats across runs. One shuffle on ``file_id``;
+    a file holds few packages, so no key is hot.
+    """
+    keyed = file_packages.select("file_id", "package", F.xxhash64("file_id", "package").alias("h"))
+    return (
+        keyed.groupBy("file_id")
+        .agg(F.min_by("package", F.struct("h", "package")).alias("hidden"), F.count(F.lit(1)).alias("size"))
+        .where(F.col("size") >= 2)
+        .select("file_id", "hidden")
+    )
+
+
+def holdout_accuracy(remaining: DataFrame, held: DataFrame, edges: DataFrame, n: int = 10) -> DataFrame:
+    """Per method, how often a file's hidden package ranks in the top ``n`` of one of its other packages.
+
+    ``remaining`` holds the ``(file_id, package)`` rows left after hiding, ``held`` the hidden
+    ``(file_id, hidden)`` and ``edges`` the graph built from ``remaining`` only. The file-side rows are
+    one per remaining package, keyed by file; they meet the top-``n`` lists on ``(seed, package)``, a
+    semi join whose hot (hub, hub) keys adaptive skew handling splits. Output: ``method, files, hits,
+    hit_rate``.
+    """
+    tops = [top_n_per_seed(method_scores(edges, m), n).select("seed", "package", F.lit(m).alias("method")) for m in METHODS]
+    ranked = tops[0].unionByName(tops[1]).unionByName(tops[2])
+    probes = remaining.select("file_id", F.col("package").alias("seed")).join(
+        held.select("file_id", F.col("hidden").alias("package")), "file_id"
+    )
+    hits = probes.join(ranked, ["seed", "package"]).select("file_id", "method").distinct().withColumn("hit", F.lit(1))
+    per_method = held.select("file_id", F.explode(F.array(*[F.lit(m) for m in METHODS])).alias("method"))
+    scored = per_method.join(hits, ["file_id", "method"], "left")
+    return scored.groupBy("method").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count("hit").alias("hits"),
+        (F.count("hit") / F.count(F.lit(1))).alias("hit_rate"),
+    )

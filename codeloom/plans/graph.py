@@ -134,6 +134,18 @@ def package_recommendations(spark: SparkSession, data_dir: str, seeds=None, n: i
     return recommend.recommend_compare(edges, seeds, n)
 
 
+def recommendation_holdout(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Held-out accuracy of the three rankings: hide one package per basket, rebuild the graph from the
+    rest, and count how often the hidden package ranks in the top ``n`` of another package of its file."""
+    file_packages = cut_lineage(file_packages_of_export(spark, data_dir))
+    held = cut_lineage(recommend.hold_out_one(file_packages))
+    remaining = file_packages.join(
+        held.select("file_id", F.col("hidden").alias("package")), ["file_id", "package"], "left_anti"
+    )
+    edges = cut_lineage(co.graph_edges(remaining))
+    return recommend.holdout_accuracy(remaining, held, edges, n)
+
+
 def recommendation_scores(spark: SparkSession, data_dir: str, seeds=None, n: int = 10) -> DataFrame:
     edges = cut_lineage(graph_edges(spark, data_dir))
     return recommend.recommendation_scores(edges, seeds, n)
