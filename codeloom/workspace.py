@@ -32,6 +32,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so lost executors do not replay its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared folder and read it back.
+
+    Lost executors then re-read files instead of replaying the plan, and the planner sees the real size of
+    the table. ``DataFrame.checkpoint`` would keep the size estimate of the replaced plan, which multiplies
+    with every round of an iterative job.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
