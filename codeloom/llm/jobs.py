@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.llm import grace_dedup, mixing, quality_rules, secret_scan
+from codeloom.llm import grace_dedup, mixing, packing, quality_rules, secret_scan, token_files
+from codeloom.workspace import new_run_dir
+
+
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def tokenizer_file() -> str:
+    """The tokenizer that the jobs use, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +61,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def token_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to keyed shards, and read each document back through the index."""
+    path = new_run_dir(spark, "token-shards")
+    token_files.write_token_shards(_table(spark, data_dir, "documents"), path, tokenizer_file())
+    return token_files.read_documents(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 2048 tokens."""
+    pieces = packing.cut_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+    return packing.pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
