@@ -1,0 +1,26 @@
+"""Connected components of a graph of documents, as Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from codeloom.workspace import cut_lineage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``a, b``: the smallest node that it is linked to by any path.
+
+    In each round a node takes the smallest component among its neighbours, and then that component's own.
+    The second step doubles the distance covered, so long chains need few rounds. It ends when nothing changes.
+    """
+    both = cut_lineage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    while True:
+        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
+        nearer = labels.join(near, labels["node"] == near["a"]).select("node", F.least("component", "near").alias("component"), F.col("component").alias("old"))
+        own = labels.select(F.col("node").alias("root"), F.col("component").alias("of_root"))
+        new = cut_lineage(nearer.join(own, F.col("component") == F.col("root")).select("node", F.least("component", "of_root").alias("component"), "old"))
+        labels = new.select("node", "component")
+        if new.filter("component != old").isEmpty():
+            return labels

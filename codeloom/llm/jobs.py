@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.llm import grace_dedup, mixing, packing, quality_rules, secret_scan, token_files
+from codeloom.llm import grace_dedup, jaccard_join, mixing, packing, quality_rules, repeated_phrases, secret_scan, token_files, toxicity
 from codeloom.workspace import new_run_dir
 
 
@@ -76,3 +76,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in training sequences of 2048 tokens."""
     pieces = packing.cut_documents(_table(spark, data_dir, "documents"), tokenizer_file())
     return packing.pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the labels, by a checksum of the id, is held out to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses as repeats of earlier passages, and a digest of what is left."""
+    kept = repeated_phrases.remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by at least 90 % similarity of their three-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"), percent=90, size=3)

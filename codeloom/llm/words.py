@@ -30,7 +30,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(MULTIPLIER, 1 << 21), _powers(_INVERSE, 1 << 21)
+_UP, _DOWN = _powers(MULTIPLIER, 5 << 19), _powers(_INVERSE, 5 << 19)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -57,16 +57,27 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         text_ends = np.cumsum([len(e) + 1 for e in encoded], dtype=np.int64)
         self.first = np.concatenate([[0], np.searchsorted(self.starts, text_ends)])
-        self.hashes = self._hash(raw, _VALUES_LOWER if lower else _VALUES)
+        self._values = _VALUES_LOWER if lower else _VALUES
+        self.hashes = self._hash(raw)
 
-    def _hash(self, raw: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def _hash(self, raw: np.ndarray) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)
         n = len(raw)
         up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(MULTIPLIER, n), _powers(_INVERSE, n))
-        sums = np.add.reduceat(values[raw] * up[:n], self.starts)
+        sums = np.add.reduceat(self._values[raw] * up[:n], self.starts)
         return mix(sums * down[self.starts])
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes of each word; shorter words count whole."""
+        if not len(self.starts):
+            return self.hashes
+        stops = np.minimum(self.starts + size, self.ends)
+        raw = np.frombuffer(self.data, dtype=np.uint8)
+        up, down = (_UP, _DOWN) if len(raw) <= len(_UP) else (_powers(MULTIPLIER, len(raw)), _powers(_INVERSE, len(raw)))
+        sums = np.add.reduceat(self._values[raw] * up[: len(raw)], np.ravel(np.column_stack([self.starts, stops])))[::2]
+        return mix(sums * down[self.starts] + np.uint64(size))
+
     def sequences(self, size: int) -> np.ndarray:
         """A hash for the ``size`` words that start at each word, also across texts; use ``n_sequences``."""
         n = max(0, len(self.hashes) - size + 1)
@@ -80,7 +91,7 @@ class Words:
         return len(self.first) - 1
 
 
-def slices(lengths: list[int], most: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(lengths: list[int], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into runs of about ``most`` characters, so that arrays stay small; longer texts stand alone."""
     start = size = 0
     for i, n in enumerate(lengths):
