@@ -11,22 +11,25 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
+
+from codeloom.llm.words import Words
 
 ID_TYPE = "<u4"
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 _OTHER_BLANK = re.compile(r"[^\S \n]|\0")
-_ONE_WORD = re.compile(r" ?[^\s<]+")  # no line ends, and no start of a special token
 
 
-def _split(text: str) -> list[str]:
-    uneven = text[0] in " \n" or text[-1] in " \n" or any(two in text for two in ("  ", " \n", "\n ", "\n\n"))
-    if uneven or _OTHER_BLANK.search(text):
-        return _CUT.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")  # the same cuts, in less time
+def _even(text: str) -> bool:
+    """Whether the text is made of words between single spaces or line ends."""
+    if not text or text[0] in " \n" or text[-1] in " \n" or any(two in text for two in ("  ", " \n", "\n ", "\n\n")):
+        return False
+    return not _OTHER_BLANK.search(text)
 
 
 class Encoder:
@@ -38,35 +41,79 @@ class Encoder:
         self.max_pieces = max_pieces
         self.pieces: dict[str, bytes] = {}
         kind = self.tokenizer.pre_tokenizer
-        self.cuts = self.tokenizer.normalizer is None and type(kind).__name__ == "ByteLevel" and kind.use_regex and not kind.add_prefix_space
+        cuts = self.tokenizer.normalizer is None and type(kind).__name__ == "ByteLevel" and kind.use_regex and not kind.add_prefix_space
 
-        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.line_end = line_end[0] if self.cuts and len(line_end) == 1 else None
+        self.cuts = cuts
+        if cuts:
+            # Letters alone are never split before the merges, so a plain line split serves for whole lists of words.
+            self.letters = Tokenizer.from_file(tokenizer_file)
+            self.letters.pre_tokenizer = Sequence([CharDelimiterSplit("\n"), ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.tokenizer.get_vocab()
+            self.id_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+            self.id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; those of one word together, as lines of one text, which has far less overhead."""
-        plain = [p for p in pieces if _ONE_WORD.fullmatch(p)] if self.line_end is not None else []
-        if plain:
-            ids = np.frombuffer(self._encode(["\n".join(plain)])[0], dtype=ID_TYPE)
-            ends = np.flatnonzero(ids == self.line_end)
-            data, cuts = ids.tobytes(), [-4, *(4 * ends).tolist(), 4 * len(ids)]
-            self.pieces.update(zip(plain, (data[a + 4 : b] for a, b in pairwise(cuts)), strict=True))
+        """Encode new pieces. Words go in one call; the bytes that each id stands for tell where a word ends."""
+        words = [p for p in pieces if p.removeprefix(" ").isalpha()]
+        if words:
+            ids = self.letters.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
+            ids = np.array(ids, dtype=ID_TYPE)
+            ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
+            data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.pieces.update(zip(words, (data[a:b] for a, b in pairwise(cuts)), strict=True))
         rest = list(pieces.difference(self.pieces))
         self.pieces.update(zip(rest, self._encode(rest), strict=True))
 
+    def _lookup(self, pieces: list[str]) -> list[bytes]:
+        if len(self.pieces) > self.max_pieces:
+            self.pieces = {}
+        self._learn(set(pieces).difference(self.pieces))
+        return list(map(self.pieces.__getitem__, pieces))
+
+    def _encode_even(self, texts: list[str]) -> list[bytes]:
+        """Encode texts of evenly spaced words: each distinct word once, then the ids of all words by one gather."""
+        words = Words(texts)
+        before = np.frombuffer(words.data, dtype=np.uint8)[words.starts - 1]
+        before[words.first[:-1]] = 0
+        codes, _ = pd.factorize(words.hashes + before)
+        at = np.zeros(codes.max() + 1, dtype=np.int64)
+        at[codes[::-1]] = np.arange(len(codes))[::-1]
+        text, spaced = words.data, before[at] == ord(" ")
+        spans = zip((words.starts[at] - spaced).tolist(), words.ends[at].tolist(), strict=True)
+        pieces = [text[a:b].decode() for a, b in spans]
+        # A full stop or comma after a letter is a piece of its own, and so is a line end before a word.
+        stops = [i for i, p in enumerate(pieces) if p[-1] in ".," and p[-2:-1].isalpha()]
+        marks = self._lookup([pieces[i][-1] for i in stops])
+        for i in stops:
+            pieces[i] = pieces[i][:-1]
+        ids = self._lookup(pieces)
+        for i, mark in zip(stops, marks, strict=True):
+            ids[i] += mark
+        line_end = self._lookup(["\n"])[0]
+        for i in np.flatnonzero(before[at] == ord("\n")):
+            ids[i] = line_end + ids[i]
+        flat, sizes = np.frombuffer(b"".join(ids), dtype=ID_TYPE), np.array([len(i) // 4 for i in ids])
+        each = sizes[codes]
+        ends = np.cumsum(each)
+        out = flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + each, each) + np.arange(ends[-1])]
+        bounds = np.concatenate([[0], ends])[words.first].tolist()
+        return [out[a:b].tobytes() for a, b in pairwise(bounds)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; None counts as an empty text."""
         if not self.cuts:
             return self._encode([t or "" for t in texts])
-        cut = [_split(t) if t else [] for t in texts]
-        if len(self.pieces) > self.max_pieces:
-            self.pieces = {}
-        self._learn(set(chain.from_iterable(cut)).difference(self.pieces))
-        ids = self.pieces.__getitem__
-        return [b"".join(map(ids, pieces)) for pieces in cut]
+        out = [b""] * len(texts)
+        even = [i for i, t in enumerate(texts) if t and _even(t)]
+        if even:
+            for i, ids in zip(even, self._encode_even([texts[i] for i in even]), strict=True):
+                out[i] = ids
+        for i in set(range(len(texts))).difference(even):
+            out[i] = b"".join(self._lookup(_CUT.split(texts[i]))) if texts[i] else b""
+        return out
 
 
 @lru_cache(maxsize=2)
