@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from codeloom.llm.tokens import ID_TYPE, encoder
 from codeloom.llm.words import mix, slices
+from codeloom.workspace import cut_lineage
 
 SHARD = pa.schema([
     ("shard", pa.int64()), ("first_key", pa.int64()), ("last_key", pa.int64()), ("n_ids", pa.int64()),
@@ -108,7 +109,7 @@ def _index(shard: dict) -> KeyIndex:
     return KeyIndex(bits, np.frombuffer(shard["fingerprints"], np.uint32), np.frombuffer(shard["positions"], "<i4"))
 
 
-def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, shard_chars: int = 8 << 20) -> None:
+def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, shard_chars: int = 4 << 20) -> None:
     """Encode the whole text of every document, append ``end_id``, and write shards in ascending order of ``doc_id``.
 
     A null text counts as empty. Documents without a doc_id come first and are left out of the index; of
@@ -157,7 +158,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids``: each document's ids as little-endian 32-bit integers, and how many ids precede them in all shards."""
     shards = spark.read.schema(SHARD_DDL).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a few numbers per shard
-    bases = shards.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
+    bases = cut_lineage(shards.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base")))
     documents = shards.mapInArrow(_documents, "shard long, doc_id long, begin long, ids binary")
     return documents.join(bases, "shard").select("doc_id", (F.col("base") + F.col("begin")).alias("start"), "ids")
 
