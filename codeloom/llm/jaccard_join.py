@@ -106,7 +106,7 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         far = measure(second, rest)
         left, right = rest[(near <= far + window) & (rest != second)], rest[(far <= near + window) & (rest != second)]
         # Both pivots are done. If most documents lie near the border, a cut would only double the work.
-        regions += [left, right] if len(left) + len(right) < 1.5 * len(rest) else [rest[rest != second]]
+        regions += [left, right] if len(left) + len(right) < 1.1 * len(rest) else [rest[rest != second]]
     return leader
 
 
