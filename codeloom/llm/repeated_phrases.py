@@ -6,7 +6,7 @@ A passage is ``PASSAGE`` consecutive words. Any two equal passages hold the same
 1. Documents are dealt to shards, and each shard lists the smallest phrase of every passage.
 2. Spark confirms the phrases that recur anywhere.
 3. Each shard compiles its own confirmed phrases to an Aho-Corasick automaton over words and streams its
-   documents through it. Passages around the phrases found are the candidates.
+   documents through it. Passages whose smallest phrase is found are the candidates.
 4. Spark finds the first place of every candidate passage.
 5. Each shard removes the words of all passages that also start earlier.
 
@@ -98,6 +98,14 @@ def _keys(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return whole.view(np.int64), mix(half[starts] ^ (half[starts + PASSAGE // 2] << np.uint64(1))).astype(np.uint32).view(np.int32)
 
 
+LETTERS = 6
+
+
+def _letters(words: Words) -> str:
+    """Every word as six letters of a 16-letter alphabet: the automaton is fast where few branches leave a node."""
+    return (words.hashes >> np.uint64(40)).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
+
+
 def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     """The first place in a shard of every passage that holds a confirmed phrase."""
     if not phrases.num_rows or not docs.num_rows:
@@ -106,23 +114,25 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     rows, places = phrases["row"].to_numpy(), phrases["at"].to_numpy()
     order = np.lexsort((places, rows))
     rows, places = rows[order], places[order]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for first, words, _ in _read(texts):
-        codes = (words.hashes >> np.uint64(33)).astype(np.int64)
+        letters = _letters(words)
         a, b = np.searchsorted(rows, [first, first + len(words)])
-        for at in (words.first[rows[a:b] - first] + places[a:b]).tolist():
-            automaton.add_word(tuple(codes[at : at + PHRASE].tolist()))
+        for at in (LETTERS * (words.first[rows[a:b] - first] + places[a:b])).tolist():
+            automaton.add_word(letters[at : at + LETTERS * PHRASE])
     automaton.make_automaton()
     found: list[tuple[np.ndarray, ...]] = []
     for first, words, starts in _read(texts):
-        codes = (words.hashes >> np.uint64(33)).astype(np.int64).tolist()
-        near = np.zeros(len(codes) + 1, dtype=np.int64)
-        for i, j in zip(words.first.tolist(), words.first[1:].tolist(), strict=False):
-            if j - i >= PASSAGE:
-                ends = i + np.fromiter((end for end, _ in automaton.iter(tuple(codes[i:j]))), dtype=np.int64)
-                np.add.at(near, np.maximum(i, ends - PASSAGE + 1), 1)
-                np.add.at(near, ends - PHRASE + 2, -1)
-        starts = starts[np.cumsum(near)[starts] > 0]
+        letters, n = _letters(words), max(0, len(words.hashes) - PHRASE + 1)
+        ends = np.fromiter((end for end, _ in automaton.iter(letters)), dtype=np.int64) + 1
+        known = np.zeros(n, dtype=bool)
+        known[ends[ends % LETTERS == 0] // LETTERS - PHRASE] = True
+        if len(starts):
+            # A passage can recur only if its smallest phrase does.
+            phrases = words.sequences(PHRASE)
+            least = _least(phrases, PASSAGE - PHRASE + 1)
+            least_known = _least(np.where(known, phrases, np.uint64(0xFFFFFFFFFFFFFFFF)), PASSAGE - PHRASE + 1)
+            starts = starts[least[starts] == least_known[starts]]
         text = np.searchsorted(words.first, starts, side="right") - 1
         found.append((*_keys(words, starts), text + first, starts - words.first[text]))
     passage, check, row, at = (np.concatenate(x) for x in zip(*found, strict=True))
