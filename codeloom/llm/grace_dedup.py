@@ -101,3 +101,17 @@ def copy_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
     groups = distinct_texts(docs, bucket_bytes).select(digest, "keep_id", "group_size")
     members = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", digest)
     return members.join(groups, "text_sha256").select("doc_id", "text_sha256", "keep_id", "group_size")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each distinct text, that with the largest doc_id, with the same columns.
+
+    Of rows that repeat both doc_id and text, any one stays. Null and empty texts are equal.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    kept = distinct_texts(docs).select(F.col("text").alias("kept_text"), "keep_id", F.sha2("text", 256).alias("kept_digest"))
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    rows = docs.select("doc_id", digest, F.struct(*others, F.col("text").isNull().alias("no text")).alias("row")).dropDuplicates(["doc_id", "digest"])
+    found = kept.join(rows, (F.col("kept_digest") == F.col("digest")) & F.col("keep_id").eqNullSafe(F.col("doc_id")))
+    text = F.when(~F.col("row")["no text"], F.col("kept_text")).alias("text")
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

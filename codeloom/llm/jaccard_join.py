@@ -110,12 +110,14 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return leader
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, region: int = REGION) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, region: int = REGION) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     Two documents link when their shingle sets of ``size`` words are at least ``percent`` % similar, and the
     component is the smallest doc_id reachable by links. Null and empty texts have no shingles and link with
     nothing. A row without a doc_id takes the component of its set, if any. Other columns are ignored.
+    The result is exact at any ``percent``, but the first cut separates less as it falls: at 80 a class holds so
+    few shingles that documents with a common passage share regions.
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +140,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, region:
     return profiles.join(found, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def drop_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame:
+    """One document of each group of similar ones, that with the smallest doc_id, with the columns of ``docs``.
+
+    Rows without a doc_id stay, as do all rows that share the doc_id of one that stays.
+    """
+    dropped = similar_documents(docs, percent, size).filter("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+
+
 def _digest(shingles: np.ndarray) -> str:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).hexdigest()
 

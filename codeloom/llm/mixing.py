@@ -64,36 +64,57 @@ def _drawn(draw: Column | int, seed: int, rate: Column) -> Column:
     return spot < (rate - F.floor(rate)) * _UNIT
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 3.0, seed: int = 17) -> DataFrame:
-    """How often each document enters the mix.
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return rows.alias("d").join(sources.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
 
-    ``docs`` needs ``doc_id, text, source``; ``weights`` has ``source, weight`` and defaults to 1, 2, 3 in
-    turn. A document's size is its number of words, 0 for a null text. Returns ``doc_id, size, source_size,
-    target, repeats`` with one row per row of ``docs``. Null is a source of its own. Rows that share a
-    doc_id share their draw. An empty table gives an empty result; other columns are ignored.
-    """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = cut_lineage(docs.select("doc_id", "source", size.alias("size")))  # read by three steps below
+
+def _repeats(seed: int) -> Column:
+    return (F.floor("rate") + _drawn(F.col("draw"), seed, F.col("rate")).cast("int")).cast("int")
+
+
+def _plan(sized: DataFrame, weights: DataFrame | None, epochs: float, seed: int) -> DataFrame:
+    """Per source: ``source_size``, ``target``, how often its documents are taken (``rate``) and the best ``draw``."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = source_weights(sizes) if weights is None else weights.select("source", "weight")
     joined = sizes.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left")
     targets = water_fill(joined.select("s.source", "source_size", "weight"), epochs)
     targets = targets.withColumn("rate", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
-
-    def with_source(right: DataFrame) -> DataFrame:
-        return sized.alias("d").join(right.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-
     rate = F.col("rate")
-    drawn = with_source(targets).groupBy("t.source").agg(
+    drawn = _with_source(sized, targets).groupBy("t.source").agg(
         *[F.sum(F.when(_drawn(i, seed, rate), F.col("size")).otherwise(0)).alias(f"d{i}") for i in range(DRAWS)]
     )
     misses = F.array(*[
         F.struct(F.abs(F.col(f"d{i}") - (rate - F.floor(rate)) * F.col("source_size")).alias("miss"), F.lit(i).alias("draw"))
         for i in range(DRAWS)
     ])
-    chosen = (
+    return (
         targets.alias("t").join(drawn.alias("n"), F.col("t.source").eqNullSafe(F.col("n.source")))
         .select("t.source", "source_size", "target", "rate", F.array_min(misses)["draw"].alias("draw"))
     )
-    repeats = F.floor(rate) + _drawn(F.col("draw"), seed, rate).cast("int")
-    return with_source(chosen).select("d.doc_id", "size", "source_size", "target", repeats.cast("int").alias("repeats"))
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return cut_lineage(docs.select("doc_id", "source", size.alias("size")))  # read by several steps
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 3.0, seed: int = 17) -> DataFrame:
+    """How often each document enters the mix.
+
+    ``docs`` needs ``doc_id, text, source``; ``weights`` has ``source, weight`` and defaults to 1, 2, 3 in
+    turn. A document's size is its number of words, 0 for a null text. Returns ``doc_id, size, source_size,
+    target, repeats`` with one row per row of ``docs``. Null is a source of its own. Rows that share a
+    doc_id share their draw. An empty table gives an empty result; other columns are ignored.
+    """
+    sized = _sized(docs)
+    return _with_source(sized, _plan(sized, weights, epochs, seed)).select(
+        "d.doc_id", "size", "source_size", "target", _repeats(seed).alias("repeats")
+    )
+
+
+def take_mix(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 3.0, seed: int = 17) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` says, with the same columns."""
+    plan = cut_lineage(_plan(_sized(docs), weights, epochs, seed))
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    taken = _with_source(rows, plan).select("row", _repeats(seed).alias("repeats")).filter("repeats > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select("row.*")

@@ -199,15 +199,27 @@ def failed_rule(rules: list[Rule]) -> Column:
     return out
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) -> DataFrame:
-    """The statistics of every document, and ``failed_rule`` by rules learned from ``labels`` (``doc_id, quality``).
+def rules_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) -> list[Rule]:
+    """Rules learned from ``labels`` (``doc_id, quality``), of which 0 is bad and null is ignored.
 
-    The rules are learned from at most ``max_examples`` labelled documents, those with the smallest seeded
-    hash of their id. One row comes back per row of ``docs``; rows that share a doc_id are judged by their
-    own text. Null labels are ignored. Without usable labels no rule exists and nothing is rejected.
+    At most ``max_examples`` labelled documents are read, those with the smallest seeded hash of their id.
     """
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.max("quality") == 0).alias("bad"))
-    sample = known.orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most max_examples rows
-    rules = learn_rules(text_statistics(labelled.select("doc_id", "text")).join(F.broadcast(sample), "doc_id"))
-    return text_statistics(docs).withColumn("failed_rule", failed_rule(rules))
+    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(max_examples))
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text")
+    return learn_rules(text_statistics(labelled).join(sample, "doc_id"))
+
+
+def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The statistics of every document, and ``failed_rule`` by rules learned from ``labels``.
+
+    One row comes back per row of ``docs``; rows that share a doc_id are judged by their own text. Without
+    usable labels no rule exists and nothing is rejected.
+    """
+    return text_statistics(docs).withColumn("failed_rule", failed_rule(rules_from_labels(docs, labels)))
+
+
+def drop_failed(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with the same columns."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # the whole row rides along as the key
+    return text_statistics(rows).filter(failed_rule(rules_from_labels(docs, labels)).isNull()).select("doc_id.*")
