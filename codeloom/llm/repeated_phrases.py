@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from codeloom.llm.words import Words, mix, slices
 
 PASSAGE, PHRASE = 20, 6
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 
 def _ordered(table: pa.Table) -> tuple[list[int | None], list[str | None]]:
@@ -88,7 +88,7 @@ def _phrases(table: pa.Table) -> pa.Table:
 
 
 PHRASES = pa.schema([("phrase", pa.int64()), ("shard", pa.int32()), ("row", pa.int32()), ("at", pa.int32()), ("twice", pa.bool_())])
-PASSAGES = pa.schema([("passage", pa.int64()), ("check", pa.int32()), ("shard", pa.int32()), ("doc_id", pa.int64()), ("at", pa.int32())])
+PASSAGES = pa.schema([("passage", pa.int64()), ("check", pa.int32()), ("doc_id", pa.int64())])
 
 
 def _keys(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,7 @@ def _letters(words: Words) -> str:
 
 
 def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
-    """The first place in a shard of every passage that holds a confirmed phrase."""
+    """The first document in a shard for every passage whose smallest phrase is confirmed."""
     if not phrases.num_rows or not docs.num_rows:
         return PASSAGES.empty_table()
     ids, texts = _ordered(docs)
@@ -134,12 +134,11 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
             least_known = _least(np.where(known, phrases, np.uint64(0xFFFFFFFFFFFFFFFF)), PASSAGE - PHRASE + 1)
             starts = starts[least[starts] == least_known[starts]]
         text = np.searchsorted(words.first, starts, side="right") - 1
-        found.append((*_keys(words, starts), text + first, starts - words.first[text]))
-    passage, check, row, at = (np.concatenate(x) for x in zip(*found, strict=True))
+        found.append((*_keys(words, starts), text + first))
+    passage, check, row = (np.concatenate(x) for x in zip(*found, strict=True))
     _, once = np.unique(passage, return_index=True)
     return pa.Table.from_pydict({
-        "passage": passage[once], "check": check[once], "shard": np.full(len(once), docs["shard"][0].as_py()),
-        "doc_id": pa.array(ids, pa.int64()).take(pa.array(row[once])), "at": at[once],
+        "passage": passage[once], "check": check[once], "doc_id": pa.array(ids, pa.int64()).take(pa.array(row[once])),
     }, schema=PASSAGES)
 
 
@@ -191,8 +190,9 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     sightings = Window.partitionBy("phrase")
     recurring = phrases.withColumn("n", F.count("*").over(sightings)).filter("n > 1 or twice").select("shard", "row", "at")
     candidates = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-        _candidates, "passage long, check int, shard int, doc_id long, at int"
+        _candidates, "passage long, check int, doc_id long"
     )
-    places = Window.partitionBy("passage", "check").orderBy("doc_id", "at", "shard")
-    earlier = candidates.withColumn("n", F.row_number().over(places)).filter("n > 1").select("shard", "passage")
+    # A shard names one document per passage and no two shards share a doc_id, so doc_id alone gives the order.
+    places = Window.partitionBy("passage", "check").orderBy("doc_id")
+    earlier = candidates.withColumn("n", F.row_number().over(places)).filter("n > 1").select(shard.alias("shard"), "passage")
     return sharded.groupBy("shard").cogroup(earlier.groupBy("shard")).applyInArrow(_remove, KEPT)
