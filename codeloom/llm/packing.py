@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.llm.tokens import encoder
-from codeloom.llm.words import slices
+from codeloom.llm.words import text_batches
 from codeloom.workspace import cut_lineage
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -35,18 +35,16 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, en
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for batch in text_batches(batches):
             rows = []
-            for a, b in slices([len(t or "") for t in texts]):
-                for doc_id, ids in zip(doc_ids[a:b], encoder(tokenizer_file).encode(texts[a:b]), strict=True):
-                    data = ids + end
-                    n = len(data) // 4
-                    stops = range((n - 1) % capacity + 1, n + 1, capacity)
-                    for piece, stop in enumerate(stops):
-                        start = stops[piece - 1] if piece else 0
-                        crc = zlib.crc32(data[4 * start : 4 * stop])
-                        rows.append({"doc_id": doc_id, "piece": piece, "start": start, "length": stop - start, "ids_crc32": crc})
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer_file).encode(batch["text"].to_pylist()), strict=True):
+                data = ids + end
+                n = len(data) // 4
+                stops = range((n - 1) % capacity + 1, n + 1, capacity)
+                for piece, stop in enumerate(stops):
+                    start = stops[piece - 1] if piece else 0
+                    crc = zlib.crc32(data[4 * start : 4 * stop])
+                    rows.append({"doc_id": doc_id, "piece": piece, "start": start, "length": stop - start, "ids_crc32": crc})
             yield pa.RecordBatch.from_pylist(rows, schema=PIECES)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from codeloom.llm.tokens import ID_TYPE, encoder
-from codeloom.llm.words import mix, slices
+from codeloom.llm.words import mix, text_batches
 from codeloom.workspace import cut_lineage
 
 SHARD = pa.schema([
@@ -121,16 +121,15 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         id_type = "<u2" if tokens.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else ID_TYPE
         end = np.array([end_id], dtype=ID_TYPE).tobytes()
         number, keys, ids, chars = TaskContext.get().partitionId() << 32, [], [], 0
-        for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices([len(t or "") for t in texts]):
-                for key, text, encoded in zip(doc_ids[a:b], texts[a:b], tokens.encode(texts[a:b]), strict=True):
-                    if chars > shard_chars and (key is None or key != keys[-1]):
-                        yield _shard(number, keys, ids, id_type)
-                        number, keys, ids, chars = number + 1, [], [], 0
-                    keys.append(key)
-                    ids.append(encoded + end)
-                    chars += len(text or "")
+        for batch in text_batches(batches):
+            texts = batch["text"].to_pylist()
+            for key, text, encoded in zip(batch["doc_id"].to_pylist(), texts, tokens.encode(texts), strict=True):
+                if chars > shard_chars and (key is None or key != keys[-1]):
+                    yield _shard(number, keys, ids, id_type)
+                    number, keys, ids, chars = number + 1, [], [], 0
+                keys.append(key)
+                ids.append(encoded + end)
+                chars += len(text or "")
         if keys:
             yield _shard(number, keys, ids, id_type)
 

@@ -35,7 +35,7 @@ def _even(text: str) -> bool:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.max_pieces = max_pieces

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\v\f\r"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -101,3 +103,10 @@ def slices(lengths: list[int], most: int = 2_000_000) -> Iterator[tuple[int, int
         size += n
     if start < len(lengths):
         yield start, len(lengths)
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about two million bytes of text; Python then never holds more at once."""
+    for batch in batches:
+        for a, b in slices(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
+            yield batch.slice(a, b - a)
