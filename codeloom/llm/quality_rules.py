@@ -162,6 +162,8 @@ def learn_rules(
     ).first()
     cuts = {f: sorted({float(v) for v in [*(row[f] or []), *(row[f"bad_{f}"] or [])]}) for f in FEATURES}
     rules: list[Rule] = []
+    if not any(cuts.values()):
+        return rules  # no examples
 
     def coverage(candidates: list[Rule]) -> list[tuple[int, int, int, int]]:
         """For each rule the bad and good pruning examples, then growing examples, that it covers."""
