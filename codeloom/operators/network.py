@@ -8,6 +8,7 @@ shared checkpoint folder every few rounds so a lost executor replays at most tho
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,8 @@ def eigenvector_centrality(edges: DataFrame, tol: float = 1e-8, steps_per_round:
             if change * rate / (1 - rate) < tol and change < tol * 100:
                 break
         prev_change = change
+    else:
+        raise RuntimeError(f"eigenvector centrality did not converge in {max_rounds} rounds")
     return x
 
 
@@ -234,7 +237,7 @@ def _quality(links: DataFrame, comm: DataFrame, strength: DataFrame, m2: float,
     return inside / m2 - resolution * sq / (m2 * m2)
 
 
-def _local_moves(wedges: DataFrame, resolution: float, seed: int, max_rounds: int = 30):
+def _local_moves(wedges: DataFrame, resolution: float, seed: int):
     """One Louvain level: vertices move to the neighbouring community of largest modularity gain.
 
     Simultaneous moves can oscillate, so each round only a hashed half of the vertices may move, and a
@@ -248,7 +251,7 @@ def _local_moves(wedges: DataFrame, resolution: float, seed: int, max_rounds: in
     comm = cut_lineage(strength.select("i", F.col("i").alias("c")))
     q = _quality(links, comm, strength, m2, resolution)
     stale = 0
-    for rnd in range(max_rounds):
+    for rnd in count():
         tot = strength.join(comm, "i").groupBy("c").agg(F.sum("k").alias("tot"))
         nb = (
             links.where(F.col("i") != F.col("j"))
@@ -291,7 +294,7 @@ def _local_moves(wedges: DataFrame, resolution: float, seed: int, max_rounds: in
     return comm, q
 
 
-def detect_communities(edges: DataFrame, resolution: float = 1.0, weight: str | None = None, seed: int = 1, max_levels: int = 10) -> DataFrame:
+def detect_communities(edges: DataFrame, resolution: float = 1.0, weight: str | None = None, seed: int = 1) -> DataFrame:
     """Louvain communities (Blondel et al., 2008): local moves, then contraction, level by level.
 
     Returns ``package, community`` with each community named by its smallest member, binary order.
@@ -300,7 +303,7 @@ def detect_communities(edges: DataFrame, resolution: float = 1.0, weight: str |
     wedges = edges.select(F.col("package1").alias("a"), F.col("package2").alias("b"), w.alias("w"))
     members = cut_lineage(graph_nodes(edges).select(F.col("package"), F.col("package").alias("c")))
     best_q = None
-    for level in range(max_levels):
+    for level in count():
         comm, q = _local_moves(wedges, resolution, seed + 97 * level)
         if best_q is not None and q <= best_q + 1e-12:
             break

@@ -210,8 +210,13 @@ def trend_matrix(monthly: DataFrame, packages: Sequence[str]) -> DataFrame:
 
 def trend_unpivot(wide: DataFrame, id_col: str = "month") -> DataFrame:
     """Long form of a month by package matrix, dropping missing cells; values become doubles."""
-    value_cols = [c for c in wide.columns if c != id_col]
-    long = wide.unpivot([id_col], value_cols, "package", "file_count")
+    by_place = wide.toDF(*[f"c{i}" for i in range(len(wide.columns))])  # package names may differ only in case
+    cells = [
+        F.struct(F.lit(name).alias("package"), F.col(f"c{i}").cast("double").alias("file_count"))
+        for i, name in enumerate(wide.columns) if name != id_col
+    ]
+    month = F.col(f"c{wide.columns.index(id_col)}").alias(id_col)
+    long = by_place.select(month, F.inline(F.array(*cells)))
     return long.where(F.col("file_count").isNotNull()).select(
         id_col, "package", F.col("file_count").cast("double").alias("file_count")
     )
@@ -252,8 +257,8 @@ def repository_starts(commit_log: DataFrame) -> DataFrame:
 def adoption_by_repo_age(commit_log: DataFrame, baskets: DataFrame, suffix: str = ".py") -> DataFrame:
     """Files first seen per package, split by the age in whole years of their repository at that time.
 
-    A repository's age at adoption is the number of days from its first dated commit to the day the
-    file first appears, divided by 365 and rounded down. Year 0 marks packages brought in while a
+    A repository's age at adoption is the number of whole calendar years from its first dated commit to the
+    day the file first appears. Year 0 marks packages brought in while a
     project was new; later years mark adoption by existing code. ``share`` is the package's fraction of
     files in that age band.
 
@@ -267,12 +272,14 @@ def adoption_by_repo_age(commit_log: DataFrame, baskets: DataFrame, suffix: str
         .groupBy("repo_name", "file_path")
         .agg(utc_date(F.min("author_date")).alias("first_date"))
     )
+    short_of_a_year = F.date_format("first_date", "MMdd") < F.date_format("repo_start", "MMdd")
+    whole_years = F.year("first_date") - F.year("repo_start") - short_of_a_year.cast("int")
     aged = (
         earliest.join(baskets.select("repo_name", "file_path", "packages"), ["repo_name", "file_path"], "inner")
         .join(repository_starts(commit_log), "repo_name", "inner")
         .select(
             F.explode("packages").alias("package"),
-            F.floor(F.datediff("first_date", "repo_start") / 365).cast("int").alias("repo_age_years"),
+            whole_years.cast("int").alias("repo_age_years"),
         )
     )
     counts = aged.groupBy("package", "repo_age_years").agg(F.count(F.lit(1)).alias("files"))

@@ -386,7 +386,8 @@ starts AS (
     WHERE author_date IS NOT NULL GROUP BY repo_name
 ),
 aged AS (
-    SELECT unnest(b.packages) AS package, CAST(floor((e.first_date - s.repo_start) / 365) AS INTEGER) AS repo_age_years
+    SELECT unnest(b.packages) AS package, CAST(year(e.first_date) - year(s.repo_start)
+                - CAST(strftime(e.first_date, '%m%d') < strftime(s.repo_start, '%m%d') AS INTEGER) AS INTEGER) AS repo_age_years
     FROM earliest e JOIN baskets b USING (repo_name, file_path) JOIN starts s USING (repo_name)
 ),
 counts AS (SELECT package, repo_age_years, count(*) AS files FROM aged GROUP BY package, repo_age_years)

@@ -22,8 +22,9 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def strict_lines(lines: DataFrame, schema: T.StructType = tables.BASKET, line_col: str = "line") -> DataFrame:
     """Parse a column of JSON lines with ``FAILFAST`` semantics: the first non-blank line that does not
     parse as a JSON object raises when the result is computed. Missing keys are null."""
-    text = lines.select(F.col(line_col).alias("value")).where(F.trim(F.col("value")) != "")
+    text = lines.select(F.col(line_col).alias("value")).where(F.col("value").rlike(r"\S"))
     parsed = text.select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("j"))
+    parsed = parsed.where(F.col("j").isNotNull())  # so that a count parses the lines too
     return parsed.select("j.*")
 
 

@@ -37,12 +37,13 @@ def load_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def export_graph_csv(vertices: DataFrame, edges: DataFrame, path: str) -> None:
     """Viewer files: a node list ``Id,Label`` and an edge list ``Source,Target,Weight`` (CSV with header)."""
-    vertices.select(F.col("package").alias("Id"), F.col("package").alias("Label")).write.mode("overwrite").option(
-        "header", True
+    as_is = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    vertices.select(F.col("package").alias("Id"), F.col("package").alias("Label")).write.mode("overwrite").options(
+        **as_is
     ).csv(f"{path}/nodes")
     edges.select(
         F.col("package1").alias("Source"), F.col("package2").alias("Target"), F.col("weight").alias("Weight")
-    ).write.mode("overwrite").option("header", True).csv(f"{path}/edges")
+    ).write.mode("overwrite").options(**as_is).csv(f"{path}/edges")
 
 
 def read_graph_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

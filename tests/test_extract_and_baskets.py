@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from codeloom.operators import cooccurrence as co
 from codeloom.operators import extract
 from codeloom.sources import count_files
-from conftest import normalise
+from row_compare import normalise
 
 # Made-up source files covering the import forms the extractor must handle.
 CONTENT = "\n".join(

@@ -9,7 +9,7 @@ from codeloom.operators import incremental, trends
 from codeloom.sources import tables
 from codeloom.sources.snapshots import VersionedStore
 from codeloom.streaming import basket_counts, daily_counts
-from conftest import normalise
+from row_compare import normalise
 
 BASKET = "repo_name string, file_path string, file_id string, packages array<string>"
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from codeloom.plans import graph, inputs, text, trends
-from conftest import normalise
+from row_compare import normalise
 
 CASES = [
     (trends.file_first_seen, trends.FILE_FIRST_SEEN_SQL),

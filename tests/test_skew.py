@@ -1,7 +1,7 @@
 """The hot-key join returns the plain join, however small the per-task output bound."""
 
 from codeloom.operators.skew import hot_keys, spread_join
-from conftest import normalise
+from row_compare import normalise
 
 
 def test_spread_join_equals_plain_join(spark):
