@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anchored rule: the ``from`` form is tried first, the ``import`` form second. A line cannot start with
-# both words, so taking every match of each pattern and uniting them equals the per-line first match.
-ANCHORED_FROM = r"(?md)^ *from \.*(\w+)[\w.]* import"
-ANCHORED_IMPORT = r"(?md)^ *import \.*(\w+)[\w.]*"
+# Anchored rule. The look-ahead checks that a ``from`` line goes on to ``import``; the name follows either word,
+# so one group holds it and one pass over the text finds both forms.
+ANCHORED = r"(?md)^ *(?:from (?=\.*\w[\w.]* import)|import )\.*(\w+)"
 
 # Loose rule: group 1 is the name of the from-form, group 2 of the import-form.
 LOOSE = r"from ([\w-]+) import [\w*-]+|import ([\w-]+)"
@@ -26,11 +25,7 @@ LOOSE = r"from ([\w-]+) import [\w*-]+|import ([\w-]+)"
 
 def anchored_packages(content: Column) -> Column:
     """Sorted distinct root packages of the anchored import lines in ``content`` (empty if none)."""
-    names = F.concat(
-        F.regexp_extract_all(content, F.lit(ANCHORED_FROM), 1),
-        F.regexp_extract_all(content, F.lit(ANCHORED_IMPORT), 1),
-    )
-    return F.array_sort(F.array_distinct(names))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(content, F.lit(ANCHORED), 1)))
 
 
 def loose_from_names(content: Column) -> Column:
@@ -45,4 +40,4 @@ def loose_import_names(content: Column) -> Column:
 
 def loose_packages(content: Column) -> Column:
     """Sorted distinct names of every loose match in ``content``."""
-    return F.array_sort(F.array_union(loose_from_names(content), loose_import_names(content)))
+    return F.sort_array(F.array_union(loose_from_names(content), loose_import_names(content)))

@@ -22,12 +22,13 @@ def file_packages(code_files: DataFrame) -> DataFrame:
     """One basket per file id: sorted distinct root packages of its anchored imports, never empty.
 
     Extraction is a narrow projection over the whole text. Copies of a file share an id and are identical,
-    so duplicates are removed on the small basket rows rather than on the file text.
+    so duplicates are removed on the small basket rows rather than on the file text. Empty baskets go after
+    that: a filter before it would be pushed below the extraction and run the pattern a second time.
     """
     baskets = source_files(code_files).select(
         "repo_name", "file_path", "file_id", imports.anchored_packages(F.col("content")).alias("packages")
     )
-    return baskets.where(F.size("packages") > 0).dropDuplicates(["file_id"])
+    return baskets.dropDuplicates(["file_id"]).where(F.size("packages") > 0)
 
 
 def file_packages_loose(code_files: DataFrame) -> DataFrame:
@@ -35,24 +36,25 @@ def file_packages_loose(code_files: DataFrame) -> DataFrame:
     files = code_files.where(F.col("content").isNotNull()).select(
         F.col("id").alias("file_id"), imports.loose_packages(F.col("content")).alias("packages")
     )
-    return files.where(F.size("packages") > 0).dropDuplicates(["file_id"])
+    return files.dropDuplicates(["file_id"]).where(F.size("packages") > 0)
 
 
 def imports_by_kind(code_files: DataFrame) -> DataFrame:
-    """Distinct names per file and form (``from`` or ``import``), numbered in binary order."""
-    files = code_files.where(F.col("content").isNotNull()).dropDuplicates(["id"])
-    kinds = files.select(
+    """Distinct names per file and form (``from`` or ``import``), numbered in binary order.
+
+    Copies of a file are removed after its names are found, so file text never goes through the shuffle.
+    """
+    files = code_files.where(F.col("content").isNotNull()).select(
         F.col("id").alias("file_id"),
-        F.inline(
-            F.array(
-                F.struct(F.lit("from").alias("kind"), imports.loose_from_names(F.col("content")).alias("names")),
-                F.struct(F.lit("import").alias("kind"), imports.loose_import_names(F.col("content")).alias("names")),
-            )
-        ),
+        F.sort_array(F.array_distinct(imports.loose_from_names(F.col("content")))).alias("from"),
+        F.sort_array(F.array_distinct(imports.loose_import_names(F.col("content")))).alias("import"),
+    )
+    kinds = files.dropDuplicates(["file_id"]).select(
+        "file_id", F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("names")) for k in ("from", "import")]))
+    )
+    return kinds.select("file_id", "kind", F.posexplode("names").alias("pos", "name")).select(
+        "file_id", "kind", (F.col("pos") + 1).cast("int").alias("pos"), "name"
     )
-    return kinds.select(
-        "file_id", "kind", F.posexplode(F.array_sort(F.array_distinct("names"))).alias("pos", "name")
-    ).select("file_id", "kind", (F.col("pos") + 1).cast("int").alias("pos"), "name")
 
 
 def init_files(code_files: DataFrame, name: str = "__init__.py") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.operators.skew import spread_join
+from codeloom.workspace import cut_lineage
 
 RANK_PLACES = 9
 
@@ -186,6 +187,32 @@ def recommend_compare(edges: DataFrame, seeds=None, n: int = 10) -> DataFrame:
     return wide.select("seed", "rank", *[F.col(m).alias(f"by_{m}") for m in METHODS])
 
 
+def lookup_recommendations(edges: DataFrame, seeds, n: int = 10) -> DataFrame:
+    """The three rankings of :func:`recommend_compare` for a few requested packages, with their ``connections``.
+
+    Work grows with the neighbours of the seeds, not with the graph: common neighbours are counted only between
+    a seed and the packages next to it.
+    """
+    adj = adjacency(edges)
+    own = restrict_seeds(adj, seeds).select(F.col("src").alias("seed"), F.col("dst").alias("package"), "weight", "count")
+    reached = own.select("seed", "package").join(adj.select(F.col("src").alias("package"), F.col("dst").alias("via")), "package")
+    closing = own.select("seed", F.col("package").alias("via"), F.lit(1).alias("shared"))
+    around = reached.join(closing, ["seed", "via"], "left").groupBy("seed", "package").agg(
+        F.count("shared").alias("common"), F.count(F.lit(1)).alias("dv")
+    )
+    connections = own.groupBy("seed").agg(F.count(F.lit(1)).alias("du"))
+    scored = jaccard_scores(own.join(around, ["seed", "package"]).join(connections, "seed").withColumn("adjacent", F.lit(True)))
+    methods = F.array(*[
+        F.struct(F.lit(m).alias("method"), F.col(c).cast("double").alias("score"))
+        for m, c in zip(METHODS, ("closed", "weight", "count"), strict=True)
+    ])
+    long = scored.select("seed", "package", F.col("du").alias("connections"), F.inline(methods))
+    best_first = Window.partitionBy("seed", "method").orderBy(F.round("score", RANK_PLACES).desc_nulls_last(), F.col("package"))
+    ranked = long.withColumn("rank", F.row_number().over(best_first).cast("int")).where(F.col("rank") <= n)
+    wide = ranked.groupBy("seed", "rank", "connections").pivot("method", list(METHODS)).agg(F.first("package"))
+    return wide.select("seed", "rank", *[F.col(m).alias(f"by_{m}") for m in METHODS], "connections")
+
+
 def neighborhood(edges: DataFrame, seeds=None, order: int = 2) -> DataFrame:
     """Every vertex within ``order`` hops of each seed, with its shortest hop distance.
 
@@ -220,15 +247,19 @@ def recommend_by_jaccard_2hop(edges: DataFrame, n: int = 10) -> DataFrame:
 def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> DataFrame:
     """For each file, the ``n`` graph vertices it does not import with the largest summed edge weight
     to the packages it does import (null weights count 0).
+
+    Files with the same packages get the same suggestions, so each distinct basket is scored once.
     """
-    items = baskets.select("file_id", F.explode("packages").alias("src"))
+    keyed = cut_lineage(baskets.select("file_id", "packages", F.sha2(F.to_json("packages"), 256).alias("basket")))
+    items = keyed.groupBy("basket").agg(F.first("packages").alias("packages")).select("basket", F.explode("packages").alias("src"))
     adj = adjacency(edges).select("src", "dst", F.coalesce("weight", F.lit(0.0)).alias("w"))
-    cand = spread_join(items, adj, "src", ["file_id"]).groupBy("file_id", F.col("dst").alias("package")).agg(
+    cand = spread_join(items, adj, "src", ["basket"]).groupBy("basket", F.col("dst").alias("package")).agg(
         F.sum("w").alias("score")
     )
-    own = items.select("file_id", F.col("src").alias("package"))
-    cand = cand.join(own, ["file_id", "package"], "left_anti")
-    return top_n_per_seed(cand, n, seed="file_id", round_output=False).select("file_id", "rank", "package", "score")
+    own = items.select("basket", F.col("src").alias("package"))
+    cand = cand.join(own, ["basket", "package"], "left_anti")
+    best = top_n_per_seed(cand, n, seed="basket", round_output=False)
+    return keyed.select("file_id", "basket").join(best, "basket").select("file_id", "rank", "package", "score")
 
 
 def hold_out_one(file_packages: DataFrame) -> DataFrame:

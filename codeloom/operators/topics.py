@@ -64,6 +64,26 @@ def tfidf(docs: DataFrame, doc_terms: DataFrame, vocab: DataFrame) -> DataFrame:
     return raw.select(*DOC_KEY, "term", (F.col("x") / norm).alias("value"))
 
 
+def package_keywords(docs: DataFrame, baskets: DataFrame, n: int = 15, min_count: int = 2) -> DataFrame:
+    """The ``n`` docstring terms most strongly tied to each imported package: ``package, rank, term, count, npmi``.
+
+    Kept are pairs that share at least ``min_count`` documents and occur together more often than by chance.
+    """
+    docs = cut_lineage(docs.select(*DOC_KEY, F.array_distinct(tokens(F.col("docstring"))).alias("terms")))
+    imported = docs.select(*DOC_KEY).join(baskets, DOC_KEY).select(*DOC_KEY, F.explode("packages").alias("package")).distinct()
+    imported = cut_lineage(imported)
+    total = docs.count()
+    with_package = imported.groupBy("package").agg(F.count(F.lit(1)).alias("p"))
+    with_term = docs.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("t"))
+    pairs = docs.join(imported, DOC_KEY).select("package", F.explode("terms").alias("term"))
+    counts = pairs.groupBy("package", "term").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= min_count)
+    both = counts.join(with_package, "package").join(with_term, "term").where(F.col("count") * total > F.col("p") * F.col("t"))
+    npmi = F.log(F.col("count") * total / (F.col("p") * F.col("t"))) / -F.log(F.col("count") / total)
+    by_strength = Window.partitionBy("package").orderBy(F.round("npmi", 9).desc(), F.col("term"))
+    ranked = both.withColumn("npmi", npmi).withColumn("rank", F.row_number().over(by_strength)).where(F.col("rank") <= n)
+    return ranked.select("package", F.col("rank").cast("int").alias("rank"), "term", "count", "npmi")
+
+
 def top_terms(topic_terms: DataFrame, n: int) -> DataFrame:
     """Heaviest ``n`` terms per topic, ties by term: ``topic, rank, term, weight``."""
     w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term"))

@@ -329,3 +329,30 @@ def authors_per_package(commit_log: DataFrame, baskets: DataFrame, suffix: str =
         .groupBy("package", "year")
         .agg(F.countDistinct("author").alias("authors"), F.countDistinct("file_id").alias("files"))
     )
+
+
+def package_spread_by_authors(commit_log: DataFrame, baskets: DataFrame, suffix: str = ".py") -> DataFrame:
+    """Repositories that adopt each package, and how many of them got it from an author who knew it before.
+
+    The adopters are the authors (by email, ignoring case) of a repository's earliest use. Their own uses there
+    start with it, so any earlier use of the package by one of them was in another repository. Uses shrink to one
+    row per package, repository and author before anything is compared.
+    """
+    changes = commit_log.where(F.col("author.date").isNotNull()).select(
+        F.col("author.date").alias("at"), F.lower("author.email").alias("author"), "repo_name",
+        F.explode(F.array_distinct(py_paths(F.col("difference"), suffix))).alias("file_path"),
+    )
+    touched = changes.select("at", "author", "file_path", F.explode("repo_name").alias("repo_name")).groupBy(
+        "repo_name", "file_path", "author"
+    ).agg(F.min("at").alias("at"))
+    uses = touched.join(baskets.select("repo_name", "file_path", "packages"), ["repo_name", "file_path"]).select(
+        "repo_name", "author", "at", F.explode("packages").alias("package")
+    )
+    first = uses.groupBy("package", "author", "repo_name").agg(F.min("at").alias("at"))
+    known_since = F.min("at").over(Window.partitionBy("package", "author"))
+    first = first.withColumn("known_since", F.when(F.col("author").isNotNull(), known_since).otherwise(F.col("at")))
+    adoption = first.groupBy("package", "repo_name").agg(F.min(F.struct("at", "known_since")).alias("first"))
+    counts = adoption.groupBy("package").agg(
+        F.count(F.lit(1)).alias("repositories"), F.count_if(F.col("first.known_since") < F.col("first.at")).alias("carried")
+    )
+    return counts.withColumn("share", F.col("carried") / F.col("repositories"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.operators import cooccurrence as co
-from codeloom.operators import network, recommend
+from codeloom.operators import itemsets, network, recommend
 from codeloom.sources import count_files, jsonl, stores, tables, watchlist
 from codeloom.workspace import cut_lineage, new_run_dir
 
@@ -84,10 +84,7 @@ def top_pairs(spark: SparkSession, data_dir: str, n: int | None = 30) -> DataFra
 
 def cooccurrence_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the graph (``vertices``, ``edges``) for the recommender; returns the saved edges."""
-    edges = cut_lineage(graph_edges(spark, data_dir))
-    run = new_run_dir(spark, "graph")
-    _, saved = stores.save_graph(co.graph_vertices(edges), edges, run)
-    return saved
+    return stores.load_graph(spark, save_graph(spark, data_dir))[1]
 
 
 def npmi_edges_by_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +106,7 @@ def approx_npmi_deciles(spark: SparkSession, data_dir: str, accuracy: int = 1000
 
 def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write viewer node and edge lists; returns the edge list read back from the written files."""
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     run = new_run_dir(spark, "graph_export")
     stores.export_graph_csv(co.graph_vertices(edges), edges, run)
     _, back = stores.read_graph_csv(spark, run)
@@ -130,10 +127,36 @@ def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_recommendations(spark: SparkSession, data_dir: str, seeds=None, n: int = 10) -> DataFrame:
     """For every package (or the given seeds), the top ``n`` by Jaccard, scaled NPMI and count."""
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     return recommend.recommend_compare(edges, seeds, n)
 
 
+def save_graph(spark: SparkSession, data_dir: str) -> str:
+    """Build the graph once and save its vertices and edges; returns the folder that lookups read."""
+    edges = graph_edges(spark, data_dir)
+    path = new_run_dir(spark, "graph")
+    stores.save_graph(co.graph_vertices(edges), edges, path)
+    return path
+
+
+def lookup_recommendations(spark: SparkSession, graph_dir: str, packages, n: int = 10) -> DataFrame:
+    """Ranked suggestions for the requested packages (a list or a one-column table) from a saved graph."""
+    _, edges = stores.load_graph(spark, graph_dir)
+    return recommend.lookup_recommendations(edges, packages, n)
+
+
+def recommendation_lookup(spark: SparkSession, data_dir: str, packages=None, n: int = 10) -> DataFrame:
+    """Save the graph, then look up the requested packages in it; the watchlist's packages by default."""
+    if packages is None:
+        packages = watchlist.watchlist_rows(tables.watchlist_raw(spark, data_dir)).select("package").distinct()
+    return lookup_recommendations(spark, save_graph(spark, data_dir), packages, n)
+
+
+def package_set_rules(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Which package usually completes a set of packages that many files import together."""
+    return itemsets.package_set_rules(co.line_baskets(parsed_baskets(spark, data_dir)), min_share)
+
+
 def recommendation_holdout(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Held-out accuracy of the three rankings: hide one package per basket, rebuild the graph from the
     rest, and count how often the hidden package ranks in the top ``n`` of another package of its file."""
@@ -142,12 +165,12 @@ def recommendation_holdout(spark: SparkSession, data_dir: str, n: int = 10) -> D
     remaining = file_packages.join(
         held.select("file_id", F.col("hidden").alias("package")), ["file_id", "package"], "left_anti"
     )
-    edges = cut_lineage(co.graph_edges(remaining))
+    edges = co.graph_edges(remaining)
     return recommend.holdout_accuracy(remaining, held, edges, n)
 
 
 def recommendation_scores(spark: SparkSession, data_dir: str, seeds=None, n: int = 10) -> DataFrame:
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     return recommend.recommendation_scores(edges, seeds, n)
 
 
@@ -160,30 +183,30 @@ def package_neighborhood(spark: SparkSession, data_dir: str, seeds=None, order:
 
 
 def eigenvector_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.eigenvector_centrality(cut_lineage(graph_edges(spark, data_dir)))
+    return network.eigenvector_centrality(graph_edges(spark, data_dir))
 
 
 def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.betweenness_centrality(cut_lineage(graph_edges(spark, data_dir)))
+    return network.betweenness_centrality(graph_edges(spark, data_dir))
 
 
 def betweenness_sampled(spark: SparkSession, data_dir: str, samples: int = 64, seed: int = 7) -> DataFrame:
-    return network.betweenness_sampled(cut_lineage(graph_edges(spark, data_dir)), samples, seed)
+    return network.betweenness_sampled(graph_edges(spark, data_dir), samples, seed)
 
 
 def modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modularity of the smallest-neighbour labelling."""
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     return network.modularity(edges, network.smallest_neighbor_labels(edges))
 
 
 def detect_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
-    return network.detect_communities(cut_lineage(graph_edges(spark, data_dir)), resolution)
+    return network.detect_communities(graph_edges(spark, data_dir), resolution)
 
 
 def community_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight most central packages (eigenvector centrality) of each of the five largest communities."""
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     communities = cut_lineage(network.detect_communities(edges))
     centrality = network.eigenvector_centrality(edges)
     return network.community_report(communities, centrality)
@@ -225,7 +248,7 @@ def watchlist_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """NPMI recommendations for each watchlist package in the graph, marking watchlist suggestions."""
     names = watchlist.watchlist_rows(tables.watchlist_raw(spark, data_dir)).select("package").distinct()
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     ranked = recommend.top_n_per_seed(recommend.method_scores(edges, "npmi", names), n)
     marks = names.select("package", F.lit(True).alias("on_watchlist"))
     return ranked.join(marks, "package", "left").select(

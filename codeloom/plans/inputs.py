@@ -16,9 +16,12 @@ def commit_log_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.flatten_structs(tables.commit_log(spark, data_dir))
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, type and non-null count of every top-level column of the four inputs."""
-    parts = [transforms.table_profile(tables.read_table(spark, data_dir, name), name) for name in tables.TABLES]
+PROFILED = ("code_files", "commit_log", "basket_export", "watchlist_raw")
+
+
+def table_profile(spark: SparkSession, data_dir: str, names: tuple[str, ...] = PROFILED) -> DataFrame:
+    """Row count, type and non-null count of every top-level column of the named inputs."""
+    parts = [transforms.table_profile(tables.read_table(spark, data_dir, name), name) for name in names]
     return reduce(DataFrame.unionByName, parts)
 
 

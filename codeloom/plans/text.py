@@ -78,6 +78,12 @@ def docstring_topic_assignment(spark: SparkSession, data_dir: str, k: int = 5) -
     )
 
 
+def package_keywords(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The docstring words most strongly tied to each imported package."""
+    files = tables.code_files(spark, data_dir)
+    return topics.package_keywords(extract.docstring_corpus(files), extract.file_packages(files), n)
+
+
 def file_packages_loose(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.file_packages_loose(tables.code_files(spark, data_dir))
 
@@ -164,3 +170,24 @@ found AS (
 )
 SELECT file_id, list_sort(list_distinct(names)) AS packages FROM found WHERE len(names) > 0
 """
+
+PACKAGE_KEYWORDS_SQL = "WITH " + DOCUMENT_TOKENS_CTE + r""",
+terms AS (SELECT DISTINCT repo_name, file_path, term FROM tokens),
+imported AS (
+    SELECT DISTINCT sample_repo_name AS repo_name, sample_path AS file_path, unnest(list_concat(
+        regexp_extract_all(content, '(?m)^ *from \.*(\w+)[\w.]* import', 1),
+        regexp_extract_all(content, '(?m)^ *import \.*(\w+)[\w.]*', 1))) AS package
+    FROM code_files SEMI JOIN docs ON sample_repo_name = docs.repo_name AND sample_path = docs.file_path
+),
+p AS (SELECT package, count(*) AS p FROM imported GROUP BY package),
+t AS (SELECT term, count(*) AS t FROM terms GROUP BY term),
+pairs AS (SELECT package, term, count(*) AS count FROM imported JOIN terms USING (repo_name, file_path) GROUP BY package, term),
+scored AS (
+    SELECT package, term, count, ln(count * n / (p * t)) / -ln(count / n) AS npmi
+    FROM pairs JOIN p USING (package) JOIN t USING (term) CROSS JOIN (SELECT count(*) AS n FROM docs)
+    WHERE count >= 2 AND count * n > p * t
+)
+SELECT package, CAST(row_number() OVER (PARTITION BY package ORDER BY round(npmi, 9) DESC, term) AS INTEGER) AS rank,
+       term, count, npmi
+FROM scored QUALIFY rank <= 15
+"""

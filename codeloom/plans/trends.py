@@ -114,7 +114,7 @@ def repo_package_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_file(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Five suggestions per source file from the export's co-occurrence graph."""
-    edges = cut_lineage(graph_edges(spark, data_dir))
+    edges = graph_edges(spark, data_dir)
     return recommend.recommend_for_files(baskets(spark, data_dir), edges, n)
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw inputs and their readers.
+"""Declared schemas of the five raw inputs and their readers.
 
 Reading with a declared schema skips schema inference, keeps types stable across shards, and lets the
 Parquet scan prune columns (including nested struct fields) and push filters down.
@@ -47,6 +47,10 @@ COMMIT_LOG = T.StructType(
     ]
 )
 
+FILE_VERSIONS = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("version_id", "commit", "repo_name", "file_path", "content")]
+)
+
 TEXT_LINES = T.StructType([T.StructField("line", T.StringType())])
 
 BASKET = T.StructType(
@@ -61,6 +65,7 @@ BASKET = T.StructType(
 TABLES = {
     "code_files": CODE_FILES,
     "commit_log": COMMIT_LOG,
+    "file_versions": FILE_VERSIONS,
     "basket_export": TEXT_LINES,
     "watchlist_raw": TEXT_LINES,
 }
@@ -71,7 +76,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four inputs from ``data_dir`` with its declared schema."""
+    """Read one of the five inputs from ``data_dir`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -83,6 +88,10 @@ def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commit_log")
 
 
+def file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "file_versions")
+
+
 def basket_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "basket_export")
 

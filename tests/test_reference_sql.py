@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from codeloom.plans import graph, inputs, text, trends
+from codeloom.plans import graph, history, inputs, text, trends
 from row_compare import normalise
 
 CASES = [
@@ -53,6 +53,12 @@ CASES = [
     (graph.top_pairs, graph.TOP_PAIRS_SQL),
     (graph.cooccurrence_graph_build, graph.COOCCURRENCE_GRAPH_SQL),
     (graph.package_recommendations, graph.PACKAGE_RECOMMENDATIONS_SQL),
+    (text.package_keywords, text.PACKAGE_KEYWORDS_SQL),
+    (history.package_retention, history.PACKAGE_RETENTION_SQL),
+    (history.package_replacements, history.PACKAGE_REPLACEMENTS_SQL),
+    (history.package_active_files, history.PACKAGE_ACTIVE_FILES_SQL),
+    (history.package_spread_by_authors, history.PACKAGE_SPREAD_BY_AUTHORS_SQL),
+    (history.repo_similar_repositories, history.REPO_SIMILAR_REPOSITORIES_SQL),
 ]
 
 
@@ -68,7 +74,7 @@ def tables_dir(request, data_root):
 @pytest.fixture(scope="module")
 def duck(tables_dir):
     con = duckdb.connect()
-    for name in ("code_files", "commit_log", "basket_export", "watchlist_raw"):
+    for name in ("code_files", "commit_log", "file_versions", "basket_export", "watchlist_raw"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 
