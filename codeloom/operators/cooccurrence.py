@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeloom.sources import tables
+from codeloom.operators.ranking import exact_quantiles, numbered
 from codeloom.workspace import cut_lineage
 
+_LINE = "row struct<repo_name: string, file_path: string, file_id: variant, packages: array<string>>, complete boolean"
+
 # Pairs need more than this many files to enter the graph.
 MIN_PAIR_COUNT = 6
 
@@ -25,8 +27,15 @@ def parse_basket_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per line: ``good`` when it is a JSON object with a string ``file_id`` and a non-null
     ``packages`` array; good rows carry the four fields, bad rows only ``raw`` (the unchanged line).
     """
-    parsed = lines.select(F.col(line_col).alias("raw"), F.from_json(F.col(line_col), tables.BASKET).alias("j"))
-    good = F.col("j.file_id").isNotNull() & F.col("j.packages").isNotNull()
+    # As a member of a larger object, a line must end where its own object ends, and the last member is only seen then.
+    # The id is read as a variant, because a plain string column also takes numbers and objects.
+    whole = F.concat(F.lit('{"row":'), F.col(line_col), F.lit(',"complete":true}'))
+    parsed = lines.select(F.col(line_col).alias("raw"), F.from_json(whole, _LINE, {"allowSingleQuotes": "false"}).alias("l"))
+    parsed = parsed.select("raw", F.col("l.row").alias("j"), F.col("l.complete").alias("complete"))
+    parsed = parsed.withColumn("j", F.col("j").withField("file_id", F.when(
+        F.schema_of_variant("j.file_id") == "STRING", F.try_variant_get("j.file_id", "$", "string")
+    )))
+    good = F.col("complete") & F.col("j.file_id").isNotNull() & F.col("j.packages").isNotNull()
     return parsed.select(
         F.coalesce(good, F.lit(False)).alias("good"),
         *[F.when(good, F.col(f"j.{c}")).alias(c) for c in ("repo_name", "file_path", "file_id", "packages")],
@@ -51,8 +60,8 @@ def merged_baskets(file_packages: DataFrame) -> DataFrame:
 
 def line_baskets(parsed: DataFrame) -> DataFrame:
     """One sorted distinct basket per file id straight from parsed lines: repeated lines of a file
-    merge their packages in the same shuffle on ``file_id`` (a file has few lines, so no key is hot)."""
-    packages = F.filter(F.flatten(F.collect_list("packages")), lambda p: p.isNotNull())
+    merge their packages in the same shuffle on ``file_id``; equal lines are dropped before it."""
+    packages = F.filter(F.flatten(F.collect_set("packages")), lambda p: p.isNotNull())
     return parsed.where("good").groupBy("file_id").agg(F.array_sort(F.array_distinct(packages)).alias("packages"))
 
 
@@ -123,16 +132,16 @@ def npmi_edges(nodes: DataFrame, kept: DataFrame, basis: str = "totals", n_files
 def decile_labels(df: DataFrame, col: str = "npmi", out: str = "decile", accuracy: int | None = None) -> DataFrame:
     """Label rows 1..10 by the nine decile cut points of ``col`` rounded to 9 places.
 
-    ``accuracy=None`` takes exact interpolated quantiles (``percentile``, which combines value counts
-    map-side); a number takes ``percentile_approx`` with that accuracy, for columns too large to hold
-    their distinct values in one task. ``decile = 1 + number of cut points strictly below the value``.
+    ``accuracy=None`` takes exact interpolated quantiles from a distributed sort; a number takes
+    ``percentile_approx`` with that accuracy, in one pass.
+    ``decile = 1 + number of cut points strictly below the value``.
     """
     rounded = F.round(F.col(col), 9)
-    probs = F.array(*[F.lit(p) for p in DECILE_PROBS])
     if accuracy is None:
-        cuts = df.select(F.percentile(rounded, probs)).scalar()
+        found = exact_quantiles(df, rounded, DECILE_PROBS)
+        cuts = F.lit(found).cast("array<double>")
     else:
-        cuts = df.select(F.percentile_approx(rounded, probs, accuracy)).scalar()
+        cuts = df.select(F.percentile_approx(rounded, F.array(*[F.lit(p) for p in DECILE_PROBS]), accuracy)).scalar()
     below = [F.when(F.get(cuts, j) < rounded, 1).otherwise(0) for j in range(len(DECILE_PROBS))]
     label = F.when(F.col(col).isNotNull(), (F.lit(1) + sum(below[1:], below[0])).cast("int"))
     return df.withColumn(out, label)
@@ -168,34 +177,35 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(counts: DataFrame, n: int | None, *names: str) -> DataFrame:
+    order = [F.desc("count"), *[F.asc(c) for c in names]]
+    if n is None:
+        ranked = numbered(counts, *order)
+    else:
+        ranked = counts.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *names, "count")
+
+
 def top_packages(nodes: DataFrame, n: int | None = 30) -> DataFrame:
-    """Most imported packages, ``rank`` 1..n by count descending then name."""
-    order = [F.desc("count"), F.asc("package")]
-    top = nodes.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "package", "count")
+    """Most imported packages, ``rank`` 1..n by count descending then name; ``n=None`` ranks all."""
+    return _ranked(nodes, n, "package")
 
 
 def top_pairs(pairs: DataFrame, n: int | None = 30) -> DataFrame:
-    """Most frequent pairs, ``rank`` 1..n; ``n=None`` ranks every pair (a global sort)."""
-    order = [F.desc("count"), F.asc("package1"), F.asc("package2")]
-    if n is None:
-        ranked = pairs.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = pairs.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select(F.col("rank").cast("int"), "package1", "package2", "count")
+    """Most frequent pairs, ``rank`` 1..n by count descending then names; ``n=None`` ranks all."""
+    return _ranked(pairs, n, "package1", "package2")
 
 
-def approx_distinct_files(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct files per package, relative standard deviation ``rsd``.
+def approx_distinct_files(parsed: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimate of distinct files per package from HyperLogLog sketches of ``2 ** log_size`` registers (error 0.8 %).
 
-    Duplicates cannot raise the estimate: sketches are idempotent under repeated values.
+    The sketches start sparse, so a name seen once costs a few bytes. Repeated lines can't raise the estimate.
     """
     rows = parsed.where("good").select("file_id", F.explode("packages").alias("package")).where(
         F.col("package").isNotNull()
     )
-    return rows.groupBy("package").agg(F.approx_count_distinct("file_id", rsd).cast("bigint").alias("estimate"))
+    sketches = rows.groupBy("package").agg(F.hll_sketch_agg("file_id", log_size).alias("files"))
+    return sketches.select("package", F.hll_sketch_estimate("files").alias("estimate"))
 
 
 def _frequent_pair_summary(capacity: int):

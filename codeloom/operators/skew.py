@@ -21,7 +21,7 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, max_output: int = MAX_
     """``(key, buckets)`` for keys whose join output exceeds ``max_output`` rows.
 
     Such a key has more than ``sqrt(max_output)`` rows on one side, so there are at most
-    ``(|left| + |right|) / sqrt(max_output)`` of them: a small table, safe to broadcast.
+    ``(|left| + |right|) / sqrt(max_output)`` of them: a small table next to its inputs.
     """
     nl = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
     nr = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
@@ -51,7 +51,7 @@ def spread_join(
 
     ``hot`` may pass a precomputed ``(key, _buckets)`` table, such as one from :func:`hot_keys_bounded`.
     """
-    hot = F.broadcast(hot_keys(left, right, key, max_output) if hot is None else hot)
+    hot = hot_keys(left, right, key, max_output) if hot is None else hot
     bucket = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*spread_by), F.col("_buckets")).cast("int")
     )

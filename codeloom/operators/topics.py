@@ -100,14 +100,27 @@ def _indexed(matrix: DataFrame, vocab: DataFrame, value: str) -> DataFrame:
     return rows.select(*DOC_KEY, F.col("cells.idx").alias("idx"), F.col("cells.v").alias("val"))
 
 
-def nmf_topics(matrix: DataFrame, vocab: DataFrame, k: int = 8, max_iter: int = 200, tol: float = 1e-4, seed: int = 0):
+def _cells(pdf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Term index, value and row number of every cell of a batch of sparse rows."""
+    rows = np.repeat(np.arange(len(pdf)), pdf["idx"].str.len())
+    return np.concatenate(pdf["idx"].to_numpy()).astype(np.int64), np.concatenate(pdf["val"].to_numpy()), rows
+
+
+def _weighted_sums(pdf, h: np.ndarray) -> np.ndarray:
+    """The product of a batch of sparse rows with the transposed ``h``."""
+    idx, val, row = _cells(pdf)
+    return np.column_stack([np.bincount(row, weights=val * topic[idx], minlength=len(pdf)) for topic in h])
+
+
+def nmf_topics(matrix: DataFrame, vocab: DataFrame, k: int = 8, tol: float = 1e-4, seed: int = 0):
     """Non-negative factorisation ``X ~ W H`` by multiplicative updates (Lee and Seung, 2001).
 
     ``X`` is the long ``(doc key, term, value)`` matrix. Each round broadcasts ``H`` (``k x terms``),
     updates every document's row of ``W`` inside its partition (Arrow batches, numpy), and sums the
     ``k x terms`` and ``k x k`` statistics ``W^T X`` and ``W^T W`` with a Spark aggregate; ``H`` is then
     updated on the driver, where it is model-sized. Returns ``(doc_topics, topic_terms, errors)`` where
-    ``errors`` lists the Frobenius reconstruction error per round, which never rises.
+    ``errors`` lists the Frobenius reconstruction error per round. It never rises, so the rounds end
+    once one lowers it by less than ``tol`` of the first error.
     """
     spark = matrix.sparkSession
     n_terms = vocab.count()
@@ -124,24 +137,16 @@ def nmf_topics(matrix: DataFrame, vocab: DataFrame, k: int = 8, max_iter: int =
     schema = "part bigint, a int, b int, v double"
     errors = []
     prev = None
-    for it in range(max_iter):
+    while True:
         hb = spark.sparkContext.broadcast(h)
 
         def update(batches, hb=hb, k=k):
             hh = hb.value
             hht = hh @ hh.T
             for pdf in batches:
-                new_w = []
-                for idx, val, w in zip(pdf["idx"], pdf["val"], pdf["w"]):
-                    idx = np.asarray(idx, dtype=np.int64)
-                    val = np.asarray(val, dtype=np.float64)
-                    w = np.asarray(w, dtype=np.float64)
-                    num = hh[:, idx] @ val
-                    den = w @ hht + 1e-12
-                    new_w.append((w * num / den).tolist())
-                out = pdf.copy()
-                out["w"] = new_w
-                yield out
+                w = np.stack(pdf["w"])
+                pdf["w"] = list(w * _weighted_sums(pdf, hh) / (w @ hht + 1e-12))
+                yield pdf
 
         state_next = cut_lineage(state.mapInPandas(update, state.schema))
 
@@ -149,10 +154,11 @@ def nmf_topics(matrix: DataFrame, vocab: DataFrame, k: int = 8, max_iter: int =
             wtx = np.zeros((k, n_terms))
             wtw = np.zeros((k, k))
             for pdf in batches:
-                for idx, val, w in zip(pdf["idx"], pdf["val"], pdf["w"]):
-                    w = np.asarray(w, dtype=np.float64)
-                    np.add.at(wtx, (slice(None), np.asarray(idx, dtype=np.int64)), np.outer(w, np.asarray(val, dtype=np.float64)))
-                    wtw += np.outer(w, w)
+                w = np.stack(pdf["w"])
+                idx, val, row = _cells(pdf)
+                for j in range(k):
+                    wtx[j] += np.bincount(idx, weights=val * w[row, j], minlength=n_terms)
+                wtw += w.T @ w
             import pandas as pd
 
             a, b = np.nonzero(wtx)
@@ -196,7 +202,8 @@ def lda_topics(counts: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int =
     """Latent Dirichlet allocation with MLlib's online variational optimiser and symmetric priors
     0.1 (document-topic) and 0.01 (topic-word). Variational fits can settle in a poor local optimum,
     so ``restarts`` fits from seeds ``seed, seed + 1, ...`` are made and the one of highest
-    log-likelihood is kept. Returns ``(model, vectors, topic_terms)``."""
+    log-likelihood is kept. The optimiser takes ever smaller steps and has no convergence test, so
+    ``max_iter`` is the length of the training. Returns ``(model, vectors, topic_terms)``."""
     vectors = cut_lineage(count_vectors(counts, vocab))
     model, best = None, None
     for s in range(seed, seed + max(1, restarts)):
@@ -216,9 +223,12 @@ def lda_topics(counts: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int =
     return model, vectors, topic_terms
 
 
-def topic_assignment(model, vectors: DataFrame) -> DataFrame:
-    """Each document's topic mixture and its dominant topic (ties to the lower topic number)."""
+def topic_assignment(model, vectors: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each document's topic mixture and its dominant topic (ties to the lower topic number).
+
+    Documents without a term say nothing about their topic and get the even mixture of the prior.
+    """
     mixed = model.transform(vectors).select(*DOC_KEY, vector_to_array("topicDistribution").alias("mixture"))
-    return mixed.select(
-        *DOC_KEY, "mixture", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int").alias("topic")
-    )
+    k = model.getOrDefault("k")
+    every = docs.join(mixed, DOC_KEY, "left").withColumn("mixture", F.coalesce("mixture", F.array_repeat(F.lit(1.0 / k), k)))
+    return every.withColumn("topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))

@@ -73,7 +73,7 @@ def docstring_topic_assignment(spark: SparkSession, data_dir: str, k: int = 5) -
     """Each documented package's LDA topic mixture and dominant topic."""
     model, vectors, _ = _lda(spark, data_dir, k)
     docs = docstrings(spark, data_dir).select("repo_name", "file_path", "package")
-    return topics.topic_assignment(model, vectors).join(docs, ["repo_name", "file_path"]).select(
+    return topics.topic_assignment(model, vectors, docs).select(
         "repo_name", "file_path", "package", "topic", "mixture"
     )
 

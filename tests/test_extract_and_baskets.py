@@ -3,11 +3,14 @@
 import json
 from itertools import combinations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from codeloom.operators import cooccurrence as co
 from codeloom.operators import extract
+from codeloom.operators.ranking import exact_quantiles, numbered
 from codeloom.sources import count_files
 from row_compare import normalise
 
@@ -107,3 +110,35 @@ def test_pair_counts_equal_brute_force(spark, data):
     got = co.edge_counts(co.merged_baskets(co.file_package_rows(parsed))).collect()
     assert {(r["package1"], r["package2"]): r["count"] for r in got} == want
     assert sum(want.values()) == sum(len(p) * (len(p) - 1) // 2 for p in merged.values())
+
+
+@pytest.mark.parametrize("line,good", [
+    ('{"file_id": "a", "packages": ["x"]}', True),
+    (' \t{"packages": [], "file_id": "a", "size": 3}\r', True),
+    ('{"file_id": 5, "packages": ["x"]}', False),
+    ('{"file_id": {"a": 1}, "packages": ["x"]}', False),
+    ('{"file_id": null, "packages": ["x"]}', False),
+    ('{"file_id": "a", "packages": "x"}', False),
+    ('{"file_id": "a", "packages": null}', False),
+    ("{'file_id': 'a', 'packages': ['x']}", False),
+    ('{"file_id": "a", "packages": ["x"]} more', False),
+    ('{"file_id": "a", "packages": ["x"]}}', False),
+    ('[{"file_id": "a", "packages": ["x"]}]', False),
+    ('{"file_id": "a", "packages": ["x"', False),
+    ('"a"', False),
+    ("", False),
+])
+def test_basket_lines_are_one_strict_json_object(spark, line, good):
+    row = co.parse_basket_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row["good"], row["raw"], row["file_id"]) == (good, None if good else line, "a" if good else None)
+
+
+def test_numbering_and_quantiles(spark):
+    rows = spark.range(1000).select((F.col("id") * 7 % 101).alias("v"), "id").repartition(5)
+    got = {r["id"]: r["rank"] for r in numbered(rows, F.desc("v"), F.asc("id")).collect()}
+    want = sorted(range(1000), key=lambda i: (-(i * 7 % 101), i))
+    assert got == {i: n for n, i in enumerate(want, 1)}
+    probs = [j / 10 for j in range(1, 10)]
+    exact = rows.select(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    assert exact_quantiles(rows, F.col("v").cast("double"), probs) == pytest.approx(exact)
+    assert exact_quantiles(rows.limit(0), F.col("v"), probs) is None

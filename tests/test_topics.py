@@ -30,7 +30,7 @@ def test_nmf_is_non_negative_descends_and_separates(spark):
     terms = topics.document_terms(docs)
     vocab = topics.vocabulary(terms)
     matrix = topics.tfidf(docs, terms, vocab)
-    doc_topics, topic_terms, errors = topics.nmf_topics(matrix, vocab, k=2, max_iter=300)
+    doc_topics, topic_terms, errors = topics.nmf_topics(matrix, vocab, k=2)
     assert all(b <= a + 1e-9 for a, b in zip(errors, errors[1:]))
     weights = topic_terms.collect()
     assert all(r["weight"] >= 0 for r in weights)
@@ -50,7 +50,10 @@ def test_lda_mixtures_sum_to_one_and_separate(spark):
     terms = topics.document_terms(docs)
     vocab = topics.vocabulary(terms)
     model, vectors, topic_terms = topics.lda_topics(topics.term_counts(terms, vocab), vocab, k=2, max_iter=100)
-    assigned = {r["repo_name"]: r for r in topics.topic_assignment(model, vectors).collect()}
+    silent = spark.createDataFrame([("o/silent", "__init__.py", "-")], docs.schema)  # a document without a term
+    documents = docs.unionByName(silent).select("repo_name", "file_path")
+    assigned = {r["repo_name"]: r for r in topics.topic_assignment(model, vectors, documents).collect()}
+    assert len(assigned) == documents.count() and assigned["o/silent"]["mixture"] == [0.5, 0.5]
     for r in assigned.values():
         assert abs(sum(r["mixture"]) - 1) < 1e-6
         assert r["topic"] == int(np.argmax(r["mixture"]))
