@@ -70,7 +70,14 @@ def name_probability(s: str) -> float:
     """The probability that an ordinary name of this length changes character class as often as ``s``."""
     classes = _classes(s)
     n, changes = len(s) - 1, sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    return sum(math.comb(n, k) * NAME_CHANGES**k * (1 - NAME_CHANGES) ** (n - k) for k in range(changes, n + 1)) if n < 500 else 1.0
+    total = 0.0
+    for k in range(changes, n + 1):
+        ways = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+        part = math.exp(ways + k * math.log(NAME_CHANGES) + (n - k) * math.log1p(-NAME_CHANGES))
+        total += part
+        if k > n * NAME_CHANGES and part <= total * 1e-17:
+            break  # the rest is smaller still
+    return min(1.0, total)
 
 
 def find_secrets(text: str | None, false_share: float = 0.01) -> list[tuple[str, int, int]]:
