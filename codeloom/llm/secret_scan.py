@@ -1,9 +1,9 @@
 """Secrets in texts: known patterns, and strings that pass a battery of randomness tests.
 
 Patterns find assignments (``password = ...``), access keys and long hexadecimal strings. Other long strings
-without white space are candidates. For each, the encoding is inferred from its characters, and three tests
-compare it with random text in that encoding: a chi-squared test of its character classes, the number of
-changes between classes, and the correlation of neighbouring characters. A string that fits random text
+without white space are candidates. For each, the encoding is inferred from its characters, and four tests
+compare it with random text in that encoding: chi-squared tests of its character classes and of how evenly it
+uses the alphabet, the number of changes between classes, and the correlation of neighbouring characters. A string that fits random text
 still has to be unlike ordinary names and words, which rarely change class. The probability of as many
 changes in an ordinary name is held against a false-discovery limit for all candidates of a text, where
 longer strings, which carry more evidence, get a larger share of the limit.
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+import string
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,14 +30,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
-#: Shares of digits, lower-case letters, upper-case letters and signs in random text of an encoding.
+_DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
+#: Shares of digits, lower-case letters, upper-case letters and signs in random text of an encoding, and its alphabet.
+#: Alphabets of one case are in lower case; ``-`` and ``_`` stand for ``+`` and ``/`` in some.
 ENCODINGS = (
-    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (10 / 16, 6 / 16)),
-    (re.compile(r"[A-Z2-7]+"), (6 / 32, 26 / 32)),
-    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), (10 / 36, 26 / 36)),
-    (re.compile(r"[A-Za-z0-9]+"), (10 / 62, 26 / 62, 26 / 62)),
-    (re.compile(r"[A-Za-z0-9+/_-]+"), (10 / 64, 26 / 64, 26 / 64, 2 / 64)),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (10 / 16, 6 / 16), _DIGITS + "abcdef"),
+    (re.compile(r"[A-Z2-7]+"), (6 / 32, 26 / 32), "234567" + _LOWER),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), (10 / 36, 26 / 36), _DIGITS + _LOWER),
+    (re.compile(r"[A-Za-z0-9]+"), (10 / 62, 26 / 62, 26 / 62), _DIGITS + _LOWER + _UPPER),
+    (re.compile(r"[A-Za-z0-9+/_-]+"), (10 / 64, 26 / 64, 26 / 64, 2 / 64), _DIGITS + _LOWER + _UPPER + "+/"),
 )
+_SAME_SIGN = str.maketrans("-_", "+/")
 #: How often neighbouring characters of ordinary names differ in class, and the tests' limit in standard deviations.
 NAME_CHANGES, LIMIT = 0.12, 3.0
 
@@ -44,16 +49,30 @@ def _classes(s: str) -> list[int]:
     return [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in s]
 
 
+def _fits(counts: list[int], shares: Sequence[float]) -> bool:
+    """Whether a chi-squared test finds the counts near their expected shares."""
+    n, free = sum(counts), len(shares) - 1
+    return sum((c - n * p) ** 2 / (n * p) for c, p in zip(counts, shares, strict=True)) <= free + LIMIT * math.sqrt(2 * free)
+
+
+def uses_evenly(s: str, alphabet: str) -> bool:
+    """Whether ``s`` uses all of ``alphabet`` alike; short strings pool characters until each pool expects five."""
+    size = len(alphabet)
+    pools = max(2, min(size, len(s) // 5))
+    # Every pool takes characters from all over the alphabet, so that it does not repeat the test of classes.
+    counts = Counter(s.translate(_SAME_SIGN) if size == 64 else s if size == 62 else s.lower())
+    pooled = [sum(counts[c] for c in alphabet[k::pools]) for k in range(pools)]
+    return _fits(pooled, [len(alphabet[k::pools]) / size for k in range(pools)])
+
+
 def looks_random(s: str) -> bool:
-    """Whether ``s`` passes all three tests for random text in its encoding."""
-    shares = next(shares for pattern, shares in ENCODINGS if pattern.fullmatch(s))
+    """Whether ``s`` passes all four tests for random text in its encoding."""
+    shares, alphabet = next((shares, alphabet) for pattern, shares, alphabet in ENCODINGS if pattern.fullmatch(s))
     n, classes = len(s), _classes(s)
     if len(shares) == 2:
         classes = [min(c, 1) for c in classes]
     counts = [classes.count(k) for k in range(len(shares))]
-    chi = sum((c - n * p) ** 2 / (n * p) for c, p in zip(counts, shares, strict=True))
-    free = len(shares) - 1
-    if chi > free + LIMIT * math.sqrt(2 * free):
+    if not _fits(counts, shares) or not uses_evenly(s, alphabet):
         return False
     same = sum((c / n) ** 2 for c in counts)
     changes = sum(a != b for a, b in zip(classes, classes[1:], strict=False))
