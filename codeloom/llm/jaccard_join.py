@@ -131,11 +131,15 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, region:
     profiles = cut_lineage(profiled.withColumn("row", F.monotonically_increasing_id()))
     single = F.coalesce("single", F.lit(0))
     able = profiles.join(_single_shingles(profiles), "row", "left").filter(single * 100 <= F.col("n_shingles") * (100 - percent))
-    classes = cut_lineage(able.filter("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")))
-    members = cut_lineage(rows.withColumnRenamed("doc_id", "node").join(classes, "node"))
+    # Rows can share a doc_id, so the number of a row stands for its set.
+    first = able.filter("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    classes = cut_lineage(first.select("set_id", "first.doc_id", F.col("first.row").alias("node")))
+    members = cut_lineage(rows.join(classes, "doc_id").select("node", "set_id", "text"))
     regions = connected_components(_near_pairs(members, percent, size))
     leaders = connected_components(_links(members, regions, percent, size, region))
-    found = classes.join(leaders, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
+    linked = classes.join(leaders, "node")
+    found = linked.join(linked.groupBy("component").agg(F.min("doc_id").alias("least")), "component").select("set_id", "least")
+    found = classes.join(found, "set_id", "left").select("set_id", F.coalesce("least", "doc_id").alias("component"))
     return profiles.join(found, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -144,7 +148,8 @@ def drop_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
 
     Rows without a doc_id stay, as do all rows that share the doc_id of one that stays.
     """
-    dropped = similar_documents(docs, percent, size).filter("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    groups = similar_documents(docs, percent, size).filter("doc_id is not null").groupBy(F.col("doc_id").alias("dropped"))
+    dropped = groups.agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("all")).filter("all").select("dropped")
     return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
 
 
