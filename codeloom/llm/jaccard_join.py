@@ -31,6 +31,9 @@ from codeloom.workspace import cut_lineage
 REGION = 4000
 #: Parts that the shingles are dealt to by hash when those of a single document are counted.
 PARTS = 512
+#: From this similarity on, whole classes of shingles separate better than single rare ones.
+CLASSES_FROM = 90
+_SPARE = 2
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -72,6 +75,33 @@ def prefix_length(n: int, percent: int) -> int:
     return n * (100 - percent) // 100 + 1
 
 
+def _level(n: int) -> tuple[int, int]:
+    """The size class of a set and the largest size in it; classes grow by half."""
+    level, top = 0, 8
+    while n > top:
+        level, top = level + 1, top * 3 // 2
+    return level, top
+
+
+def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which any two different sets with at least ``percent`` % similarity share one."""
+    keys = []
+    for level, top in sorted({_level(len(shingles)), _level(len(shingles) * 100 // percent)}):
+        differ = 2 * top * (100 - percent) // (100 + percent)  # the most shingles that only one of the two has
+        if not differ:
+            continue  # only equal sets can link
+        n = differ + 1 + _SPARE
+        classes = ((shingles >> np.uint64(20)) % np.uint64(n)).astype(np.int64)
+        order = np.argsort(classes, kind="stable")
+        held, at = np.unique(classes[order], return_index=True)
+        content = np.add.reduceat(mix(shingles[order]), at)
+        if n - len(held) > _SPARE:  # fewer empty classes can't be all that two sets agree on
+            held = np.concatenate([held, np.setdiff1d(np.arange(n), held)])
+            content = np.concatenate([content, np.zeros(n - len(content), dtype=np.uint64)])
+        keys.append(mix(content + (held * 64 + level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
+
+
 def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the number of the first one in its component of links."""
     leader = np.arange(len(sets))
@@ -193,6 +223,11 @@ def _near_pairs(members: DataFrame, percent: int, size: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = dict(_own_sets(batch, size))
+            if percent >= CLASSES_FROM:
+                for node, shingles in sets.items():
+                    keys = region_keys(shingles, percent).view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"node": np.full(len(keys), node), "key": keys, "spare": np.zeros(len(keys), dtype=np.int64)})
+                continue
             least = [prefix_length(len(s), percent) for s in sets.values()]
             # Sets are sorted. One with few sampled shingles is filled up with the next hashes.
             taken = [max(n, int(_sampled(s, percent).sum())) for n, s in zip(least, sets.values(), strict=True)]
