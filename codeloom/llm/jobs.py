@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.llm import grace_dedup, jaccard_join, mixing, packing, quality_rules, repeated_phrases, secret_scan, token_files, toxicity
+from codeloom.llm import filter_audit, grace_dedup, jaccard_join, lexical_search, mixing, packing, quality_model, quality_rules, repeated_phrases, secret_scan, token_files, toxicity
 from codeloom.workspace import new_run_dir
 
 
@@ -94,3 +94,20 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are linked by at least 90 % similarity of their three-word shingles."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"), percent=90, size=3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document. A fifth of the labels, by a checksum of the id, is held out to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_model.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out, metadata=["n_chars"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, at each step of all orders."""
+    return filter_audit.audit_filters(spark, f"{data_dir}/documents.parquet", _table(spark, data_dir, "labels"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find its passages in the corpus."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), "item_id")
