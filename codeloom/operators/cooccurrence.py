@@ -32,6 +32,9 @@ def parse_basket_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     whole = F.concat(F.lit('{"row":'), F.col(line_col), F.lit(',"complete":true}'))
     parsed = lines.select(F.col(line_col).alias("raw"), F.from_json(whole, _LINE, {"allowSingleQuotes": "false"}).alias("l"))
     parsed = parsed.select("raw", F.col("l.row").alias("j"), F.col("l.complete").alias("complete"))
+    # In an array, anything after the line's own value adds an element or breaks the array.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("raw"), F.lit("]")), "array<string>")) == 1
+    parsed = parsed.withColumn("complete", F.col("complete") & alone)
     parsed = parsed.withColumn("j", F.col("j").withField("file_id", F.when(
         F.schema_of_variant("j.file_id") == "STRING", F.try_variant_get("j.file_id", "$", "string")
     )))
@@ -102,6 +105,40 @@ def kept_edge_counts(file_packages: DataFrame, nodes: DataFrame, min_count: int
     return pairs.where(F.col("count") >= min_count)
 
 
+def cooling_pairs(rows: DataFrame, min_count: int = MIN_PAIR_COUNT) -> DataFrame:
+    """Pairs whose share of common files has fallen from its peak year, the largest fall first.
+
+    ``rows`` has distinct ``year, file_id, package``. The share of a year is the files that import both packages over
+    those that import at least one. The peak is the year of the greatest share among those with ``min_count`` common
+    files; the last year is the latest with that many files of either. Shares count to 9 places.
+    """
+    counts = cut_lineage(rows.groupBy("year", "package").agg(F.count(F.lit(1)).alias("n")))
+    frequent = counts.where(F.col("n") >= min_count).select("package").distinct()
+    kept = rows.join(frequent, "package", "left_semi").groupBy("year", "file_id").agg(F.array_sort(F.collect_list("package")).alias("packages"))
+    first = kept.select("year", "packages", F.posexplode("packages").alias("pos", "package1"))
+    pairs = first.select("year", "package1", F.explode(F.slice("packages", F.col("pos") + 2, F.size("packages"))).alias("package2"))
+    both = cut_lineage(pairs.groupBy("package1", "package2", "year").agg(F.count(F.lit(1)).alias("both")))
+    peaked = both.where(F.col("both") >= min_count).select("package1", "package2").distinct()
+
+    # Files of either package: those of each, less the common ones, also in years without any in common.
+    single = [peaked.join(counts, peaked[p] == counts["package"]).select("package1", "package2", "year", "n", F.lit(0).alias("both")) for p in ("package1", "package2")]
+    common = both.join(peaked, ["package1", "package2"], "left_semi").select("package1", "package2", "year", (-F.col("both")).alias("n"), "both")
+    yearly = single[0].unionByName(single[1]).unionByName(common).groupBy("package1", "package2", "year").agg(
+        F.sum("n").alias("either"), F.sum("both").alias("both")
+    )
+    yearly = yearly.withColumn("share", F.round(F.col("both") / F.col("either"), 9))
+    figures = F.struct(F.col("year").cast("int").alias("year"), F.col("both").alias("files"), "share")
+    ends = yearly.groupBy("package1", "package2").agg(
+        F.max_by(figures, F.when(F.col("both") >= min_count, F.struct("share", -F.col("year")))).alias("peak"),
+        F.max_by(figures, F.when(F.col("either") >= min_count, F.col("year"))).alias("last"),
+    )
+    fallen = ends.withColumn("fall", F.col("peak.share") - F.col("last.share")).where("fall > 0")
+    return numbered(fallen, F.round("fall", 9).desc(), F.asc("package1"), F.asc("package2")).select(
+        F.col("rank").cast("bigint").alias("rank"), "package1", "package2",
+        *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("peak", "last") for c in ("year", "files", "share")], "fall",
+    )
+
+
 def _npmi(pxy: Column, px: Column, py: Column) -> Column:
     pmi = F.log(pxy) - F.log(px) - F.log(py)
     return F.try_divide(pmi, -F.log(pxy))

@@ -181,6 +181,26 @@ def betweenness_sampled(edges: DataFrame, samples: int = 64, seed: int = 7, batc
     return betweenness_centrality(edges, chosen, batches, scale=n / k if k else 1.0)
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``package, degree, core``: the largest ``k`` for which a vertex is in a set whose members all have ``k`` neighbours in it.
+
+    Every vertex starts with its degree. In each round it takes the largest ``k`` such that ``k`` of its neighbours
+    have at least ``k`` (Lu et al., 2016); this never rises and ends at the core number. Neighbours are counted by
+    value before they meet at their vertex, so a hub brings one row per distinct value.
+    """
+    links = cut_lineage(_links(edges))
+    cores = cut_lineage(links.groupBy(F.col("src").alias("package")).agg(F.count(F.lit(1)).alias("degree")).withColumn("core", F.col("degree")))
+    from_top = Window.partitionBy("package").orderBy(F.desc("value"))
+    while True:
+        values = links.join(cores.select(F.col("package").alias("dst"), F.col("core").alias("value")), "dst")
+        held = values.groupBy(F.col("src").alias("package"), "value").agg(F.count(F.lit(1)).alias("n"))
+        reached = held.select("package", F.least("value", F.sum("n").over(from_top)).alias("k")).groupBy("package").agg(F.max("k").alias("k"))
+        new = cut_lineage(cores.join(reached, "package").select("package", "degree", F.col("k").alias("core"), (F.col("k") < F.col("core")).alias("fell")))
+        cores = new.select("package", "degree", "core")
+        if new.where("fell").isEmpty():
+            return cores
+
+
 def modularity(edges: DataFrame, labels: DataFrame, resolution: float = 1.0, weight: str | None = None) -> DataFrame:
     """Newman modularity of ``labels(package, label)``: one row ``groups, modularity``.
 

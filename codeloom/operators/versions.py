@@ -59,6 +59,36 @@ def package_replacements(versions: DataFrame) -> DataFrame:
     )
 
 
+def package_survival(versions: DataFrame, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
+    """Kaplan-Meier estimate of how long files keep a package: ``package, days, at_risk, dropped, survival``.
+
+    A file adopts a package once, with its first version that imports it, and drops it with the next that doesn't.
+    Adoptions that have not ended count as kept until ``end``. Only versions with ``start <= date < end`` count.
+    There is a row for day 0 and one for every length after which some file dropped the package.
+    """
+    dated = versions.withColumn("date", utc_date("at")).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    steps = _changes(dated, ["at", "version_id"])
+    moves = steps.select(*FILE, "date", F.inline(F.array(
+        F.struct(F.col("added").alias("packages"), F.lit(True).alias("taken")), F.struct(F.col("dropped").alias("packages"), F.lit(False).alias("taken"))
+    ))).select(*FILE, "date", "taken", F.explode("packages").alias("package"))
+    # The first drop can only follow the first adoption.
+    kept = moves.groupBy(*FILE, "package").agg(
+        F.min(F.when(F.col("taken"), F.col("date"))).alias("taken"), F.min(F.when(~F.col("taken"), F.col("date"))).alias("dropped")
+    )
+    lasted = kept.select("package", F.inline(F.array(
+        F.struct(F.lit(0).alias("days"), F.lit(0).alias("ended"), F.lit(0).alias("dropped")),
+        F.struct(
+            F.datediff(F.coalesce("dropped", F.lit(end)), "taken").alias("days"), F.lit(1).alias("ended"),
+            F.col("dropped").isNotNull().cast("int").alias("dropped"),
+        ),
+    )))
+    lengths = lasted.groupBy("package", "days").agg(F.sum("ended").alias("ended"), F.sum("dropped").alias("dropped"))
+    longest_first, shortest_first = (Window.partitionBy("package").orderBy(o) for o in (F.desc("days"), F.asc("days")))
+    counted = lengths.withColumn("at_risk", F.sum("ended").over(longest_first)).where("days = 0 or dropped > 0")
+    survival = F.product(1 - F.col("dropped") / F.col("at_risk")).over(shortest_first)
+    return counted.select("package", "days", "at_risk", "dropped", survival.alias("survival"))
+
+
 def package_active_files(versions: DataFrame, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
     """Files that import each package at the end of each month in ``start <= month < end``, with gains and losses.
 

@@ -182,6 +182,11 @@ def package_neighborhood(spark: SparkSession, data_dir: str, seeds=None, order:
     return recommend.neighborhood(graph_edges(spark, data_dir), seeds, order)
 
 
+def package_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in the tightly knit part of the graph each package lies."""
+    return network.core_numbers(graph_edges(spark, data_dir))
+
+
 def eigenvector_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.eigenvector_centrality(graph_edges(spark, data_dir))
 

@@ -25,6 +25,11 @@ def package_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.package_replacements(_versions(spark, data_dir))
 
 
+def package_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated share of files that still import a package so many days after taking it up."""
+    return versions.package_survival(_versions(spark, data_dir))
+
+
 def package_active_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that import each package at the end of each month, with those gained and lost."""
     return versions.package_active_files(_versions(spark, data_dir))
@@ -140,3 +145,29 @@ SELECT repo_name, CAST(row_number() OVER (PARTITION BY repo_name ORDER BY score
        similar_repo, common, score
 FROM scored QUALIFY rank <= 10
 """
+
+PACKAGE_SURVIVAL_SQL = "WITH " + VERSIONS_CTE + """,
+dated AS (
+    SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, row_number() OVER (PARTITION BY repo_name, file_path ORDER BY ts, version_id) AS i
+    FROM versions WHERE ts >= TIMESTAMPTZ '2003-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2016-06-01 00:00:00+00'
+),
+adopted AS (
+    SELECT repo_name, file_path, package, min(i) AS i, arg_min(date, i) AS date
+    FROM (SELECT repo_name, file_path, i, date, unnest(packages) AS package FROM dated) GROUP BY ALL
+),
+kept AS (
+    SELECT a.package, min(d.date) AS dropped, coalesce(min(d.date), DATE '2016-06-01') - any_value(a.date) AS days
+    FROM adopted a LEFT JOIN dated d
+        ON d.repo_name = a.repo_name AND d.file_path = a.file_path AND d.i > a.i AND NOT list_contains(d.packages, a.package)
+    GROUP BY a.repo_name, a.file_path, a.package
+),
+lengths AS (SELECT DISTINCT package, 0 AS days FROM kept UNION SELECT package, days FROM kept WHERE dropped IS NOT NULL),
+counted AS (
+    SELECT l.package, l.days, count(*) FILTER (k.days >= l.days) AS at_risk,
+           count(*) FILTER (k.days = l.days AND k.dropped IS NOT NULL) AS dropped
+    FROM lengths l JOIN kept k USING (package) GROUP BY l.package, l.days
+)
+SELECT package, CAST(days AS INTEGER) AS days, at_risk, dropped,
+       product(1 - dropped / at_risk) OVER (PARTITION BY package ORDER BY days) AS survival
+FROM counted
+"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.operators import cooccurrence as co
-from codeloom.operators import extract, recommend, trends
+from codeloom.operators import extract, recommend, sequences, trends
 from codeloom.plans.graph import GRAPH_EDGES_CTE, graph_edges
-from codeloom.sources import stores, tables
+from codeloom.sources import stores, tables, watchlist
 from codeloom.workspace import cut_lineage, new_run_dir
 
 
@@ -67,6 +67,28 @@ def usage_trend(spark: SparkSession, data_dir: str, packages=None) -> DataFrame:
     return trends.usage_trend(cut_lineage(daily_counts(spark, data_dir)), packages)
 
 
+def save_daily_counts(spark: SparkSession, data_dir: str) -> str:
+    """Build the daily counts once and save them; returns the folder that lookups read."""
+    path = f"{new_run_dir(spark, 'daily_counts')}/store"
+    stores.save_daily_counts(daily_counts(spark, data_dir), path)
+    return path
+
+
+def lookup_trend(spark: SparkSession, store_dir: str, packages) -> DataFrame:
+    """Smoothed adoption curves of the requested packages (a list or a one-column table) from saved daily counts.
+
+    Curves share one scale from 0 to 100. Unknown names give no rows, and neither does an empty list.
+    """
+    return trends.usage_trend(stores.load_daily_counts(spark, store_dir), packages)
+
+
+def trend_lookup(spark: SparkSession, data_dir: str, packages=None) -> DataFrame:
+    """Save the daily counts, then look up the requested packages in them; the watchlist's packages by default."""
+    if packages is None:
+        packages = watchlist.watchlist_rows(tables.watchlist_raw(spark, data_dir)).select("package").distinct()
+    return lookup_trend(spark, save_daily_counts(spark, data_dir), packages)
+
+
 def trend_peak_scaled(spark: SparkSession, data_dir: str, packages=None) -> DataFrame:
     return trends.trend_peak_scaled(cut_lineage(daily_counts(spark, data_dir)), packages)
 
@@ -118,8 +140,8 @@ def recommend_for_file(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     return recommend.recommend_for_files(baskets(spark, data_dir), edges, n)
 
 
-def yearly_npmi_graph(spark: SparkSession, data_dir: str, first_year: int = 2003, last_year: int = 2016) -> DataFrame:
-    """Per first-commit year, NPMI of the pairs kept among that year's files (year's own totals)."""
+def _yearly_packages(spark: SparkSession, data_dir: str, first_year: int, last_year: int) -> DataFrame:
+    """``year, file_id, package`` of the files first committed in each year."""
     commits = tables.commit_log(spark, data_dir)
     files = baskets(spark, data_dir)
     earliest = (
@@ -131,7 +153,28 @@ def yearly_npmi_graph(spark: SparkSession, data_dir: str, first_year: int = 2003
     dated = earliest.join(files, ["repo_name", "file_path"]).select(
         "file_id", F.year(trends.utc_date("author_date")).alias("year"), "packages"
     ).where(F.col("year").between(first_year, last_year))
-    rows = cut_lineage(dated.select("year", "file_id", F.explode("packages").alias("package")))
+    return cut_lineage(dated.select("year", "file_id", F.explode("packages").alias("package")))
+
+
+def package_cooling_pairs(spark: SparkSession, data_dir: str, first_year: int = 2003, last_year: int = 2016) -> DataFrame:
+    """Package pairs that new files use together less often than in their best year, the largest fall first."""
+    return co.cooling_pairs(_yearly_packages(spark, data_dir, first_year, last_year))
+
+
+def repo_adoption_order(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
+    """Orders in which repositories take up packages, followed by more than five and by ``min_percent`` % of them."""
+    earliest = (
+        trends.changed_py_files(tables.commit_log(spark, data_dir)).where(F.col("author_date").isNotNull())
+        .groupBy("repo_name", "file_path").agg(F.min("author_date").alias("author_date"))
+    )
+    files = earliest.join(baskets(spark, data_dir), ["repo_name", "file_path"]).select("repo_name", "author_date", F.explode("packages").alias("item"))
+    adopted = files.groupBy(F.col("repo_name").alias("owner"), "item").agg(trends.utc_date(F.min("author_date")).alias("date"))
+    return sequences.adoption_orders(adopted, min_percent=min_percent).withColumnRenamed("owners", "repositories")
+
+
+def yearly_npmi_graph(spark: SparkSession, data_dir: str, first_year: int = 2003, last_year: int = 2016) -> DataFrame:
+    """Per first-commit year, NPMI of the pairs kept among that year's files (year's own totals)."""
+    rows = _yearly_packages(spark, data_dir, first_year, last_year)
     nodes = rows.groupBy("year", "package").agg(F.count(F.lit(1)).alias("count"))
     frequent = nodes.where(F.col("count") >= co.MIN_PAIR_COUNT).select("year", "package")
     kept_rows = rows.join(frequent, ["year", "package"], "left_semi")
@@ -418,3 +461,32 @@ touched AS (
 SELECT package, year, CAST(count(DISTINCT author) AS BIGINT) AS authors, CAST(count(DISTINCT file_id) AS BIGINT) AS files
 FROM touched GROUP BY package, year
 """
+
+YEAR_ROWS_CTE = YEARLY_NPMI_GRAPH_SQL.removeprefix("WITH ").split("nodes AS")[0].rstrip().rstrip(",")
+
+PACKAGE_COOLING_PAIRS_SQL = "WITH " + YEAR_ROWS_CTE + """,
+counts AS (SELECT year, package, count(*) AS n FROM year_rows GROUP BY ALL),
+both_files AS (
+    SELECT a.year, a.package AS package1, b.package AS package2, count(*) AS n
+    FROM year_rows a JOIN year_rows b ON a.year = b.year AND a.file_id = b.file_id AND a.package < b.package GROUP BY ALL
+),
+pairs AS (SELECT DISTINCT package1, package2 FROM both_files WHERE n > 5),
+yearly AS (
+    SELECT p.package1, p.package2, y.year, coalesce(b.n, 0) AS files,
+           coalesce(c1.n, 0) + coalesce(c2.n, 0) - coalesce(b.n, 0) AS either
+    FROM pairs p CROSS JOIN (SELECT DISTINCT year FROM counts) y
+    LEFT JOIN counts c1 ON c1.year = y.year AND c1.package = p.package1
+    LEFT JOIN counts c2 ON c2.year = y.year AND c2.package = p.package2
+    LEFT JOIN both_files b ON b.year = y.year AND b.package1 = p.package1 AND b.package2 = p.package2
+),
+shared AS (SELECT *, round(files / either, 9) AS share FROM yearly WHERE either > 0),
+peaks AS (
+    SELECT *, row_number() OVER (PARTITION BY package1, package2 ORDER BY share DESC, year) AS r FROM shared WHERE files > 5
+),
+lasts AS (SELECT *, row_number() OVER (PARTITION BY package1, package2 ORDER BY year DESC) AS r FROM shared WHERE either > 5)
+SELECT row_number() OVER (ORDER BY round(p.share - l.share, 9) DESC, package1, package2) AS rank, package1, package2,
+       CAST(p.year AS INTEGER) AS peak_year, p.files AS peak_files, p.share AS peak_share,
+       CAST(l.year AS INTEGER) AS last_year, l.files AS last_files, l.share AS last_share, p.share - l.share AS fall
+FROM peaks p JOIN lasts l USING (package1, package2)
+WHERE p.r = 1 AND l.r = 1 AND p.share > l.share
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,11 +48,15 @@ def export_graph_csv(vertices: DataFrame, edges: DataFrame, path: str) -> None:
 
 def read_graph_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read the viewer files back as ``vertices(package)`` and ``edges(package1, package2, weight)``."""
+
+    def name(column: str) -> Column:
+        return F.coalesce(column, F.lit(""))  # names are never null; the reader takes an empty one for null
+
     nodes = spark.read.option("header", True).schema("Id string, Label string").csv(f"{path}/nodes")
     edges = spark.read.option("header", True).schema("Source string, Target string, Weight double").csv(f"{path}/edges")
     return (
-        nodes.select(F.col("Id").alias("package")),
-        edges.select(F.col("Source").alias("package1"), F.col("Target").alias("package2"), F.col("Weight").alias("weight")),
+        nodes.select(name("Id").alias("package")),
+        edges.select(name("Source").alias("package1"), name("Target").alias("package2"), F.col("Weight").alias("weight")),
     )
 
 

@@ -56,6 +56,8 @@ CASES = [
     (text.package_keywords, text.PACKAGE_KEYWORDS_SQL),
     (history.package_retention, history.PACKAGE_RETENTION_SQL),
     (history.package_replacements, history.PACKAGE_REPLACEMENTS_SQL),
+    (history.package_survival, history.PACKAGE_SURVIVAL_SQL),
+    (trends.package_cooling_pairs, trends.PACKAGE_COOLING_PAIRS_SQL),
     (history.package_active_files, history.PACKAGE_ACTIVE_FILES_SQL),
     (history.package_spread_by_authors, history.PACKAGE_SPREAD_BY_AUTHORS_SQL),
     (history.repo_similar_repositories, history.REPO_SIMILAR_REPOSITORIES_SQL),
