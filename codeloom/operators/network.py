@@ -8,6 +8,7 @@ shared checkpoint folder every few rounds so a lost executor replays at most tho
 from __future__ import annotations
 
 import logging
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -168,33 +169,50 @@ def betweenness_centrality(
     )
 
 
-def betweenness_sampled(edges: DataFrame, samples: int = 64, seed: int = 7, batches: int | None = None) -> DataFrame:
-    """Betweenness estimated from ``samples`` random source vertices (Brandes and Pich, 2007), scaled
-    by ``|V| / samples``. Sources are the vertices with the smallest seeded hash, so the sample is
-    reproducible and needs no driver-side list.
+def sources_needed(vertices: int, error: float, risk: float = 0.05) -> int:
+    """How many random sources keep every vertex's share of shortest paths within ``error``, but for a chance of ``risk``.
+
+    Each source puts a share between 0 and 1 of its paths through a vertex. The bound is that of Hoeffding and
+    Serfling for means of a sample without replacement, held for all vertices at once.
+    """
+
+    def bound(n: int) -> float:
+        return math.sqrt((1 - (n - 1) / vertices) * math.log(2 * vertices / risk) / (2 * n))
+
+    return next((n for n in range(1, vertices) if bound(n) <= error), vertices)
+
+
+def betweenness_sampled(edges: DataFrame, error: float = 0.1, seed: int = 7, batches: int | None = None) -> DataFrame:
+    """Betweenness estimated from random source vertices (Brandes and Pich, 2007).
+
+    With a chance of 95 %, no score is off by more than ``error`` times ``|V| * (|V| - 2) / 2``, about the number of
+    vertex pairs. That takes a few hundred sources however large the graph is; see :func:`sources_needed`. Sources are
+    the vertices with the smallest seeded hash, so the sample is reproducible and needs no driver-side list.
     """
     links = _links(edges)
     vertices = links.select(F.col("src").alias("package")).distinct()
     n = vertices.select(F.count(F.lit(1))).first()[0]
-    k = min(samples, n)
+    k = sources_needed(n, error)
     chosen = vertices.orderBy(F.xxhash64("package", F.lit(seed)), "package").limit(k)
     return betweenness_centrality(edges, chosen, batches, scale=n / k if k else 1.0)
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, steps_per_round: int = 4) -> DataFrame:
     """``package, degree, core``: the largest ``k`` for which a vertex is in a set whose members all have ``k`` neighbours in it.
 
-    Every vertex starts with its degree. In each round it takes the largest ``k`` such that ``k`` of its neighbours
+    Every vertex starts with its degree. In each step it takes the largest ``k`` such that ``k`` of its neighbours
     have at least ``k`` (Lu et al., 2016); this never rises and ends at the core number. Neighbours are counted by
-    value before they meet at their vertex, so a hub brings one row per distinct value.
+    value before they meet at their vertex, so a hub brings one row per distinct value. Scores are saved once per round.
     """
     links = cut_lineage(_links(edges))
     cores = cut_lineage(links.groupBy(F.col("src").alias("package")).agg(F.count(F.lit(1)).alias("degree")).withColumn("core", F.col("degree")))
     from_top = Window.partitionBy("package").orderBy(F.desc("value"))
     while True:
-        values = links.join(cores.select(F.col("package").alias("dst"), F.col("core").alias("value")), "dst")
-        held = values.groupBy(F.col("src").alias("package"), "value").agg(F.count(F.lit(1)).alias("n"))
-        reached = held.select("package", F.least("value", F.sum("n").over(from_top)).alias("k")).groupBy("package").agg(F.max("k").alias("k"))
+        reached = cores.select("package", F.col("core").alias("k"))
+        for _ in range(steps_per_round):
+            values = links.join(reached.select(F.col("package").alias("dst"), F.col("k").alias("value")), "dst")
+            held = values.groupBy(F.col("src").alias("package"), "value").agg(F.count(F.lit(1)).alias("n"))
+            reached = held.select("package", F.least("value", F.sum("n").over(from_top)).alias("k")).groupBy("package").agg(F.max("k").alias("k"))
         new = cut_lineage(cores.join(reached, "package").select("package", "degree", F.col("k").alias("core"), (F.col("k") < F.col("core")).alias("fell")))
         cores = new.select("package", "degree", "core")
         if new.where("fell").isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codeloom.operators.similar_sets import most_similar
 from codeloom.operators.skew import spread_join
 from codeloom.workspace import cut_lineage
 
@@ -236,12 +237,13 @@ def neighborhood(edges: DataFrame, seeds=None, order: int = 2) -> DataFrame:
 
 
 def recommend_by_jaccard_2hop(edges: DataFrame, n: int = 10) -> DataFrame:
-    """For every vertex, the ``n`` vertices within two hops with the highest closed Jaccard."""
-    sims = jaccard_similarity(edges)
-    both = sims.select(F.col("u").alias("seed"), F.col("v").alias("package"), F.col("closed").alias("score")).unionByName(
-        sims.select(F.col("v").alias("seed"), F.col("u").alias("package"), F.col("closed").alias("score"))
-    )
-    return top_n_per_seed(both, n)
+    """For every vertex, the ``n`` vertices within two hops with the highest closed Jaccard.
+
+    Two vertices are within two hops exactly if their neighbourhoods, themselves included, share a vertex.
+    """
+    near = adjacency(edges.select("package1", "package2")).select(F.col("src").alias("owner"), F.col("dst").alias("item"))
+    found = most_similar(near.unionByName(near.select("owner", F.col("owner").alias("item")).distinct()), n)
+    return found.select(F.col("owner").alias("seed"), "rank", F.col("similar").alias("package"), F.round("score", RANK_PLACES).alias("score"))
 
 
 def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> DataFrame:

@@ -1,20 +1,23 @@
 """The most similar sets of other owners, by Jaccard similarity, without measuring every pair.
 
-Owners with equal sets are measured once. Rare items come first: any two sets that share one are compared, which
-costs little and gives each set a score that its tenth best match must reach. With that bound, a set needs to look
-for further matches only among the owners of its few rarest frequent items (prefix filtering). No match is lost.
+Owners with equal sets are measured once. The search starts with pairs of a high similarity, which few shared items can
+rule out, and goes down level by level. A set drops out as soon as it has enough matches at its level, since all
+others score less. Only sets without enough like ones are compared with all that share an item. No match is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.operators.skew import spread_join
 from codeloom.workspace import cut_lineage
 
-#: Items held by more sets than this are looked up only where the bound asks for it.
-RARE = 200
+#: Least similarities of the search, from the first level to the last.
+LEVELS = (0.7, 0.4, 0.2, 0.1, 0.0)
 
 
 def _ranked(rows: DataFrame, key: str, n: int, *order: Column) -> DataFrame:
@@ -30,10 +33,26 @@ def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "common", (F.col("common") / (F.size("items_a") + F.size("items_b") - F.col("common"))).alias("score"))
 
 
-def most_similar(owned: DataFrame, n: int = 10, rare: int = RARE) -> DataFrame:
+def _pairs_from(items: DataFrame, pending: DataFrame, least: float) -> DataFrame:
+    """``a, b``: every pair of a pending set and another that can reach a score of ``least``, and few others.
+
+    Items are in an order common to all sets, rare ones first. The first item that two sets share must leave enough
+    places behind it in both for all that they have to share. The most frequent items come last, so they bring
+    together only sets that hold little else.
+    """
+    prefix = items.where(F.col("place") <= F.col("size") - F.ceil(F.lit(least - 1e-9) * F.col("size")) + 1)
+    a, b = (prefix.select("item", F.col("set_id").alias(x), F.col("place").alias(f"place_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+    shared = F.lit(least / (1 + least) - 1e-9) * (F.col("size_a") + F.col("size_b"))
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
+    mine = a.join(pending.select(F.col("set_id").alias("a")), "a", "left_semi")
+    return spread_join(mine, b, "item", ["a"]).where((F.col("a") != F.col("b")) & (left >= shared)).select("a", "b").distinct()
+
+
+def most_similar(owned: DataFrame, n: int = 10, levels: Sequence[float] = LEVELS) -> DataFrame:
     """``owner, rank, similar, common, score`` from distinct ``owner, item`` rows.
 
-    Matches share at least one item and are ordered by score, then name. Owners without a match have no rows.
+    Matches share at least one item and are ordered by score, then name. Owners without a match have no rows. The
+    last of ``levels`` must be 0.
     """
     owners = cut_lineage(owned.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items")).withColumn(
         "set_id", F.sha2(F.to_json("items"), 256)
@@ -41,29 +60,25 @@ def most_similar(owned: DataFrame, n: int = 10, rare: int = RARE) -> DataFrame:
     sets = cut_lineage(owners.groupBy("set_id").agg(F.first("items").alias("items")))
     items = sets.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
     held = items.groupBy("item").agg(F.count(F.lit(1)).alias("held"))
-    items = cut_lineage(items.join(held, "item"))
-
-    few = items.where(F.col("held") <= rare)
-    pairs = few.select(F.col("set_id").alias("a"), "item").join(few.select(F.col("set_id").alias("b"), "item"), "item")
-    near = cut_lineage(_scored(pairs.where("a != b").select("a", "b").distinct(), sets))
-    bound = _ranked(near, "a", n, F.desc("score")).where(F.col("rank") == n).select(F.col("a").alias("set_id"), F.col("score").alias("bound"))
-
-    # A match at the bound shares at least bound * size items, so it has one of the others that are left
-    # when the most frequent ones short of that number are set aside.
-    rarest_first = Window.partitionBy("set_id").orderBy("held", "item")
-    probes = items.join(bound, "set_id", "left").withColumn("place", F.row_number().over(rarest_first))
-    shared = F.greatest(F.lit(1), F.ceil(F.coalesce("bound", F.lit(0.0)) * F.col("size") - 1e-9))
-    probes = probes.where((F.col("held") > rare) & (F.col("place") <= F.col("size") - shared + 1))
-    probes = probes.select(F.col("set_id").alias("a"), "item", "size", F.coalesce("bound", F.lit(0.0)).alias("bound"))
-    others = items.where(F.col("held") > rare).select(F.col("set_id").alias("b"), "item", F.col("size").alias("size_b"))
-    reachable = F.least("size", "size_b") / F.greatest("size", "size_b") >= F.col("bound") - 1e-9
-    far = spread_join(probes, others, "item", ["a"]).where((F.col("a") != F.col("b")) & reachable).select("a", "b").distinct()
-    far = _scored(far.join(near.select("a", "b"), ["a", "b"], "left_anti"), sets)
+    rare_first = Window.partitionBy("set_id").orderBy("held", "item")
+    items = cut_lineage(items.join(held, "item").select("set_id", "size", "item", F.row_number().over(rare_first).alias("place")))
+
+    pending, found = sets.select("set_id"), []
+    for least in levels:
+        near = cut_lineage(_scored(_pairs_from(items, pending, least), sets).where(F.col("score") >= least))
+        done = near.groupBy(F.col("a").alias("set_id")).agg(F.count(F.lit(1)).alias("matches")).where(F.col("matches") >= n)
+        if least > 0:
+            near = near.join(done.select(F.col("set_id").alias("a")), "a", "left_semi")
+            pending = cut_lineage(pending.join(done, "set_id", "left_anti"))
+        found.append(near)
+        if least > 0 and pending.isEmpty():
+            break
+    near = reduce(DataFrame.unionByName, found)
 
     # Only the first names of a set can be among anybody's n best; one more, as an owner isn't its own match.
     names = cut_lineage(_ranked(owners.select("set_id", F.col("owner").alias("similar")), "set_id", n + 1, F.col("similar")))
     order = [F.desc("score"), F.col("similar")]
-    others = near.unionByName(far).join(names.select(F.col("set_id").alias("b"), "similar"), "b").select("a", "similar", "common", "score")
+    others = near.join(names.select(F.col("set_id").alias("b"), "similar"), "b").select("a", "similar", "common", "score")
     best = _ranked(others, "a", n, *order).drop("rank")
     same = names.join(sets, "set_id").select(F.col("set_id").alias("a"), "similar", F.size("items").cast("long").alias("common"), F.lit(1.0).alias("score"))
     matches = owners.select("owner", F.col("set_id").alias("a")).join(best.unionByName(same), "a").where("owner != similar")

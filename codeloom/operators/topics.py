@@ -1,16 +1,18 @@
 """Topic models over package docstrings: vocabulary, counts, TF-IDF, NMF and LDA.
 
 Documents are keyed by ``(repo_name, file_path)``. The document-term matrix is kept long
-``(doc key, term, value)``; vectors are built only at the MLlib boundary. Model state (vocabulary of at
-most 5,000 terms, ``k x terms`` factors) is small and broadcast; document state stays distributed.
+``(doc key, term, value)`` and becomes sparse rows for training. Model state (vocabulary of at most 5,000
+terms, ``k x terms`` factors) is small and broadcast; nothing is kept per document between rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import pandas as pd
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,123 +114,168 @@ def _weighted_sums(pdf, h: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(row, weights=val * topic[idx], minlength=len(pdf)) for topic in h])
 
 
+def _summed(rows: DataFrame, statistics: Callable[[pd.DataFrame], dict[str, np.ndarray]], shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
+    """Arrays of ``shapes`` that ``statistics`` finds for every batch of documents, summed by Spark."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {name: np.zeros(shape) for name, shape in shapes.items()}
+        for batch in batches:
+            for name, part in statistics(batch).items():
+                totals[name] += part
+        for name, total in totals.items():
+            at = np.flatnonzero(total)
+            yield pd.DataFrame({"name": name, "at": at, "v": total.ravel()[at]})
+
+    out = {name: np.zeros(shape) for name, shape in shapes.items()}
+    for r in rows.mapInPandas(summarise, "name string, at long, v double").groupBy("name", "at").agg(F.sum("v").alias("v")).collect():
+        out[r["name"]].ravel()[r["at"]] = r["v"]
+    return out
+
+
+def _topic_terms(weights: np.ndarray, vocab: DataFrame) -> DataFrame:
+    """``topic, term, weight`` for the positive numbers of a topic by term matrix."""
+    cells = [(int(t), int(j), float(weights[t, j])) for t, j in zip(*np.nonzero(weights > 0), strict=True)]
+    terms = F.broadcast(vocab.select("term", (F.col("rank") - 1).alias("idx")))
+    return vocab.sparkSession.createDataFrame(cells, "topic int, idx int, weight double").join(terms, "idx").select("topic", "term", "weight")
+
+
+def _fit_non_negative(products: np.ndarray, gram: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The non-negative ``w`` (rows x k) nearest to solving ``w @ gram = products``, one column at a time until settled."""
+    w = start.copy()
+    used = np.flatnonzero(np.diag(gram) > 1e-12)
+    while True:
+        moved = 0.0
+        for j in used:
+            new = np.maximum(0.0, w[:, j] + (products[:, j] - w @ gram[:, j]) / gram[j, j])
+            moved = max(moved, np.abs(new - w[:, j]).max(initial=0.0))
+            w[:, j] = new
+        if moved <= 1e-7 * max(1.0, np.abs(w).max(initial=0.0)):
+            return w
+
+
 def nmf_topics(matrix: DataFrame, vocab: DataFrame, k: int = 8, tol: float = 1e-4, seed: int = 0):
-    """Non-negative factorisation ``X ~ W H`` by multiplicative updates (Lee and Seung, 2001).
-
-    ``X`` is the long ``(doc key, term, value)`` matrix. Each round broadcasts ``H`` (``k x terms``),
-    updates every document's row of ``W`` inside its partition (Arrow batches, numpy), and sums the
-    ``k x terms`` and ``k x k`` statistics ``W^T X`` and ``W^T W`` with a Spark aggregate; ``H`` is then
-    updated on the driver, where it is model-sized. Returns ``(doc_topics, topic_terms, errors)`` where
-    ``errors`` lists the Frobenius reconstruction error per round. It never rises, so the rounds end
-    once one lowers it by less than ``tol`` of the first error.
+    """Non-negative factorisation ``X ~ W H`` by alternating least squares.
+
+    ``X`` is the long ``(doc key, term, value)`` matrix, written once as sparse rows. Each round broadcasts ``H``
+    (``k x terms``). The best row of ``W`` for a document follows from ``H`` alone, so it is worked out where it is
+    needed and never saved; Spark only sums the small products ``W^T X`` and ``W^T W``, from which ``H`` is renewed.
+    Returns ``(doc_topics, topic_terms, errors)`` where ``errors`` lists the Frobenius reconstruction error per round.
+    It never rises, so the rounds end once one lowers it by less than ``tol`` of the first error.
     """
-    spark = matrix.sparkSession
     n_terms = vocab.count()
-    rows = _indexed(matrix, vocab, "value")
-    # Deterministic start: W from hashes of the document key, H from a seeded generator.
-    rng = np.random.default_rng(seed)
-    h = rng.random((k, n_terms)) + 0.1
-    w_cols = [
-        (F.pmod(F.xxhash64(*DOC_KEY, F.lit(seed * 1000 + j)), F.lit(1000)).cast("double") / 1000.0 + 0.1).alias(f"w{j}")
-        for j in range(k)
-    ]
-    state = cut_lineage(rows.select(*DOC_KEY, "idx", "val", F.array(*w_cols).alias("w")))
-    sq_norm = rows.select(F.sum(F.aggregate("val", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0
-    schema = "part bigint, a int, b int, v double"
-    errors = []
-    prev = None
-    while True:
-        hb = spark.sparkContext.broadcast(h)
-
-        def update(batches, hb=hb, k=k):
-            hh = hb.value
-            hht = hh @ hh.T
-            for pdf in batches:
-                w = np.stack(pdf["w"])
-                pdf["w"] = list(w * _weighted_sums(pdf, hh) / (w @ hht + 1e-12))
-                yield pdf
-
-        state_next = cut_lineage(state.mapInPandas(update, state.schema))
-
-        def stats(batches, k=k, n_terms=n_terms):
-            wtx = np.zeros((k, n_terms))
-            wtw = np.zeros((k, k))
-            for pdf in batches:
-                w = np.stack(pdf["w"])
-                idx, val, row = _cells(pdf)
-                for j in range(k):
-                    wtx[j] += np.bincount(idx, weights=val * w[row, j], minlength=n_terms)
-                wtw += w.T @ w
-            import pandas as pd
-
-            a, b = np.nonzero(wtx)
-            yield pd.DataFrame({"part": 0, "a": a.astype("int32"), "b": b.astype("int32"), "v": wtx[a, b]})
-            a, b = np.indices((k, k)).reshape(2, -1)
-            yield pd.DataFrame({"part": 1, "a": a.astype("int32"), "b": b.astype("int32"), "v": wtw[a, b]})
-
-        sums = state_next.mapInPandas(stats, schema).groupBy("part", "a", "b").agg(F.sum("v").alias("v")).collect()
-        wtx = np.zeros((k, n_terms))
-        wtw = np.zeros((k, k))
-        for r in sums:
-            (wtx if r["part"] == 0 else wtw)[r["a"], r["b"]] = r["v"]
-        h = h * wtx / (wtw @ h + 1e-12)
-        err2 = sq_norm - 2 * float(np.sum(wtx * h)) + float(np.sum((wtw @ h) * h))
-        err = float(np.sqrt(max(err2, 0.0)))
-        errors.append(err)
-        state = state_next
-        if prev is not None and (prev - err) / max(errors[0], 1e-12) < tol:
-            break
-        prev = err
-    vocab_idx = vocab.select("term", (F.col("rank") - 1).alias("idx"))
-    h_rows = [(int(t), int(j), float(h[t, j])) for t in range(k) for j in range(n_terms) if h[t, j] > 0]
-    topic_terms = spark.createDataFrame(h_rows, "topic int, idx int, weight double").join(F.broadcast(vocab_idx), "idx").select(
-        "topic", "term", "weight"
-    )
-    doc_topics = state.select(*DOC_KEY, "w")
-    return doc_topics, topic_terms, errors
+    rows = cut_lineage(_indexed(matrix, vocab, "value"))
+    square = rows.select(F.sum(F.aggregate("val", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0
+    h = np.random.default_rng(seed).random((k, n_terms)) + 0.1
+    errors: list[float] = []
 
+    def document_factors(batch: pd.DataFrame, h: np.ndarray) -> np.ndarray:
+        return _fit_non_negative(_weighted_sums(batch, h), h @ h.T, np.zeros((len(batch), k)))
 
-def count_vectors(counts: DataFrame, vocab: DataFrame, tokens_df: DataFrame | None = None) -> DataFrame:
-    """MLlib count vectors per document over the vocabulary, built JVM-side by ``CountVectorizerModel``."""
-    terms = [r["term"] for r in vocab.orderBy("rank").select("term").collect()]
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    docs = counts.groupBy(*DOC_KEY).agg(
-        F.flatten(F.collect_list(F.array_repeat("term", F.col("count").cast("int")))).alias("terms")
-    )
-    return model.transform(docs).select(*DOC_KEY, "features")
-
-
-def lda_topics(counts: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int = 50, seed: int = 1, restarts: int = 3):
-    """Latent Dirichlet allocation with MLlib's online variational optimiser and symmetric priors
-    0.1 (document-topic) and 0.01 (topic-word). Variational fits can settle in a poor local optimum,
-    so ``restarts`` fits from seeds ``seed, seed + 1, ...`` are made and the one of highest
-    log-likelihood is kept. The optimiser takes ever smaller steps and has no convergence test, so
-    ``max_iter`` is the length of the training. Returns ``(model, vectors, topic_terms)``."""
-    vectors = cut_lineage(count_vectors(counts, vocab))
-    model, best = None, None
-    for s in range(seed, seed + max(1, restarts)):
-        lda = LDA(
-            k=k, maxIter=max_iter, seed=s, optimizer="online", docConcentration=[0.1], topicConcentration=0.01,
-            featuresCol="features", subsamplingRate=1.0,
-        )
-        fitted = lda.fit(vectors)
-        score = fitted.logLikelihood(vectors)
-        if best is None or score > best:
-            model, best = fitted, score
-    described = model.describeTopics(maxTermsPerTopic=vocab.count())
-    vocab_idx = vocab.select("term", (F.col("rank") - 1).alias("idx"))
-    topic_terms = described.select(
-        F.col("topic").cast("int"), F.inline(F.arrays_zip(F.col("termIndices").alias("idx"), F.col("termWeights").alias("weight")))
-    ).join(F.broadcast(vocab_idx), "idx").select("topic", "term", "weight")
-    return model, vectors, topic_terms
-
-
-def topic_assignment(model, vectors: DataFrame, docs: DataFrame) -> DataFrame:
+    while len(errors) < 2 or errors[-2] - errors[-1] >= tol * max(errors[0], 1e-12):
+        shared = vocab.sparkSession.sparkContext.broadcast(h)
+
+        def products(batch: pd.DataFrame, shared=shared) -> dict[str, np.ndarray]:
+            w = document_factors(batch, shared.value)
+            idx, val, row = _cells(batch)
+            return {"wtx": np.stack([np.bincount(idx, weights=val * w[row, j], minlength=n_terms) for j in range(k)]), "wtw": w.T @ w}
+
+        sums = _summed(rows, products, {"wtx": (k, n_terms), "wtw": (k, k)})
+        h = _fit_non_negative(sums["wtx"].T, sums["wtw"], h.T).T
+        # The scale of a topic is free, since the document factors take it up: every topic gets length one below.
+        errors.append(float(np.sqrt(max(0.0, square - 2 * np.sum(sums["wtx"] * h) + np.sum((sums["wtw"] @ h) * h)))))
+        h /= np.linalg.norm(h, axis=1, keepdims=True) + 1e-300
+
+    def factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[DOC_KEY].assign(w=list(document_factors(batch, h)))
+
+    return rows.mapInPandas(factors, "repo_name string, file_path string, w array<double>"), _topic_terms(h, vocab), errors
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of the log-gamma function, by its recurrence and asymptotic series."""
+    y = x + 6
+    series = np.log(y) - 1 / (2 * y) - 1 / (12 * y**2) + 1 / (120 * y**4) - 1 / (252 * y**6)
+    return series - sum(1 / (x + i) for i in range(6))
+
+
+def _expected(dirichlet: np.ndarray) -> np.ndarray:
+    """The exponential of the expected logarithms under Dirichlet distributions, one per row."""
+    return np.exp(_digamma(dirichlet) - _digamma(dirichlet.sum(axis=1, keepdims=True)))
+
+
+@dataclass(frozen=True)
+class LdaModel:
+    """Topics as Dirichlet weights of the vocabulary's terms (``k x terms``), and the prior of the mixtures."""
+
+    topics: np.ndarray
+    mixture_prior: float
+
+    def mixtures(self, batch: pd.DataFrame, expected: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Dirichlet weights of each document's mixture, and how often each cell's term is put to each topic."""
+        idx, val, row = _cells(batch)
+        terms = (_expected(self.topics) if expected is None else expected).T[idx]
+        weights = np.full((len(batch), len(self.topics)), self.mixture_prior + 1.0)
+        while True:
+            share = _expected(weights)[row] * terms
+            share *= (val / (share.sum(axis=1) + 1e-300))[:, None]
+            new = self.mixture_prior + np.stack([np.bincount(row, weights=s, minlength=len(batch)) for s in share.T], axis=1)
+            if np.abs(new - weights).max() < 1e-3:
+                return new, share
+            weights = new
+
+
+def lda_topics(counts: DataFrame, vocab: DataFrame, k: int = 5, tol: float = 1e-3, seed: int = 1, restarts: int = 3):
+    """Latent Dirichlet allocation by variational Bayes (Blei et al., 2003), trained until the topics settle.
+
+    The counts are written once as sparse rows. Each round broadcasts the topics, works out every document's mixture
+    where the document is, and lets Spark sum how often each term went to each topic. Training ends once no topic
+    moves more than ``tol`` of its probability. It can settle in a poor local optimum, so ``restarts`` random starts
+    are trained side by side in the same rounds and the likeliest result is kept. Mixtures have the prior 0.1, topics
+    0.01. Returns ``(model, rows, topic_terms)``.
+    """
+    n_terms = vocab.count()
+    rows = cut_lineage(_indexed(counts, vocab, "count"))
+    rng = np.random.default_rng(seed)
+    models = {r: LdaModel(rng.gamma(100.0, 0.01, (k, n_terms)), 0.1) for r in range(restarts)}
+    likelihood: dict[int, float] = {}
+    moving = set(models)
+    while moving:
+        shared = vocab.sparkSession.sparkContext.broadcast({r: (models[r], _expected(models[r].topics)) for r in moving})
+
+        def assigned(batch: pd.DataFrame, shared=shared) -> dict[str, np.ndarray]:
+            out = {}
+            idx, val, row = _cells(batch)
+            for r, (model, expected) in shared.value.items():
+                weights, share = model.mixtures(batch, expected)
+                out[f"terms {r}"] = np.stack([np.bincount(idx, weights=s, minlength=n_terms) for s in share.T])
+                odds = (weights / weights.sum(axis=1, keepdims=True))[row] * (model.topics / model.topics.sum(axis=1, keepdims=True)).T[idx]
+                out[f"likelihood {r}"] = val @ np.log(odds.sum(axis=1))
+            return out
+
+        sums = _summed(rows, assigned, {f"terms {r}": (k, n_terms) for r in moving} | {f"likelihood {r}": () for r in moving})
+        for r in sorted(moving):
+            old, new = models[r].topics, 0.01 + sums[f"terms {r}"]
+            moved = np.abs(new / new.sum(axis=1, keepdims=True) - old / old.sum(axis=1, keepdims=True)).sum(axis=1).max() / 2
+            models[r], likelihood[r] = LdaModel(new, models[r].mixture_prior), float(sums[f"likelihood {r}"])
+            if moved < tol:
+                moving.discard(r)
+    best = models[max(likelihood, key=likelihood.__getitem__)]
+    return best, rows, _topic_terms(best.topics / best.topics.sum(axis=1, keepdims=True), vocab)
+
+
+def topic_assignment(model: LdaModel, rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Each document's topic mixture and its dominant topic (ties to the lower topic number).
 
     Documents without a term say nothing about their topic and get the even mixture of the prior.
     """
-    mixed = model.transform(vectors).select(*DOC_KEY, vector_to_array("topicDistribution").alias("mixture"))
-    k = model.getOrDefault("k")
+
+    def mix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            weights, _ = model.mixtures(batch)
+            yield batch[DOC_KEY].assign(mixture=list(weights / weights.sum(axis=1, keepdims=True)))
+
+    mixed = rows.mapInPandas(mix, "repo_name string, file_path string, mixture array<double>")
+    k = len(model.topics)
     every = docs.join(mixed, DOC_KEY, "left").withColumn("mixture", F.coalesce("mixture", F.array_repeat(F.lit(1.0 / k), k)))
     return every.withColumn("topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))

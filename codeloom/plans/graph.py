@@ -195,8 +195,9 @@ def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.betweenness_centrality(graph_edges(spark, data_dir))
 
 
-def betweenness_sampled(spark: SparkSession, data_dir: str, samples: int = 64, seed: int = 7) -> DataFrame:
-    return network.betweenness_sampled(graph_edges(spark, data_dir), samples, seed)
+def betweenness_sampled(spark: SparkSession, data_dir: str, error: float = 0.1, seed: int = 7) -> DataFrame:
+    """Betweenness from a random sample of sources, within a stated error of the exact scores."""
+    return network.betweenness_sampled(graph_edges(spark, data_dir), error, seed)
 
 
 def modularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,3 +154,28 @@ def test_measures_on_the_table_graph(spark, sf_medium):
     eig = {r["package"]: r["score"] for r in graph.eigenvector_centrality(spark, sf_medium).collect()}
     for v in names:
         assert eig[v] == pytest.approx(x[index[v]], abs=1e-6), v
+
+
+def test_sampled_betweenness_stays_within_its_error(spark):
+    """A made-up graph of 90 vertices: three rings with hubs, joined at a few places."""
+    ring = [(f"v{g}{i:02}", f"v{g}{(i + 1) % 30:02}") for g in range(3) for i in range(30)]
+    hubs = [(f"v{g}00", f"v{g}{i:02}") for g in range(3) for i in range(2, 29, 3)] + [("v000", "v100"), ("v105", "v200")]
+    edges = sorted({tuple(sorted(e)) for e in ring + hubs})
+    exact = brute_betweenness(edges)
+    n = len(exact)
+    for error, batches in ((0.2, None), (0.3, 3)):
+        assert 5 < network.sources_needed(n, error) < n
+        got = {r[0]: r[1] for r in network.betweenness_sampled(edge_frame(spark, edges), error, batches=batches).collect()}
+        assert got.keys() == exact.keys() and got != exact
+        assert max(abs(got[v] - exact[v]) for v in exact) <= error * n * (n - 2) / 2
+    assert network.sources_needed(n, 0.001) == n and network.sources_needed(10**7, 0.1) < 1100
+    whole = {r[0]: round(r[1], 6) for r in network.betweenness_centrality(edge_frame(spark, edges), batches=4).collect()}
+    assert whole == {v: round(s, 6) for v, s in exact.items()}
+
+
+def test_community_report_lists_the_most_central_members(spark):
+    groups = [(f"{g}{i}", g) for g, size in (("a", 4), ("b", 3), ("c", 3), ("d", 1)) for i in range(size)]
+    communities = spark.createDataFrame(groups, "package string, community string")
+    centrality = spark.createDataFrame([(p, 1.0 if p == "a2" else 0.5) for p, _ in groups], "package string, score double")
+    got = [tuple(r) for r in network.community_report(communities, centrality, groups=2, n=2).orderBy("community_rank", "rank").collect()]
+    assert got == [(1, "a", 4, 1, "a2", 1.0), (1, "a", 4, 2, "a0", 0.5), (2, "b", 3, 1, "b0", 0.5), (2, "b", 3, 2, "b1", 0.5)]

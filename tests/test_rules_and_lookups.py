@@ -37,8 +37,8 @@ def test_set_rules_equal_brute_force(spark):
     assert want and normalise(got.collect()) == normalise(want)
 
 
-@pytest.mark.parametrize("rare", [1, 3, 100])
-def test_most_similar_sets_equal_brute_force(spark, rare):
+@pytest.mark.parametrize("levels", [similar_sets.LEVELS, (0.9, 0.3, 0.0), (0.0,)])
+def test_most_similar_sets_equal_brute_force(spark, levels):
     """Many owners of one frequent item, equal sets, ties, and an owner that shares nothing."""
     sets = {f"o{i:02}": {"hub"} | {f"i{i % m}" for m in (2, 3, 7) if i % 5 < m} for i in range(40)}
     sets |= {f"p{i}": {"hub"} for i in range(6)} | {"alone": {"x"}}
@@ -47,4 +47,4 @@ def test_most_similar_sets_equal_brute_force(spark, rare):
     for o, s in sets.items():
         scored = sorted((-len(s & t) / len(s | t), p, len(s & t)) for p, t in sets.items() if p != o and s & t)
         want += [(o, r, p, c, -x) for r, (x, p, c) in enumerate(scored[:4], 1)]
-    assert normalise(similar_sets.most_similar(owned, 4, rare).collect()) == normalise(want)
+    assert normalise(similar_sets.most_similar(owned, 4, levels).collect()) == normalise(want)

@@ -1,6 +1,9 @@
 """Topic-model invariants on a made-up corpus with two disjoint vocabularies."""
 
+import math
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from codeloom.operators import topics
 
@@ -49,7 +52,8 @@ def test_lda_mixtures_sum_to_one_and_separate(spark):
     docs = corpus(spark)
     terms = topics.document_terms(docs)
     vocab = topics.vocabulary(terms)
-    model, vectors, topic_terms = topics.lda_topics(topics.term_counts(terms, vocab), vocab, k=2, max_iter=100)
+    model, vectors, topic_terms = topics.lda_topics(topics.term_counts(terms, vocab), vocab, k=2)
+    assert {round(r[0], 6) for r in topic_terms.groupBy("topic").agg(F.sum("weight")).select("sum(weight)").collect()} == {1.0}
     silent = spark.createDataFrame([("o/silent", "__init__.py", "-")], docs.schema)  # a document without a term
     documents = docs.unionByName(silent).select("repo_name", "file_path")
     assigned = {r["repo_name"]: r for r in topics.topic_assignment(model, vectors, documents).collect()}
@@ -60,3 +64,25 @@ def test_lda_mixtures_sum_to_one_and_separate(spark):
     a = {assigned[f"o/a{i}"]["topic"] for i in range(len(GROUP_A))}
     b = {assigned[f"o/b{i}"]["topic"] for i in range(len(GROUP_B))}
     assert len(a) == 1 and len(b) == 1 and a != b
+
+
+def test_least_squares_stay_non_negative_and_optimal():
+    rng = np.random.default_rng(3)
+    h, x = rng.random((4, 30)), rng.random((50, 30))
+    w = topics._fit_non_negative(x @ h.T, h @ h.T, np.zeros((50, 4)))
+    slope = w @ (h @ h.T) - x @ h.T  # zero where positive, else upwards
+    assert (w >= 0).all() and np.abs(slope[w > 0]).max() < 1e-4 and slope[w == 0].min(initial=0) > -1e-4
+
+
+def test_digamma_is_the_slope_of_log_gamma():
+    for x in (0.01, 0.5, 1.0, 7.3, 400.0):
+        slope = (math.lgamma(x * (1 + 1e-5)) - math.lgamma(x * (1 - 1e-5))) / (2e-5 * x)
+        assert abs(float(topics._digamma(np.array(x))) - slope) < 1e-4 * max(1, abs(slope))
+
+
+def test_topics_of_no_documents(spark):
+    docs = corpus(spark).limit(0)
+    terms = topics.document_terms(docs)
+    vocab = topics.vocabulary(terms)
+    assert topics.lda_topics(topics.term_counts(terms, vocab), vocab)[2].count() == 0
+    assert topics.nmf_topics(topics.tfidf(docs, terms, vocab), vocab)[1].count() == 0
