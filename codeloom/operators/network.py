@@ -219,6 +219,31 @@ def core_numbers(edges: DataFrame, steps_per_round: int = 4) -> DataFrame:
             return cores
 
 
+def walk_shares(edges: DataFrame, starts: DataFrame, restart: float = 0.15, error: float = 5e-7, steps_per_round: int = 8) -> DataFrame:
+    """``walk, package, share``: the long-run share of steps that random walks spend at each vertex.
+
+    ``starts`` has distinct ``walk, package``. A walk steps to a neighbour in proportion to edge weight, or goes back
+    to one of its starts with the chance ``restart``, and always where no edge weighs anything (personalised PageRank).
+    Visits after ``n`` more steps add up to at most ``(1 - restart) ** n / restart``, so the number of steps follows
+    from the ``error`` allowed in all shares of a walk together.
+    """
+    weighted = adjacency(edges).where(F.col("weight") > 0).select("src", "dst", "weight")
+    total = weighted.groupBy("src").agg(F.sum("weight").alias("total"))
+    moves = cut_lineage(weighted.join(total, "src").select("src", "dst", ((1 - restart) * F.col("weight") / F.col("total")).alias("chance")))
+    sizes = starts.groupBy(F.col("walk").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    first = cut_lineage(starts.join(sizes, F.col("walk").eqNullSafe(F.col("of"))).select("walk", "package", (1 / F.col("n")).alias("visits")))
+    visits = first
+    # A share is off by at most twice the visits left out.
+    for step in range(1, math.ceil(math.log(restart * error / 2) / math.log(1 - restart)) + 1):
+        arrived = visits.withColumnRenamed("package", "src").join(moves, "src").select("walk", F.col("dst").alias("package"), (F.col("visits") * F.col("chance")).alias("visits"))
+        visits = arrived.unionByName(first).groupBy("walk", "package").agg(F.sum("visits").alias("visits"))
+        if step % steps_per_round == 0:
+            visits = cut_lineage(visits)
+    visits = cut_lineage(visits)
+    totals = visits.groupBy(F.col("walk").alias("of")).agg(F.sum("visits").alias("total"))
+    return visits.join(totals, F.col("walk").eqNullSafe(F.col("of"))).select("walk", "package", (F.col("visits") / F.col("total")).alias("share"))
+
+
 def modularity(edges: DataFrame, labels: DataFrame, resolution: float = 1.0, weight: str | None = None) -> DataFrame:
     """Newman modularity of ``labels(package, label)``: one row ``groups, modularity``.
 

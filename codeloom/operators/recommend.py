@@ -246,6 +246,18 @@ def recommend_by_jaccard_2hop(edges: DataFrame, n: int = 10) -> DataFrame:
     return found.select(F.col("owner").alias("seed"), "rank", F.col("similar").alias("package"), F.round("score", RANK_PLACES).alias("score"))
 
 
+def next_packages(shares: DataFrame, owned: DataFrame, n: int = 10) -> DataFrame:
+    """For each subject, the ``n`` packages outside its list that are tied to the list more than to packages at large.
+
+    ``shares`` has ``walk, package, share`` for a walk from each subject's list and for one from everywhere, whose
+    ``walk`` is null. ``owned`` has ``subject, package``. The score is the difference of the two shares.
+    """
+    general = shares.where("walk is null").select("package", F.col("share").alias("general"))
+    near = shares.where("walk is not null").select(F.col("walk").alias("subject"), "package", "share").join(general, "package")
+    new = near.join(owned, ["subject", "package"], "left_anti").select("subject", "package", (F.col("share") - F.col("general")).alias("score"))
+    return top_n_per_seed(new.where("score > 0"), n, seed="subject", round_output=False)
+
+
 def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> DataFrame:
     """For each file, the ``n`` graph vertices it does not import with the largest summed edge weight
     to the packages it does import (null weights count 0).

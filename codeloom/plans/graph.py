@@ -262,6 +262,17 @@ def watchlist_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
     )
 
 
+def subject_next_packages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """What to learn after each course subject: packages near its whole list in the graph, not merely popular ones."""
+    edges = graph_edges(spark, data_dir)
+    vertices = cut_lineage(co.graph_vertices(edges))
+    subjects = watchlist.watchlist_rows(tables.watchlist_raw(spark, data_dir)).select("subject", "package").distinct().join(vertices, "package", "left_semi")
+    owned = cut_lineage(subjects.select("subject", "package"))
+    everywhere = vertices.select(F.lit(None).cast("string").alias("walk"), "package")
+    shares = cut_lineage(network.walk_shares(edges, owned.withColumnRenamed("subject", "walk").unionByName(everywhere)))
+    return recommend.next_packages(shares, owned, n)
+
+
 def pair_occurrence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file and pair; also written as ``package1 TAB package2`` text lines."""
     pairs = cut_lineage(co.basket_pairs(co.line_baskets(parsed_baskets(spark, data_dir))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.operators import cooccurrence as co
-from codeloom.operators import extract, recommend, sequences, trends
+from codeloom.operators import extract, recommend, sequences, trends, turning_points
 from codeloom.plans.graph import GRAPH_EDGES_CTE, graph_edges
 from codeloom.sources import stores, tables, watchlist
 from codeloom.workspace import cut_lineage, new_run_dir
@@ -116,6 +116,11 @@ def trend_unpivot(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return trends.trend_unpivot(trends.trend_matrix(monthly, top))
 
 
+def package_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months from which a package's share of all new adoptions stays at another level."""
+    return turning_points.turning_points(trends.monthly_counts(trends.select_dates(daily_counts(spark, data_dir)), "null"))
+
+
 def package_adoption_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.adoption_growth(daily_counts(spark, data_dir))
 
