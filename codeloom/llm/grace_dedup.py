@@ -111,7 +111,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     kept = distinct_texts(docs).select(F.col("text").alias("kept_text"), "keep_id", F.sha2("text", 256).alias("kept_digest"))
     others = [F.col(c) for c in docs.columns if c != "text"]
-    rows = docs.select("doc_id", digest, F.struct(*others, F.col("text").isNull().alias("no text")).alias("row")).dropDuplicates(["doc_id", "digest"])
+    rows = docs.select("doc_id", digest, F.struct(*others).alias("row"), F.col("text").isNull().alias("empty")).dropDuplicates(["doc_id", "digest"])
     found = kept.join(rows, (F.col("kept_digest") == F.col("digest")) & F.col("keep_id").eqNullSafe(F.col("doc_id")))
-    text = F.when(~F.col("row")["no text"], F.col("kept_text")).alias("text")
+    text = F.when(~F.col("empty"), F.col("kept_text")).alias("text")
     return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
