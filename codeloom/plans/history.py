@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.operators import similar_sets, trends, versions
+from codeloom.operators import similar_sets, suggestions, trends, versions
 from codeloom.plans.trends import FILE_BASKETS_CTE, baskets
-from codeloom.sources import tables
-from codeloom.workspace import cut_lineage
+from codeloom.sources import stores, tables
+from codeloom.workspace import cut_lineage, new_run_dir
+
+log = logging.getLogger(__name__)
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +44,27 @@ def package_spread_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.package_spread_by_authors(tables.commit_log(spark, data_dir), baskets(spark, data_dir))
 
 
+def _package_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``owner, item``: each repository with the packages that its files import."""
+    return baskets(spark, data_dir).select(F.col("repo_name").alias("owner"), F.explode("packages").alias("item")).distinct()
+
+
+def repo_package_suggestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Packages that each repository lacks, learned from what all repositories use together.
+
+    How often the suggestions and plain popularity find packages held back for a test is saved beside the run's other
+    files and logged.
+    """
+    owned = cut_lineage(_package_sets(spark, data_dir))
+    report = stores.stage_table(suggestions.held_out_hits(owned, n), f"{new_run_dir(spark, 'package_suggestions')}/report")
+    for r in report.collect():
+        log.info("%s suggestions: %d of %d held-out packages found", r["method"], r["hits"], r["owners"])
+    return suggestions.suggest(owned, n).select(F.col("owner").alias("repo_name"), "rank", F.col("item").alias("package"), "score")
+
+
 def repo_similar_repositories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each repository, those with the most similar package sets."""
-    owned = baskets(spark, data_dir).select(F.col("repo_name").alias("owner"), F.explode("packages").alias("item")).distinct()
+    owned = _package_sets(spark, data_dir)
     found = similar_sets.most_similar(owned, n)
     return found.select(F.col("owner").alias("repo_name"), "rank", F.col("similar").alias("similar_repo"), "common", "score")
 
