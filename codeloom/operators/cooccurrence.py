@@ -199,10 +199,15 @@ def graph_edges(file_packages: DataFrame, min_count: int = MIN_PAIR_COUNT) -> Da
     scaling bounds, cut points), so each is materialised once in the checkpoint folder; they are
     aggregates, far smaller than the baskets they come from.
     """
+    return cut_lineage(unsaved_graph_edges(file_packages, min_count))
+
+
+def unsaved_graph_edges(file_packages: DataFrame, min_count: int = MIN_PAIR_COUNT) -> DataFrame:
+    """As :func:`graph_edges`, for callers that write the edges themselves before they read them."""
     nodes = cut_lineage(node_counts(file_packages))
     kept = cut_lineage(kept_edge_counts(file_packages, nodes, min_count))
     scored = cut_lineage(npmi_edges(nodes, kept))
-    return cut_lineage(scaled_graph_edges(scored))
+    return scaled_graph_edges(scored)
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:

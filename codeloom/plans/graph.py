@@ -133,9 +133,8 @@ def package_recommendations(spark: SparkSession, data_dir: str, seeds=None, n: i
 
 def save_graph(spark: SparkSession, data_dir: str) -> str:
     """Build the graph once and save its vertices and edges; returns the folder that lookups read."""
-    edges = graph_edges(spark, data_dir)
     path = new_run_dir(spark, "graph")
-    stores.save_graph(co.graph_vertices(edges), edges, path)
+    stores.save_graph(co.unsaved_graph_edges(file_packages_of_export(spark, data_dir)), path)
     return path
 
 

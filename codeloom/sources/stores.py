@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeloom.operators.cooccurrence import graph_vertices
+
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Save a stage as Parquet and continue from the saved copy, which cuts the lineage."""
@@ -24,10 +26,10 @@ def load_daily_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_graph(vertices: DataFrame, edges: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Save the attributed graph as two Parquet tables, ``vertices`` and ``edges``."""
-    vertices.write.mode("overwrite").parquet(f"{path}/vertices")
-    edges.write.mode("overwrite").parquet(f"{path}/edges")
+def save_graph(edges: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Save the graph as two Parquet tables, ``edges`` and the ``vertices`` at their ends, which are read from the saved edges."""
+    saved = stage_table(edges, f"{path}/edges")
+    graph_vertices(saved).write.mode("overwrite").parquet(f"{path}/vertices")
     return load_graph(edges.sparkSession, path)
 
 
