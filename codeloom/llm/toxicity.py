@@ -1,11 +1,12 @@
 """Toxicity by the nearest labelled examples.
 
-Documents are compared by TF-IDF over terms that labelled examples tie to toxicity: whole words and word
-beginnings, which also catch inflected and compound forms. The index holds the examples in blocks, with the
-largest weight of each term in a block. These give a bound on the cosine of any example in the block, so the
-search visits blocks by falling bound and stops when no other can reach the nearest found; the result is exact.
-Neighbours vote with their squared cosine. Leaving each example out in turn shows which share of votes goes
-with which share of toxic documents, and that curve turns votes into scores.
+Documents are compared by TF-IDF over the terms of the labelled examples: whole words and word beginnings, which
+also catch inflected and compound forms. Each term's weight grows with the evidence that its toxic share exceeds
+that of all examples; terms whose share does not exceed it weigh nothing. The inverted index holds the examples
+in blocks, with the largest weight of each term in a block. These give a bound on the cosine of any example in the
+block, so a document skips every block that can't reach its nearest found; the result is exact. Neighbours vote
+with their squared cosine. Leaving each example out in turn shows which share of votes goes with which share of
+toxic documents, and that curve turns votes into scores.
 """
 
 from __future__ import annotations
@@ -20,166 +21,220 @@ from pyspark.sql import functions as F
 from codeloom.llm.words import Words, slices
 from codeloom.workspace import cut_lineage
 
-BEGINNINGS = (4, 5, 6, 8)
+BEGINNING = 5
 BLOCK = 64
 NEIGHBOURS = 15
+#: Terms that at least this share of the examples hold are stored as full rows, all others as posting lists.
+COMMON = 1 / 16
+#: Documents that are searched together, and the unit in which cosines are compared.
+TOGETHER, UNIT = 128, 1e-5
 
 
 def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The terms of all texts and the text each belongs to."""
     words = Words(texts, lower=True)
-    terms = np.concatenate([words.hashes, *(words.prefixes(k) for k in BEGINNINGS)])
-    return terms.view(np.int64), np.tile(np.repeat(np.arange(len(texts)), np.diff(words.first)), 1 + len(BEGINNINGS))
+    terms = np.concatenate([words.hashes, words.prefixes(BEGINNING)])
+    return terms.view(np.int64), np.tile(np.repeat(np.arange(len(texts)), np.diff(words.first)), 2)
 
 
-def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term, how many toxic and other documents of a batch hold it."""
-    for batch in batches:
-        texts, toxic = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), dtype=np.int64)
-        for a, b in slices([len(t or "") for t in texts]):
-            terms, text = _terms(texts[a:b])
-            order = np.lexsort((text, terms))
-            terms, text = terms[order], text[order]
-            first = np.ones(len(terms), dtype=bool)
-            first[1:] = (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])
-            terms, marks = terms[first], toxic[a:b][text[first]]
-            each, at = np.unique(terms, return_index=True)
-            if len(each):
-                yield pa.RecordBatch.from_pydict({"term": each, "bad": np.add.reduceat(marks, at), "good": np.add.reduceat(1 - marks, at)})
-
-
-def _counts(texts: list[str | None], terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the places in ``terms`` (ascending) of those it holds, and how often."""
+def _counts(texts: list[str | None], terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of texts: how many, and per text and term it holds the text, the place in ``terms`` (ascending) and how often."""
     for a, b in slices([len(t or "") for t in texts]):
         found, text = _terms(texts[a:b])
         place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
         known = terms[place] == found
         pairs, n = np.unique(text[known] * len(terms) + place[known], return_counts=True)
-        cuts = np.searchsorted(pairs, np.arange(b - a + 1) * len(terms))
-        for i, j in zip(cuts, cuts[1:], strict=False):
-            yield pairs[i:j] % len(terms), n[i:j]
+        yield b - a, pairs // len(terms), pairs % len(terms), n
+
+
+def toxic_excess(row: np.ndarray, place: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Standard deviations by which each term's toxic examples, less one, exceed the number expected by chance; at least 0.
+
+    One is taken off because a term that a single example holds says nothing about others.
+    """
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    n, bad = np.bincount(place), np.bincount(place, toxic[row])
+    return np.maximum(0, bad - 1 - n * share) / np.sqrt(n * share * (1 - share))
 
 
 class ExampleIndex:
-    """Labelled examples by term, in blocks, with the largest weight of each term per block."""
+    """Labelled examples by term, in blocks, with the largest weight of each term per block.
+
+    ``row``, ``place`` and ``count`` say how often an example holds a term; ``term_weight`` has one value per term.
+    """
 
-    def __init__(self, idf: np.ndarray, rows: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray, toxic: np.ndarray):
-        self.idf = idf
-        held = np.array([len(places) > 0 for places, _ in rows], dtype=bool)
+    def __init__(self, term_weight: np.ndarray, row: np.ndarray, place: np.ndarray, count: np.ndarray, ids: np.ndarray, toxic: np.ndarray):
         self.base = (toxic.sum() + 1) / (len(toxic) + 2)
+        held = np.bincount(row, minlength=len(ids)) > 0
         self.without = (toxic[~held].sum() + self.base) / ((~held).sum() + 1)
+        self.term_weight = term_weight
+        weight = self.weigh(row, place, count, len(ids))
         # Examples with the same strongest term share a block, which keeps the bounds low.
-        vectors = [self.vector(*row) for row in rows if len(row[0])]
-        order = sorted(range(len(vectors)), key=lambda i: int(vectors[i][0][vectors[i][1].argmax()]))
-        self.ids, self.toxic = ids[held][order], toxic[held][order].astype(np.float64)
-        self.blocks = np.zeros((-(-len(order) // BLOCK), len(idf), BLOCK), dtype=np.float32)
-        for i, source in enumerate(order):
-            places, weights = vectors[source]
-            self.blocks[i // BLOCK, places, i % BLOCK] = weights
-        self.most = self.blocks.max(axis=2) if len(order) else np.zeros((0, len(idf)), dtype=np.float32)
-        votes = np.array([self.vote(*vectors[source], but=i)[0] for i, source in enumerate(order)])
-        self.curve = self._calibrate(votes)
-
-    def vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (1 + np.log(counts)) * self.idf[places]
-        return places, (weights / np.sqrt((weights**2).sum())).astype(np.float32)
-
-    def nearest(self, places: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples with a positive cosine, and their cosines; ties go to the earlier example."""
-        bounds = self.most[:, places] @ weights
-        found, cosines = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-6:
-                break
-            cosine = weights @ self.blocks[block][places]
-            at = np.flatnonzero(cosine > 0)
-            at = at[block * BLOCK + at != but]
-            found, cosines = np.concatenate([found, block * BLOCK + at]), np.concatenate([cosines, cosine[at]])
-            best = np.lexsort((found, -cosines))[:NEIGHBOURS]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
-
-    def vote(self, places: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        found, cosines = self.nearest(places, weights, but)
+        strongest = np.full(len(ids), len(term_weight))
+        by_weight = np.lexsort((-place, weight))
+        strongest[row[by_weight]] = place[by_weight]
+        order = np.argsort(strongest, kind="stable")[: held.sum()]
+        to = np.zeros(len(ids), dtype=np.int64)
+        to[order] = np.arange(len(order))
+        self.ids, self.size = ids[order], -(-len(order) // BLOCK) * BLOCK
+        self.toxic = np.zeros(self.size)
+        self.toxic[: len(order)] = toxic[order]
+
+        often = np.bincount(place, minlength=len(term_weight)) >= COMMON * len(ids)
+        self.full_row = np.where(often, np.cumsum(often) - 1, -1)
+        self.full = np.zeros((self.size // BLOCK, int(often.sum()), BLOCK), dtype=np.float32)
+        common = often[place]
+        self.full[to[row[common]] // BLOCK, self.full_row[place[common]], to[row[common]] % BLOCK] = weight[common]
+        self.most = np.ascontiguousarray(self.full.max(axis=2).T)
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(place[rare], kind="stable")]
+        self.start = np.searchsorted(place[rare], np.arange(len(term_weight) + 1))
+        self.example, self.weight = to[row[rare]].astype(np.int32), weight[rare]
+        self.curve = self._calibrate(to[row], place, weight)
+
+    def weigh(self, row: np.ndarray, place: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+        """Weights of terms, scaled so that each text's vector has length one."""
+        weight = (1 + np.log(count)) * self.term_weight[place]
+        return (weight / np.sqrt(np.bincount(row, weight**2, n))[row]).astype(np.float32)
+
+    def nearest(self, n: int, row: np.ndarray, place: np.ndarray, weight: np.ndarray, but: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of ``n`` texts and their cosines, 0 where there is none; ties go to the earlier example.
+
+        ``but`` names one example per text to leave out.
+        """
+        asked = np.zeros((n, len(self.most)), dtype=np.float32)
+        common = self.full_row[place] >= 0
+        asked[row[common], self.full_row[place[common]]] = weight[common]
+        # Posting lists of rare terms are short: their part of each cosine is summed at once.
+        length = self.start[place + 1] - self.start[place]
+        at = np.repeat(self.start[place] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        rare = np.bincount(np.repeat(row * self.size, length) + self.example[at], np.repeat(weight, length) * self.weight[at], n * self.size)
+        rare = rare.astype(np.float32).reshape(n, self.size)
+        bounds = asked @ self.most + rare.reshape(n, -1, BLOCK).max(axis=2)
+        cosines = np.zeros((n, self.size), dtype=np.float32)
+
+        def visit(block: int, who: np.ndarray) -> None:
+            span = slice(block * BLOCK, (block + 1) * BLOCK)
+            cosines[who, span] = asked[who] @ self.full[block] + rare[who, span]
+            bounds[who, block] = 0
+            if but is not None:
+                cosines[np.arange(n), but] = 0
+
+        def floor() -> np.ndarray:
+            # The largest of every four examples: that many different ones are at least as near as the last of these.
+            most = cosines.reshape(n, -1, 4).max(axis=2)
+            return np.maximum(np.partition(most, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] - 2 * UNIT, 0)
+
+        best = bounds.argmax(axis=1)
+        for block in np.unique(best):
+            visit(block, np.flatnonzero(best == block))
+        least = floor()
+        for i, block in enumerate(np.argsort(-bounds.sum(axis=0), kind="stable")):
+            if i in (4, 16):
+                least = floor()
+            who = np.flatnonzero(bounds[:, block] > least)
+            if len(who):
+                visit(block, who)
+        rank = np.rint(cosines / UNIT).astype(np.int64) * self.size - np.arange(self.size)
+        found = np.argpartition(-rank, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
+        found = np.take_along_axis(found, np.argsort(-np.take_along_axis(rank, found, 1), axis=1), 1)
+        return found, np.take_along_axis(cosines, found, 1)
+
+    def votes(self, n: int, row: np.ndarray, place: np.ndarray, weight: np.ndarray, but: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The toxic share of each text's votes, and its nearest examples with their cosines."""
+        cuts = np.searchsorted(row, np.arange(0, n + TOGETHER, TOGETHER))
+        parts = []
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            first = i * TOGETHER
+            few = min(TOGETHER, n - first)
+            parts.append(self.nearest(few, row[a:b] - first, place[a:b], weight[a:b], None if but is None else but[first : first + few]))
+        found, cosines = (np.concatenate(p) for p in zip(*parts, strict=True))
         say = cosines.astype(np.float64) ** 2
-        return (say @ self.toxic[found] + 0.1 * self.base) / (say.sum() + 0.1), found, cosines
+        return ((say * self.toxic[found]).sum(axis=1) + 0.1 * self.base) / (say.sum(axis=1) + 0.1), found, cosines
 
-    def _calibrate(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _calibrate(self, row: np.ndarray, place: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mean votes and toxic shares of groups of examples with like votes, made to rise."""
-        if not len(votes):
+        n = len(self.ids)
+        if not n:
             return np.array([0.0]), np.array([self.base])
-        groups = np.array_split(np.argsort(votes, kind="stable"), min(20, -(-len(votes) // 10)))
+        order = np.argsort(row, kind="stable")
+        votes, _, _ = self.votes(n, row[order], place[order], weight[order], but=np.arange(n))
+        groups = np.array_split(np.argsort(votes, kind="stable"), min(50, -(-n // 10)))
         share = np.array([(self.toxic[g].sum() + self.base) / (len(g) + 1) for g in groups])
         return np.array([votes[g].mean() for g in groups]), np.maximum.accumulate(share)
 
-    def score(self, places: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """The probability of toxicity and the three nearest examples as evidence."""
-        if not len(places):
-            return float(self.without), []
-        vote, found, _ = self.vote(*self.vector(places, counts))
-        return float(np.interp(vote, *self.curve)), self.ids[found[:3]].tolist()
+    def score(self, n: int, row: np.ndarray, place: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+        """The probability of toxicity of ``n`` texts, and the three nearest examples of each as evidence."""
+        if not len(self.ids):
+            return np.full(n, self.without), [[]] * n
+        votes, found, cosines = self.votes(n, row, place, self.weigh(row, place, count, n))
+        scores = np.where(np.bincount(row, minlength=n) > 0, np.interp(votes, *self.curve), self.without)
+        return scores, [self.ids[f[c > 0]].tolist() for f, c in zip(found[:, :3], cosines[:, :3], strict=True)]
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each example and how often it holds them, as packed numbers."""
+    for batch in batches:
+        counted = [np.unique(_terms([text])[0], return_counts=True) for text in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column(0), "toxic": batch.column(1),
+            "terms": pa.array([t.tobytes() for t, _ in counted], pa.binary()), "counts": pa.array([n.astype(np.int64).tobytes() for _, n in counted], pa.binary()),
+        })
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_examples: int = 5000, max_terms: int = 1024) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_examples: int = 5000) -> DataFrame:
     """``doc_id, score, evidence`` for every row of ``docs`` by its whole text.
 
     ``labels`` has ``doc_id, toxic``; ``usable`` restricts which doc_ids may serve as examples. At most
-    ``max_examples`` documents do, those with the smallest seeded hash of their id, over the ``max_terms``
-    terms most tied to toxicity; document frequencies come from all documents. A null or empty text, like any
-    without such terms, gets the toxic share of examples without them. With no usable label the score is 0.
+    ``max_examples`` documents do, those with the smallest seeded hash of their id, by their whole texts;
+    document frequencies come from all documents. A null or empty text, like any without a term that weighs
+    something, gets the toxic share of such examples. With no usable label the score is 0.
     """
     known = labels.filter("doc_id is not null and toxic is not null").filter(F.lit(True) if usable is None else usable)
-    sample = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id", F.lit("example")), "doc_id").limit(max_examples)
-    examples = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]))
-    bad, good = (examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first() or (0, 0))
-    schema = "doc_id long, score double, evidence array<long>"
+    sample = known.groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic")).orderBy(F.xxhash64("doc_id", F.lit("example")), "doc_id").limit(max_examples)
+    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
+    # At most max_examples rows, without their texts.
+    held = cut_lineage(examples.mapInArrow(_example_terms, "doc_id long, toxic long, terms binary, counts binary")).orderBy("doc_id").collect()
+    ids, toxic = np.array([r["doc_id"] for r in held], dtype=np.int64), np.array([r["toxic"] for r in held], dtype=np.int64)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if not bad or not good:
-        return rows.select("doc_id", F.lit(1.0 if bad else 0.0).alias("score"), F.array().cast("array<long>").alias("evidence"))
-
-    counted = examples.select("text", "toxic").mapInArrow(_label_counts, "term long, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    # Standard deviations by which the toxic share of a term's documents exceeds that of all.
-    share = bad / (bad + good)
-    n = F.col("bad") + F.col("good")
-    excess = (F.col("bad") - n * share) / F.sqrt(n * share * (1 - share))
-    tied = counted.filter((F.col("bad") >= 3) & (excess > 4)).orderBy(excess.desc(), "term").limit(max_terms).select("term")
-    terms = np.array(sorted(r["term"] for r in tied.collect()), dtype=np.int64)
+    if toxic.all() or not toxic.any():
+        return rows.select("doc_id", F.lit(1.0 if len(toxic) and toxic.all() else 0.0).alias("score"), F.array().cast("array<long>").alias("evidence"))
+
+    each = [np.frombuffer(r["terms"], dtype=np.int64) for r in held]
+    row = np.repeat(np.arange(len(held)), [len(t) for t in each])
+    count = np.concatenate([np.frombuffer(r["counts"], dtype=np.int64) for r in held])
+    terms, place = np.unique(np.concatenate(each), return_inverse=True)
+    excess = toxic_excess(row, place, toxic)
+    telling = excess > 0
+    row, place, count = (x[telling[place]] for x in (row, (np.cumsum(telling) - 1)[place], count))
+    terms, excess = terms[telling], excess[telling]
     if not len(terms):
-        return rows.select("doc_id", F.lit(share).alias("score"), F.array().cast("array<long>").alias("evidence"))
+        return rows.select("doc_id", F.lit(float(toxic.mean())).alias("score"), F.array().cast("array<long>").alias("evidence"))
+    shared = docs.sparkSession.sparkContext.broadcast(terms)  # 8 bytes a term of the examples
 
     def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = np.zeros(len(terms), dtype=np.int64), 0
-        for batch in batches:
-            for places, _ in _counts(batch.column(0).to_pylist(), terms):
-                held[places] += 1
-            total += batch.num_rows
-        yield pa.RecordBatch.from_pydict({"place": np.arange(len(terms) + 1), "n": np.append(held, total)})
-
-    frequencies = rows.select("text").mapInArrow(holding, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
-    n_docs = {r["place"]: r["n"] for r in frequencies}
-    idf = np.log((1 + n_docs[len(terms)]) / (1 + np.array([n_docs[i] for i in range(len(terms))]))) + 1
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = np.zeros(len(shared.value) + 1, dtype=np.int64), 0
         for batch in batches:
-            found = list(_counts(batch.column(1).to_pylist(), terms))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "toxic": batch.column(2),
-                "places": pa.array([p.tolist() for p, _ in found], pa.list_(pa.int64())), "counts": pa.array([c.tolist() for _, c in found], pa.list_(pa.int64())),
-            })
-
-    held = examples.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(
-        vectors, "doc_id long, toxic long, places array<long>, counts array<long>"
-    ).orderBy("doc_id").collect()
+            for n, _, places, _ in _counts(batch.column(0).to_pylist(), shared.value):
+                held[:-1] += np.bincount(places, minlength=len(held) - 1)
+                total += n
+        held[-1] = total
+        at = np.flatnonzero(held)
+        yield pa.RecordBatch.from_pydict({"place": at, "n": held[at]})
+
+    frequencies = rows.select("text").mapInArrow(holding, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    n_docs = np.zeros(len(terms) + 1)
+    n_docs[frequencies["place"].to_numpy()] = frequencies["n"].to_numpy()
     index = docs.sparkSession.sparkContext.broadcast(ExampleIndex(
-        idf, [(np.array(r["places"], dtype=np.int64), np.array(r["counts"], dtype=np.int64)) for r in held],
-        np.array([r["doc_id"] for r in held]), np.array([r["toxic"] for r in held]),
-    ))  # max_examples x max_terms numbers at most
+        excess * (np.log((1 + n_docs[-1]) / (1 + n_docs[:-1])) + 1), row, place, count, ids, toxic,
+    ))  # the terms of max_examples documents
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [index.value.score(*row) for row in _counts(batch.column(1).to_pylist(), terms)]
+            scored = [index.value.score(*found) for found in _counts(batch.column(1).to_pylist(), shared.value)]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "score": pa.array([s for s, _ in scored], pa.float64()), "evidence": pa.array([e for _, e in scored], pa.list_(pa.int64())),
+                "doc_id": batch.column(0), "score": pa.array([s for scores, _ in scored for s in scores.tolist()], pa.float64()),
+                "evidence": pa.array([e for _, evidence in scored for e in evidence], pa.list_(pa.int64())),
             })
 
-    return rows.mapInArrow(score, schema)
+    return rows.mapInArrow(score, "doc_id long, score double, evidence array<long>")
