@@ -3,10 +3,11 @@
 Patterns find assignments (``password = ...``), access keys and long hexadecimal strings. Other long strings
 without white space are candidates. For each, the encoding is inferred from its characters, and four tests
 compare it with random text in that encoding: chi-squared tests of its character classes and of how evenly it
-uses the alphabet, the number of changes between classes, and the correlation of neighbouring characters. A string that fits random text
-still has to be unlike ordinary names and words, which rarely change class. The probability of as many
-changes in an ordinary name is held against a false-discovery limit for all candidates of a text, where
-longer strings, which carry more evidence, get a larger share of the limit.
+uses the alphabet, the number of changes between classes, and the correlation of neighbouring characters.
+A secret also has to be unlike ordinary names and words, which rarely change class. The probability of as many
+changes in an ordinary name is held against a false-discovery limit for all candidates of a text. The limit is
+shared out by weight: longer strings carry more evidence and get more, and strings get less the worse they fit
+random text.
 """
 
 from __future__ import annotations
@@ -41,62 +42,69 @@ ENCODINGS = (
     (re.compile(r"[A-Za-z0-9+/_-]+"), (10 / 64, 26 / 64, 26 / 64, 2 / 64), _DIGITS + _LOWER + _UPPER + "+/"),
 )
 _SAME_SIGN = str.maketrans("-_", "+/")
-#: How often neighbouring characters of ordinary names differ in class, and the tests' limit in standard deviations.
-NAME_CHANGES, LIMIT = 0.12, 3.0
+#: How often neighbouring characters of ordinary names differ in class.
+NAME_CHANGES = 0.12
 
 
 def _classes(s: str) -> list[int]:
     return [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in s]
 
 
-def _fits(counts: list[int], shares: Sequence[float]) -> bool:
-    """Whether a chi-squared test finds the counts near their expected shares."""
+def _chi_squared(counts: list[int], shares: Sequence[float]) -> float:
+    """Bound on the log probability that random text is at least as far from the expected shares."""
     n, free = sum(counts), len(shares) - 1
-    return sum((c - n * p) ** 2 / (n * p) for c, p in zip(counts, shares, strict=True)) <= free + LIMIT * math.sqrt(2 * free)
+    x = sum((c - n * p) ** 2 / (n * p) for c, p in zip(counts, shares, strict=True))
+    return 0.0 if x <= free else (free - x + free * math.log(x / free)) / 2
 
 
-def uses_evenly(s: str, alphabet: str) -> bool:
-    """Whether ``s`` uses all of ``alphabet`` alike; short strings pool characters until each pool expects five."""
+def _normal(deviations: float) -> float:
+    """Bound on the log probability of at least so many standard deviations to either side."""
+    return min(0.0, math.log(2) - deviations**2 / 2)
+
+
+def even_use(s: str, alphabet: str) -> float:
+    """Whether ``s`` uses all of ``alphabet`` alike, as a log probability; short strings pool characters until each pool expects five."""
     size = len(alphabet)
     pools = max(2, min(size, len(s) // 5))
     # Every pool takes characters from all over the alphabet, so that it does not repeat the test of classes.
     counts = Counter(s.translate(_SAME_SIGN) if size == 64 else s if size == 62 else s.lower())
     pooled = [sum(counts[c] for c in alphabet[k::pools]) for k in range(pools)]
-    return _fits(pooled, [len(alphabet[k::pools]) / size for k in range(pools)])
+    return _chi_squared(pooled, [len(alphabet[k::pools]) / size for k in range(pools)])
 
 
-def looks_random(s: str) -> bool:
-    """Whether ``s`` passes all four tests for random text in its encoding."""
+def random_fit(s: str) -> float:
+    """The log probability that random text in the encoding of ``s`` fares as badly in the worst of the four tests."""
     shares, alphabet = next((shares, alphabet) for pattern, shares, alphabet in ENCODINGS if pattern.fullmatch(s))
     n, classes = len(s), _classes(s)
     if len(shares) == 2:
         classes = [min(c, 1) for c in classes]
     counts = [classes.count(k) for k in range(len(shares))]
-    if not _fits(counts, shares) or not uses_evenly(s, alphabet):
-        return False
     same = sum((c / n) ** 2 for c in counts)
     changes = sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    if abs(changes - (n - 1) * (1 - same)) > LIMIT * math.sqrt(max(1e-9, (n - 1) * same * (1 - same))):
-        return False
+    runs = (changes - (n - 1) * (1 - same)) / math.sqrt(max(1e-9, (n - 1) * same * (1 - same)))
     codes = [ord(c) for c in s]
     mean = sum(codes) / n
     spread = sum((c - mean) ** 2 for c in codes)
     serial = sum((a - mean) * (b - mean) for a, b in zip(codes, codes[1:], strict=False)) / spread if spread else 1.0
-    return abs(serial) * math.sqrt(n) <= LIMIT
+    worst = min(_chi_squared(counts, shares), even_use(s, alphabet), _normal(runs), _normal(serial * math.sqrt(n)))
+    return min(0.0, worst + math.log(4))
 
 
-def name_probability(s: str) -> float:
-    """The probability that an ordinary name of this length changes character class as often as ``s``."""
+def name_fit(s: str) -> float:
+    """The log probability that an ordinary name of this length changes character class as often as ``s``."""
     classes = _classes(s)
     n, changes = len(s) - 1, sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    total = 0.0
-    for k in range(changes, n + 1):
-        ways = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
-        part = math.exp(ways + k * math.log(NAME_CHANGES) + (n - k) * math.log1p(-NAME_CHANGES))
+    if changes <= n * NAME_CHANGES:
+        return 0.0
+    ways = math.lgamma(n + 1) - math.lgamma(changes + 1) - math.lgamma(n - changes + 1)
+    first = ways + changes * math.log(NAME_CHANGES) + (n - changes) * math.log1p(-NAME_CHANGES)
+    total = part = 1.0
+    for k in range(changes, n):
+        part *= (n - k) / (k + 1) * NAME_CHANGES / (1 - NAME_CHANGES)
         total += part
-        if k > n * NAME_CHANGES and part <= total * 1e-17:
+        if part <= total * 1e-17:
             break  # the rest is smaller still
-    return min(1.0, total)
+    return min(0.0, first + math.log(total))
 
 
 def find_secrets(text: str | None, false_share: float = 0.01) -> list[tuple[str, int, int]]:
@@ -112,10 +120,9 @@ def find_secrets(text: str | None, false_share: float = 0.01) -> list[tuple[str,
     strings = [m for m in _CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in found)]
     total = sum(len(m[0]) for m in strings)
     # Weighted step-up rule: the largest rank whose weighted probability stays under its part of the limit.
-    scored = sorted(
-        (name_probability(m[0]) * total / (len(m[0]) * len(strings)), m.span()) for m in strings if looks_random(m[0])
-    )
-    last = max((i for i, (p, _) in enumerate(scored, start=1) if p <= false_share * i / len(strings)), default=0)
+    # Weights are a string's share of the length times its fit to random text; they add up to the number of strings at most.
+    scored = sorted((name_fit(m[0]) - random_fit(m[0]) - math.log(len(m[0]) * len(strings) / total), m.span()) for m in strings)
+    last = max((i for i, (p, _) in enumerate(scored, start=1) if p <= math.log(false_share * i / len(strings))), default=0)
     found += [("random", *span) for _, span in scored[:last]]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
