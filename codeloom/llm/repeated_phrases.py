@@ -6,9 +6,9 @@ A passage is ``PASSAGE`` consecutive words. Any two equal passages hold the same
 1. Documents are dealt to shards, and each shard lists the smallest phrase of every passage.
 2. Spark confirms the phrases that recur anywhere.
 3. Each shard compiles its own confirmed phrases to an Aho-Corasick automaton over words and streams its
-   documents through it. Passages whose smallest phrase is found are the candidates.
-4. Spark finds the first place of every candidate passage.
-5. Each shard removes the words of all passages that also start earlier.
+   documents through it. It locates every passage whose smallest phrase is confirmed.
+4. Spark finds the first document of every located passage.
+5. Each shard removes the words of the located passages that also start earlier. It looks at no others.
 
 A shard's automaton never exceeds its own text. A passage that a third of all documents share leaves a shard once,
 not once per document.
@@ -88,7 +88,7 @@ def _phrases(table: pa.Table) -> pa.Table:
 
 
 PHRASES = pa.schema([("phrase", pa.int64()), ("shard", pa.int32()), ("row", pa.int32()), ("at", pa.int32()), ("twice", pa.bool_())])
-PASSAGES = pa.schema([("passage", pa.int64()), ("check", pa.int32()), ("doc_id", pa.int64())])
+PASSAGES = pa.schema([("passage", pa.int64()), ("check", pa.int32()), ("doc_id", pa.int64()), ("located", pa.binary())])
 
 
 def _keys(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +106,19 @@ def _letters(words: Words) -> str:
     return (words.hashes >> np.uint64(40)).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
 
 
-def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
-    """The first document in a shard for every passage whose smallest phrase is confirmed."""
+def _runs(places: np.ndarray) -> bytes:
+    """Ascending numbers as runs of consecutive ones: where each run starts and ends."""
+    ends = np.flatnonzero(np.diff(places) != 1)
+    first, last = np.concatenate([[0], ends + 1]), np.concatenate([ends, [len(places) - 1]])
+    return np.column_stack([places[first], places[last] + 1]).astype(np.int64).tobytes() if len(places) else b""
+
+
+def _locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
+    """Every passage of a shard whose smallest phrase is confirmed.
+
+    There is one row per passage with its first document in the shard, and one row without a passage that lists the
+    places of all occurrences, counted in words from the start of the shard.
+    """
     if not phrases.num_rows or not docs.num_rows:
         return PASSAGES.empty_table()
     ids, texts = _ordered(docs)
@@ -122,6 +133,7 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
             automaton.add_word(letters[at : at + LETTERS * PHRASE])
     automaton.make_automaton()
     found: list[tuple[np.ndarray, ...]] = []
+    passed = 0
     for first, words, starts in _read(texts):
         letters, n = _letters(words), max(0, len(words.hashes) - PHRASE + 1)
         ends = np.fromiter((end for end, _ in automaton.iter(letters)), dtype=np.int64) + 1
@@ -134,33 +146,57 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
             least_known = _least(np.where(known, phrases, np.uint64(0xFFFFFFFFFFFFFFFF)), PASSAGE - PHRASE + 1)
             starts = starts[least[starts] == least_known[starts]]
         text = np.searchsorted(words.first, starts, side="right") - 1
-        found.append((*_keys(words, starts), text + first))
-    passage, check, row = (np.concatenate(x) for x in zip(*found, strict=True))
+        found.append((*_keys(words, starts), text + first, starts + passed))
+        passed += len(words.hashes)
+    passage, check, row, places = (np.concatenate(x) for x in zip(*found, strict=True))
     _, once = np.unique(passage, return_index=True)
-    return pa.Table.from_pydict({
+    firsts = pa.Table.from_pydict({
         "passage": passage[once], "check": check[once], "doc_id": pa.array(ids, pa.int64()).take(pa.array(row[once])),
+        "located": pa.nulls(len(once), pa.binary()),
     }, schema=PASSAGES)
+    everywhere = pa.Table.from_pydict({"passage": [None], "check": [docs["shard"][0].as_py()], "doc_id": [ids[0]], "located": [_runs(places)]}, schema=PASSAGES)
+    return pa.concat_tables([firsts, everywhere])
 
 
 KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
-def _remove(docs: pa.Table, earlier: pa.Table) -> pa.Table:
-    """Drop the words of passages that start earlier, in this shard or, by ``earlier``, in another."""
+def _located(texts: list[str | None], runs: np.ndarray) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of a few texts at a time, and where the located passages start in them.
+
+    No run reaches from one text into the next, because a text's last words start no passage.
+    """
+    passed = 0
+    for a, b in slices([len(t or "") for t in texts]):
+        words = Words(texts[a:b])
+        edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+        inside = runs[(runs[:, 0] >= passed) & (runs[:, 0] < passed + len(words.hashes))] - passed
+        edges[inside[:, 0]] += 1
+        edges[inside[:, 1]] -= 1
+        yield words, np.flatnonzero(np.cumsum(edges))
+        passed += len(words.hashes)
+
+
+def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
+    """Drop the words of located passages that start earlier, in this shard or in another.
+
+    ``found`` holds the places of the shard's located passages and names those that a document of another shard has first.
+    """
     if not docs.num_rows:
         return pa.Table.from_pydict({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "kept_text": pa.array([], pa.string())})
     ids, texts = _ordered(docs)
-    parts = [_keys(words, starts) for _, words, starts in _read(texts)]
+    runs = np.frombuffer(b"".join(r for r in found["located"].to_pylist() if r), dtype=np.int64).reshape(-1, 2)
+    parts = [_keys(words, starts) for words, starts in _located(texts, runs)]
     passage, check = (np.concatenate(x) for x in zip(*parts, strict=True))
     _, first, same = np.unique(passage, return_index=True, return_inverse=True)
     again = np.ones(len(passage), dtype=bool)
     again[first] = False
-    known = np.sort(earlier["passage"].to_numpy())
+    known = np.sort(found["passage"].drop_null().to_numpy())
     if len(known):
         elsewhere = np.isin(passage[first], known)
         again |= elsewhere[same]
     n_words, n_removed, kept, done = [], [], [], 0
-    for _, words, starts in _read(texts):
+    for words, starts in _located(texts, runs):
         drop = starts[again[done : done + len(starts)]]
         done += len(starts)
         cover = np.zeros(len(words.hashes) + 1, dtype=np.int64)
@@ -189,10 +225,10 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     phrases = sharded.groupBy("shard").applyInArrow(_phrases, "phrase long, shard int, row int, at int, twice boolean")
     sightings = Window.partitionBy("phrase")
     recurring = phrases.withColumn("n", F.count("*").over(sightings)).filter("n > 1 or twice").select("shard", "row", "at")
-    candidates = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-        _candidates, "passage long, check int, doc_id long"
+    located = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
+        _locate, "passage long, check int, doc_id long, located binary"
     )
     # A shard names one document per passage and no two shards share a doc_id, so doc_id alone gives the order.
     places = Window.partitionBy("passage", "check").orderBy("doc_id")
-    earlier = candidates.withColumn("n", F.row_number().over(places)).filter("n > 1").select(shard.alias("shard"), "passage")
-    return sharded.groupBy("shard").cogroup(earlier.groupBy("shard")).applyInArrow(_remove, KEPT)
+    found = located.withColumn("n", F.row_number().over(places)).filter("n > 1 or passage is null").select(shard.alias("shard"), "passage", "located")
+    return sharded.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(_remove, KEPT)
