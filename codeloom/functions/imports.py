@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # so one group holds it and one pass over the text finds both forms.
 ANCHORED = r"(?md)^ *(?:from (?=\.*\w[\w.]* import)|import )\.*(\w+)"
 
+# The anchored rule for names with a dot directly before them, which belong to the file's own project.
+RELATIVE = ANCHORED.replace(r"\.*(\w+)", r"\.+(\w+)")
+
 # Loose rule: group 1 is the name of the from-form, group 2 of the import-form.
 LOOSE = r"from ([\w-]+) import [\w*-]+|import ([\w-]+)"
 
@@ -28,6 +31,11 @@ def anchored_packages(content: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(content, F.lit(ANCHORED), 1)))
 
 
+def relative_packages(content: Column) -> Column:
+    """Distinct names that anchored import lines take from the file's own project, as in ``from .x import y``."""
+    return F.array_distinct(F.regexp_extract_all(content, F.lit(RELATIVE), 1))
+
+
 def loose_from_names(content: Column) -> Column:
     """Names captured by the from-form of the loose rule, in match order."""
     return F.array_remove(F.regexp_extract_all(content, F.lit(LOOSE), 1), "")

@@ -105,3 +105,35 @@ def repo_package_counts(baskets: DataFrame) -> DataFrame:
     return per_pair.join(per_repo, "repo_name").select(
         "repo_name", "package", "files", (F.col("files") / F.col("repo_files")).alias("share")
     )
+
+
+def project_names(code_files: DataFrame) -> DataFrame:
+    """Distinct ``(repo_name, package)`` that a repository's own folders and ``.py`` files can be imported by."""
+    parts = F.split("sample_path", "/")
+    module = F.regexp_replace(F.element_at(parts, -1), r"\.py\z", "")
+    folders = F.slice(parts, 1, F.size(parts) - 1)
+    names = F.when(F.endswith("sample_path", F.lit(".py")), F.array_append(folders, module)).otherwise(folders)
+    rows = code_files.select(F.col("sample_repo_name").alias("repo_name"), F.explode(names).alias("package"))
+    return rows.where(F.col("package").rlike(r"\A\w+\z")).distinct()
+
+
+def own_modules(code_files: DataFrame) -> DataFrame:
+    """``package, files, own_files, share``: how many files import a name from their own repository.
+
+    An import is the repository's own when it is relative, or when a folder or module of the repository has that name.
+    Files are counted per repository and name before they meet the repository's names, so a name that most files import
+    is one small row per repository in the join.
+    """
+    files = source_files(code_files).select(
+        "repo_name", "file_id", imports.anchored_packages(F.col("content")).alias("packages"),
+        imports.relative_packages(F.col("content")).alias("relative"),
+    )
+    uses = files.dropDuplicates(["file_id"]).select("repo_name", "relative", F.explode("packages").alias("package"))
+    counted = uses.groupBy("repo_name", "package").agg(
+        F.count("*").alias("files"), F.count_if(F.array_contains("relative", F.col("package"))).alias("relative")
+    )
+    named = counted.join(project_names(code_files).withColumn("own", F.lit(True)), ["repo_name", "package"], "left")
+    own = F.when(F.col("own"), F.col("files")).otherwise(F.col("relative"))
+    return named.groupBy("package").agg(F.sum("files").alias("files"), F.sum(own).alias("own_files")).select(
+        "package", "files", "own_files", (F.col("own_files") / F.col("files")).alias("share")
+    )

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.operators import similar_sets, suggestions, trends, versions
+from codeloom.operators import forks, similar_sets, suggestions, trends, versions
 from codeloom.plans.trends import FILE_BASKETS_CTE, baskets
 from codeloom.sources import stores, tables
 from codeloom.workspace import cut_lineage, new_run_dir
@@ -44,6 +44,11 @@ def package_spread_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.package_spread_by_authors(tables.commit_log(spark, data_dir), baskets(spark, data_dir))
 
 
+def repo_fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repository with the main repository of its forks, so that a copied project can be counted once."""
+    return forks.fork_families(tables.commit_log(spark, data_dir))
+
+
 def _package_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``owner, item``: each repository with the packages that its files import."""
     return baskets(spark, data_dir).select(F.col("repo_name").alias("owner"), F.explode("packages").alias("item")).distinct()
@@ -193,3 +198,15 @@ SELECT package, CAST(days AS INTEGER) AS days, at_risk, dropped,
        product(1 - dropped / at_risk) OVER (PARTITION BY package ORDER BY days) AS survival
 FROM counted
 """
+
+REPO_FORK_FAMILIES_SQL = """
+WITH RECURSIVE named AS (SELECT DISTINCT * FROM (SELECT commit, unnest(repo_name) AS repo FROM commit_log) WHERE repo IS NOT NULL),
+repos AS (SELECT repo, count(*) AS commits FROM named GROUP BY repo),
+links AS (SELECT DISTINCT a.repo AS a, b.repo AS b FROM named a JOIN named b USING (commit)),
+family AS (SELECT repo AS member, repo AS other FROM repos UNION SELECT f.member, l.b FROM family f JOIN links l ON l.a = f.other),
+mains AS (
+    SELECT f.member, first(f.other ORDER BY r.commits DESC, f.other) AS main_repo, count(*) AS family_size
+    FROM family f JOIN repos r ON r.repo = f.other GROUP BY f.member
+)
+SELECT repo AS repo_name, commits, main_repo, family_size FROM repos JOIN mains ON member = repo
+"""

@@ -22,6 +22,11 @@ def file_packages_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.stage_table(baskets(spark, data_dir), f"{new_run_dir(spark, 'file_packages')}/table")
 
 
+def package_own_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files import each name from their own repository rather than from an outside package."""
+    return extract.own_modules(tables.code_files(spark, data_dir))
+
+
 def commit_py_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage commits that change ``.py`` files, one row per commit and repository."""
     staged = trends.commit_py_changes(tables.commit_log(spark, data_dir))
@@ -495,3 +500,18 @@ SELECT row_number() OVER (ORDER BY round(p.share - l.share, 9) DESC, package1, p
 FROM peaks p JOIN lasts l USING (package1, package2)
 WHERE p.r = 1 AND l.r = 1 AND p.share > l.share
 """
+
+PACKAGE_OWN_MODULES_SQL = "WITH " + FILE_BASKETS_CTE + r""",
+uses AS (
+    SELECT b.repo_name, b.file_id, b.package, regexp_matches(f.content, '(?m)^ *(from \.*\.' || b.package || '\b[\w.]* import|import \.*\.' || b.package || '\b)') AS relative
+    FROM (SELECT repo_name, file_id, unnest(packages) AS package FROM baskets) b JOIN files f USING (file_id)
+),
+paths AS (SELECT DISTINCT sample_repo_name AS repo_name, '/' || sample_path AS path FROM code_files),
+judged AS (
+    SELECT package, relative OR EXISTS (
+        SELECT 1 FROM paths p WHERE p.repo_name = u.repo_name
+        AND (contains(p.path, '/' || u.package || '/') OR ends_with(p.path, '/' || u.package || '.py'))) AS own
+    FROM uses u
+)
+SELECT package, count(*) AS files, count(*) FILTER (own) AS own_files, count(*) FILTER (own) / count(*) AS share FROM judged GROUP BY package
+"""

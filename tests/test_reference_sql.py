@@ -3,10 +3,13 @@
 import duckdb
 import pytest
 
-from codeloom.plans import graph, history, inputs, text, trends
+from codeloom.plans import graph, history, inputs, release, text, trends
 from row_compare import normalise
 
 CASES = [
+    (release.web_data_release, release.WEB_DATA_RELEASE_SQL),
+    (trends.package_own_modules, trends.PACKAGE_OWN_MODULES_SQL),
+    (history.repo_fork_families, history.REPO_FORK_FAMILIES_SQL),
     (trends.file_first_seen, trends.FILE_FIRST_SEEN_SQL),
     (trends.daily_file_counts_build, trends.DAILY_FILE_COUNTS_SQL),
     (trends.repo_package_counts, trends.REPO_PACKAGE_COUNTS_SQL),
