@@ -11,44 +11,53 @@ rows share then reaches its bucket once per task instead of once per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codeloom.workspace import cut_lineage
 
-_MERGED = pa.schema([("text", pa.string()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
 _HELD_BYTES = 16 << 20
+_NULL = "text is null"
 
 
-def _larger(a: int | None, b: int | None) -> int | None:
-    return a if b is None else b if a is None else max(a, b)
+def _length(row: dict | None) -> int:
+    return sum(len(v) for v in row.values() if isinstance(v, str | bytes)) if row else 0
 
 
 def _merge(batches: Iterator[pa.RecordBatch], held_bytes: int | None) -> Iterator[pa.RecordBatch]:
-    """Merge rows of equal text; hand on what was gathered whenever it passes ``held_bytes``."""
-    table: dict[str, tuple[int | None, int]] = {}
+    """Merge rows of equal text; hand on what was gathered whenever it passes ``held_bytes``.
+
+    The columns are ``text, keep_id, group_size`` and, where rows are carried along, ``row``.
+    """
+    table: dict[str, tuple[int | None, int, dict | None]] = {}
     held = 0
 
-    def drain() -> pa.RecordBatch:
-        ids, sizes = zip(*table.values(), strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(table, pa.string()), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())], schema=_MERGED)
+    def drain(schema: pa.Schema) -> pa.RecordBatch:
+        columns = [table, *zip(*table.values(), strict=True)][: len(schema)]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
+    schema = None
     for batch in batches:
-        for text, doc_id, size in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+        schema = batch.schema
+        columns = [c.to_pylist() for c in batch.columns]
+        for text, doc_id, size, row in zip(*columns, *[[None] * len(batch)] * (4 - len(columns)), strict=True):
             if text in table:
-                other, others = table[text]
-                table[text] = (_larger(other, doc_id), others + size)
+                other, others, kept = table[text]
+                if doc_id is None or (other is not None and other >= doc_id):
+                    doc_id, row = other, kept
+                table[text] = (doc_id, others + size, row)
             else:
-                table[text] = (doc_id, size)
-                held += len(text)
+                table[text] = (doc_id, size, row)
+                held += len(text) + _length(row)
         if held_bytes is not None and held > held_bytes:
-            yield drain()
+            yield drain(schema)
             table, held = {}, 0
     if table:
-        yield drain()
+        yield drain(schema)
 
 
 def _merge_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,18 +85,23 @@ def _deal(sizes: DataFrame, bucket_bytes: int, least: int = 1, level: int = 0, f
     return F.when(bucket.isin(large), deeper).otherwise(bucket), end
 
 
-def distinct_texts(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
-    """``text, keep_id, group_size``: each distinct text once, its largest doc_id and its number of rows."""
-    schema = "text string, keep_id long, group_size long"
+def distinct_texts(docs: DataFrame, bucket_bytes: int = 64 << 20, carried: Sequence[str] = ()) -> DataFrame:
+    """``text, keep_id, group_size``: each distinct text once, its largest doc_id and its number of rows.
+
+    The columns named in ``carried`` come along from the row with that doc_id, as the struct ``row``. Its field
+    ``f0`` is the first of them, and so on.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(text.alias("text"), F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    sizes = cut_lineage(
-        rows.select(F.xxhash64("text").alias("h"), F.octet_length("text").cast("long").alias("bytes")).groupBy("h").agg(F.max("bytes").alias("bytes"))
-    )
+    row = [F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(carried)]).alias("row")] if carried else []
+    rows = docs.select(text.alias("text"), F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *row)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
+    long = [c for c in carried if c != "text" and isinstance(docs.schema[c].dataType, T.StringType | T.BinaryType)]
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in long), F.octet_length(text)).cast("long")
+    sizes = cut_lineage(docs.select(F.xxhash64(text).alias("h"), size.alias("bytes")).groupBy("h").agg(F.max("bytes").alias("bytes")))
     bucket, n = _deal(sizes, bucket_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     merged = rows.mapInArrow(_merge_scan, schema).withColumn("h", F.xxhash64("text"))
     dealt = merged.withColumn("bucket", bucket.cast("int")).repartitionById(n, "bucket")
-    return dealt.select("text", "keep_id", "group_size").mapInArrow(_merge_bucket, schema)
+    return dealt.select(*rows.columns).mapInArrow(_merge_bucket, schema)
 
 
 def copy_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
@@ -106,12 +120,10 @@ def copy_groups(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each distinct text, that with the largest doc_id, with the same columns.
 
-    Of rows that repeat both doc_id and text, any one stays. Null and empty texts are equal.
+    Of rows that repeat both doc_id and text, any one stays. Null and empty texts are equal. The other columns
+    travel with their text, so each text moves once.
     """
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    kept = distinct_texts(docs).select(F.col("text").alias("kept_text"), "keep_id", F.sha2("text", 256).alias("kept_digest"))
-    others = [F.col(c) for c in docs.columns if c != "text"]
-    rows = docs.select("doc_id", digest, F.struct(*others).alias("row"), F.col("text").isNull().alias("empty")).dropDuplicates(["doc_id", "digest"])
-    found = kept.join(rows, (F.col("kept_digest") == F.col("digest")) & F.col("keep_id").eqNullSafe(F.col("doc_id")))
-    text = F.when(~F.col("empty"), F.col("kept_text")).alias("text")
-    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    kept = distinct_texts(docs.withColumn(_NULL, F.col("text").isNull()), carried=[*others, _NULL])
+    text = F.when(~F.col("row")[f"f{len(others)}"], F.col("text")).alias("text")
+    return kept.select(*[text if c == "text" else F.col("row")[f"f{others.index(c)}"].alias(c) for c in docs.columns])
