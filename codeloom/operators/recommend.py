@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codeloom.operators.best_matches import best_matches
 from codeloom.operators.similar_sets import most_similar
 from codeloom.operators.skew import spread_join
 from codeloom.workspace import cut_lineage
@@ -262,17 +263,17 @@ def recommend_for_files(baskets: DataFrame, edges: DataFrame, n: int = 5) -> Dat
     """For each file, the ``n`` graph vertices it does not import with the largest summed edge weight
     to the packages it does import (null weights count 0).
 
-    Files with the same packages get the same suggestions, so each distinct basket is scored once.
+    Files with the same packages get the same suggestions, so each distinct basket is scored once. Candidates are
+    scored where basket and graph meet, so no row is written for a candidate that isn't suggested.
     """
     keyed = cut_lineage(baskets.select("file_id", "packages", F.sha2(F.to_json("packages"), 256).alias("basket")))
-    items = keyed.groupBy("basket").agg(F.first("packages").alias("packages")).select("basket", F.explode("packages").alias("src"))
-    adj = adjacency(edges).select("src", "dst", F.coalesce("weight", F.lit(0.0)).alias("w"))
-    cand = spread_join(items, adj, "src", ["basket"]).groupBy("basket", F.col("dst").alias("package")).agg(
-        F.sum("w").alias("score")
-    )
-    own = items.select("basket", F.col("src").alias("package"))
-    cand = cand.join(own, ["basket", "package"], "left_anti")
-    best = top_n_per_seed(cand, n, seed="basket", round_output=False)
+    scored = keyed.groupBy("basket").agg(F.first("packages").alias("items")).select(F.col("basket").alias("id"), "items", F.col("items").alias("skip"))
+    near = F.sort_array(F.collect_list(F.struct("dst", F.coalesce("weight", F.lit(0.0)).cast("double").alias("w"))))
+    graph = cut_lineage(adjacency(edges).groupBy(F.col("src").alias("match")).agg(near.alias("near")).select(
+        "match", F.col("near.dst").alias("items"), F.col("near.w").alias("weights")
+    ))
+    found = best_matches(scored, graph, n).select(F.col("id").alias("basket"), F.col("match").alias("package"), "score")
+    best = top_n_per_seed(found, n, seed="basket", round_output=False)
     return keyed.select("file_id", "basket").join(best, "basket").select("file_id", "rank", "package", "score")
 
 
