@@ -20,11 +20,12 @@ BLOCK_SETS = 30_000
 _FOUND = pa.schema([("id", pa.string()), ("match", pa.string()), ("common", pa.int64()), ("score", pa.float64())])
 
 
-def _highest(score: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
-    """Those of ``places`` with the ``n`` highest scores; of equal ones the first."""
-    if len(places) > 100 * n:
-        some = score[places[:: len(places) // (20 * n)]]  # n of these are at least as high as the bound, so no lower score is needed
-        places = places[score[places] >= np.partition(some, -n)[-n]]
+def _highest(score: np.ndarray, floor: float, n: int) -> np.ndarray:
+    """The places of the ``n`` highest scores above ``floor``; of equal ones the first."""
+    bound = floor
+    if len(score) > 100 * n:
+        bound = np.partition(score[:: len(score) // (20 * n)], -n)[-n]  # n scores are at least as high, so no lower one is needed
+    places = np.flatnonzero(score >= bound if bound > floor else score > floor)
     return places[np.argsort(-score[places], kind="stable")[:n]]
 
 
@@ -40,7 +41,7 @@ def _compare(left: pa.Table, right: pa.Table, n: int, weighted: bool) -> pa.Tabl
     weights = pc.list_flatten(right["weights"]).to_numpy()[by_item] if weighted else None
     ends = np.searchsorted(codes[by_item], np.arange(len(held.dictionary) + 1))
     everywhere = {}  # items of many sets: adding a whole row is faster than adding at places
-    for item in np.flatnonzero(np.diff(ends) * 8 > len(size)):
+    for item in np.flatnonzero(np.diff(ends) * 20 > len(size)):
         everywhere[item] = np.zeros(len(size), np.int32)
         everywhere[item][holders[ends[item] : ends[item + 1]]] = 1
 
@@ -64,8 +65,12 @@ def _compare(left: pa.Table, right: pa.Table, n: int, weighted: bool) -> pa.Tabl
             if weighted:
                 total[holders[at]] += weights[at]
         common[skipped] = 0
-        score = total if weighted else common / (own_size[row] + size - common)
-        best = _highest(np.round(score, 9) if weighted else score, np.flatnonzero(common), n)
+        if weighted:
+            score = total
+            best = _highest(np.where(common > 0, np.round(score, 9), -np.inf), -np.inf, n)
+        else:
+            score = common / (own_size[row] + size - common)
+            best = _highest(score, 0.0, n)
         ids.append(np.full(len(best), row))
         found.append(best)
         shared.append(common[best])

@@ -1,8 +1,8 @@
-"""The most similar sets of other owners, by Jaccard similarity, without measuring every pair.
+"""The most similar sets of other owners, by Jaccard similarity, without a row for every pair.
 
-Owners with equal sets are measured once. The search starts with pairs of a high similarity, which few shared items can
-rule out, and goes down level by level. A set drops out as soon as it has enough matches at its level, since all
-others score less. Only sets without enough like ones are compared with all that share an item. No match is lost.
+Owners with equal sets are measured once. Sets are compared block by block, and only the best matches are written. Where
+most sets have many close matches, levels of high similarity can be searched first: few shared items can rule a pair out
+there, and a set drops out once it has enough matches, since all others score less. No match is lost.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from codeloom.operators.best_matches import best_matches
 from codeloom.operators.skew import spread_join
 from codeloom.workspace import cut_lineage
 
-#: Least similarities of the search, from the first level to the last.
-LEVELS = (0.7, 0.4, 0.2, 0.1, 0.0)
+#: Least similarities of the search, from the first level to the last, which compares all blocks.
+LEVELS = (0.0,)
 
 
 def _ranked(rows: DataFrame, key: str, n: int, *order: Column) -> DataFrame:
@@ -54,32 +55,34 @@ def most_similar(owned: DataFrame, n: int = 10, levels: Sequence[float] = LEVELS
     Matches share at least one item and are ordered by score, then name. Owners without a match have no rows. The
     last of ``levels`` must be 0.
     """
-    owners = cut_lineage(owned.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items")).withColumn(
-        "set_id", F.sha2(F.to_json("items"), 256)
+    owners = cut_lineage(owned.where("owner is not null").groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items")).withColumn(
+        "digest", F.sha2(F.to_json("items"), 256)
     ))
-    sets = cut_lineage(owners.groupBy("set_id").agg(F.first("items").alias("items")))
+    # A set is called after its first owner, so sets in order of name have their owners' names in order, too.
+    sets = cut_lineage(owners.groupBy("digest").agg(F.first("items").alias("items"), F.min("owner").alias("set_id")))
+    owners = owners.select("owner", "digest").join(sets.select("digest", "set_id"), "digest").select("owner", "set_id")
     items = sets.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
     held = items.groupBy("item").agg(F.count(F.lit(1)).alias("held"))
     rare_first = Window.partitionBy("set_id").orderBy("held", "item")
     items = cut_lineage(items.join(held, "item").select("set_id", "size", "item", F.row_number().over(rare_first).alias("place")))
 
+    best_first = [F.desc("score"), F.col("b")]
     pending, found = sets.select("set_id"), []
-    for least in levels:
-        near = cut_lineage(_scored(_pairs_from(items, pending, least), sets).where(F.col("score") >= least))
-        done = near.groupBy(F.col("a").alias("set_id")).agg(F.count(F.lit(1)).alias("matches")).where(F.col("matches") >= n)
-        if least > 0:
-            near = near.join(done.select(F.col("set_id").alias("a")), "a", "left_semi")
-            pending = cut_lineage(pending.join(done, "set_id", "left_anti"))
-        found.append(near)
-        if least > 0 and pending.isEmpty():
-            break
-    near = reduce(DataFrame.unionByName, found)
+    for least in levels[:-1]:
+        near = _scored(_pairs_from(items, pending, least), sets).where(F.col("score") >= least)
+        near = cut_lineage(near.withColumn("matches", F.row_number().over(Window.partitionBy("a").orderBy(*best_first))).where(F.col("matches") <= n))
+        done = near.where(F.col("matches") == n).select(F.col("a").alias("set_id"))
+        found.append(near.drop("matches").join(done.select(F.col("set_id").alias("a")), "a", "left_semi"))
+        pending = cut_lineage(pending.join(done, "set_id", "left_anti"))
+    left = sets.join(pending, "set_id").select(F.col("set_id").alias("id"), "items", F.array("set_id").alias("skip"))
+    rest = best_matches(left, sets.select(F.col("set_id").alias("match"), "items"), n).toDF("a", "b", "common", "score")
+    near = reduce(DataFrame.unionByName, [*found, _ranked(rest, "a", n, *best_first).drop("rank")])
 
     # Only the first names of a set can be among anybody's n best; one more, as an owner isn't its own match.
-    names = cut_lineage(_ranked(owners.select("set_id", F.col("owner").alias("similar")), "set_id", n + 1, F.col("similar")))
+    names = cut_lineage(_ranked(owners.withColumnRenamed("owner", "similar"), "set_id", n + 1, F.col("similar")))
     order = [F.desc("score"), F.col("similar")]
     others = near.join(names.select(F.col("set_id").alias("b"), "similar"), "b").select("a", "similar", "common", "score")
     best = _ranked(others, "a", n, *order).drop("rank")
     same = names.join(sets, "set_id").select(F.col("set_id").alias("a"), "similar", F.size("items").cast("long").alias("common"), F.lit(1.0).alias("score"))
-    matches = owners.select("owner", F.col("set_id").alias("a")).join(best.unionByName(same), "a").where("owner != similar")
+    matches = owners.withColumnRenamed("set_id", "a").join(best.unionByName(same), "a").where("owner != similar")
     return _ranked(matches, "owner", n, *order).select("owner", F.col("rank").cast("int").alias("rank"), "similar", "common", "score")

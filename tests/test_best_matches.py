@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from codeloom.operators import best_matches, recommend
+from codeloom.operators import best_matches, recommend, similar_sets
 from row_compare import normalise
 
 
@@ -35,3 +35,14 @@ def test_file_suggestions_write_no_row_per_candidate(spark):
     found = recommend.recommend_for_files(baskets, edges, 2)
     assert normalise(found.collect()) == normalise([("f1", 1, "p006", 6.0), ("f1", 2, "p013", 6.0), ("f2", 1, "p013", 6.0), ("f2", 2, "p020", 6.0)])
     assert "sum(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sets_with_only_common_items_are_compared_without_pairs(spark, monkeypatch):
+    """Small sets that share one common item have no near match; their pairs grow with the square of their number."""
+    pairs = []
+    search = similar_sets._pairs_from
+    monkeypatch.setattr(similar_sets, "_pairs_from", lambda *a: pairs.append(search(*a)) or pairs[-1])
+    owned = spark.createDataFrame([(f"o{i:03}", item) for i in range(200) for item in ("common", f"own{i}")], "owner string, item string")
+    found = similar_sets.most_similar(owned, 3).collect()
+    assert {r["similar"] for r in found if r["owner"] == "o100"} == {"o000", "o001", "o002"} and len(found) == 600
+    assert sum(p.count() for p in pairs) < 200
