@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.operators.recommend import adjacency, degrees
-from codeloom.operators.skew import hot_keys_bounded, spread_join
+from codeloom.operators.shortest_paths import PathSearch
 from codeloom.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -82,49 +82,6 @@ def eigenvector_centrality(edges: DataFrame, tol: float = 1e-8, steps_per_round:
     return x
 
 
-def _bfs_levels(links: DataFrame, sources: DataFrame, hot: DataFrame | None = None) -> list[DataFrame]:
-    """Breadth-first levels from every source at once: ``(s, v, sigma)`` per level, sigma = path count."""
-    level = cut_lineage(sources.select(F.col("package").alias("s"), F.col("package").alias("v"), F.lit(1.0).alias("sigma")))
-    seen = level.select("s", "v")
-    levels = [level]
-    while True:
-        step = (
-            spread_join(level.select("s", F.col("v").alias("src"), "sigma"), links, "src", ["s"], hot=hot)
-            .groupBy("s", F.col("dst").alias("v"))
-            .agg(F.sum("sigma").alias("sigma"))
-        )
-        nxt = cut_lineage(step.join(seen, ["s", "v"], "left_anti"))
-        if nxt.isEmpty():
-            return levels
-        levels.append(nxt)
-        seen = cut_lineage(seen.unionByName(nxt.select("s", "v")))
-        level = nxt
-
-
-def _dependencies(links: DataFrame, levels: list[DataFrame], hot: DataFrame | None = None) -> DataFrame:
-    """Brandes back-propagation: ``delta(s, v) = sum over successors w of sigma_v / sigma_w * (1 + delta_w)``."""
-    below = levels[-1].select("s", "v", "sigma", F.lit(0.0).alias("delta"))
-    total = below.select("s", "v", "delta")
-    for level in reversed(levels[1:-1]):
-        pull = (
-            spread_join(
-                below.select("s", F.col("v").alias("src"), ((1 + F.col("delta")) / F.col("sigma")).alias("c")),
-                links,
-                "src",
-                ["s"],
-                hot=hot,
-            )
-            .groupBy("s", F.col("dst").alias("v"))
-            .agg(F.sum("c").alias("c"))
-        )
-        cur = level.join(pull, ["s", "v"], "left").select(
-            "s", "v", "sigma", (F.col("sigma") * F.coalesce("c", F.lit(0.0))).alias("delta")
-        )
-        below = cut_lineage(cur)
-        total = total.unionByName(below.select("s", "v", "delta"))
-    return total
-
-
 ROWS_PER_BATCH = 50_000_000
 
 
@@ -137,35 +94,30 @@ def betweenness_centrality(
 ) -> DataFrame:
     """Unnormalised betweenness: each unordered pair counts once and endpoints get nothing.
 
-    Brandes (2001) as DataFrame rounds over all chosen sources at once: one join per BFS level forward
-    and one per level backward. ``batches`` splits the sources by hash so each batch holds at most
-    ``sources / batches * |V|`` rows; by default it is chosen so that a batch stays under
-    ``rows_per_batch`` (source, vertex) rows. With a sample of sources, ``scale`` rescales the sum.
+    Brandes (2001) from all chosen sources at once: one step per level of the search forward and one backward; see
+    :class:`~codeloom.operators.shortest_paths.PathSearch`. ``batches`` splits the sources by hash so each batch holds
+    about ``sources / batches * |V|`` values; by default it is chosen so that a batch stays under ``rows_per_batch``
+    (source, vertex) pairs. With a sample of sources, ``scale`` rescales the sum.
     """
     links = cut_lineage(_links(edges))
     vertices = cut_lineage(links.select(F.col("src").alias("package")).distinct())
     chosen = vertices if sources is None else cut_lineage(sources.select("package").distinct())
     n_vertices = vertices.count()
     n_sources = n_vertices if sources is None else chosen.count()
+    if not n_vertices or not n_sources:
+        return vertices.withColumn("score", F.lit(0.0))
     if batches is None:
         batches = max(1, -(-n_sources * n_vertices // rows_per_batch))
-    # A vertex appears at most once per source in a BFS level, so hubs are known from degrees alone.
-    hot = cut_lineage(hot_keys_bounded(links, "src", -(-n_sources // batches)))
-    parts = []
+    search = PathSearch(links, n_vertices)
+    sums = None
     for b in range(batches):
         batch = chosen.where(F.pmod(F.xxhash64("package"), F.lit(batches)) == b) if batches > 1 else chosen
-        levels = _bfs_levels(links, batch, hot)
-        if len(levels) > 2:
-            parts.append(cut_lineage(_dependencies(links, levels, hot).groupBy("v").agg(F.sum("delta").alias("delta"))))
-    sums = None
-    for p in parts:
-        sums = p if sums is None else sums.unionByName(p)
-    if sums is None:
-        return vertices.withColumn("score", F.lit(0.0))
-    agg = sums.groupBy(F.col("v").alias("package")).agg(F.sum("delta").alias("delta"))
+        part = cut_lineage(search.passed(batch, -(-n_sources // batches)))
+        sums = part if sums is None else sums.unionByName(part)
+    agg = sums.groupBy("package").agg(F.sum("passed").alias("passed"))
     # Each unordered pair is reached from both ends when all vertices are sources, hence the half.
     return vertices.join(agg, "package", "left").select(
-        "package", (F.coalesce("delta", F.lit(0.0)) * F.lit(scale / 2.0)).alias("score")
+        "package", (F.coalesce("passed", F.lit(0.0)) * F.lit(scale / 2.0)).alias("score")
     )
 
 

@@ -31,14 +31,6 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, max_output: int = MAX_
     )
 
 
-def hot_keys_bounded(right: DataFrame, key: str, left_rows_per_key: int, max_output: int = MAX_OUTPUT) -> DataFrame:
-    """Hot keys when every key has at most ``left_rows_per_key`` rows on the left (for example one
-    per search source): computed once from the right side alone and reusable across joins."""
-    nr = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
-    out = F.col("_nr") * F.lit(left_rows_per_key)
-    return nr.where(out > max_output).select(key, F.ceil(out / F.lit(max_output)).cast("int").alias("_buckets"))
-
-
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -49,7 +41,7 @@ def spread_join(
 ) -> DataFrame:
     """Inner join on ``key``; the left rows of a hot key are split by a hash of ``spread_by``.
 
-    ``hot`` may pass a precomputed ``(key, _buckets)`` table, such as one from :func:`hot_keys_bounded`.
+    ``hot`` may pass a precomputed ``(key, _buckets)`` table, such as one from :func:`hot_keys`.
     """
     hot = F.broadcast(hot_keys(left, right, key, max_output) if hot is None else hot)
     bucket = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(

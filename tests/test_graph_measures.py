@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from codeloom.operators import network, recommend
+from codeloom.operators import network, recommend, shortest_paths
 
 # Two triangles joined by a bridge, a tail, and a separate pair.
 EDGES = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "e"), ("d", "f"), ("e", "f"), ("f", "g"), ("x", "y")]
@@ -77,6 +77,13 @@ def test_betweenness_matches_brute_force(spark):
         assert got[v] == pytest.approx(want[v], abs=1e-9), v
 
 
+def test_betweenness_over_many_small_blocks(spark, monkeypatch):
+    for name, size in (("PART_SOURCES", 3), ("BLOCK_VERTICES", 4), ("GROUP_LINKS", 2)):
+        monkeypatch.setattr(shortest_paths, name, size)
+    got = {r["package"]: r["score"] for r in network.betweenness_centrality(edge_frame(spark)).collect()}
+    assert got == pytest.approx(brute_betweenness(EDGES), abs=1e-9)
+
+
 def test_eigenvector_matches_power_iteration(spark):
     got = {r["package"]: r["score"] for r in network.eigenvector_centrality(edge_frame(spark)).collect()}
     names = sorted(neighbours(EDGES))
