@@ -1,54 +1,42 @@
 """Daily first-seen counts maintained from a stream of commits.
 
 Commits arrive in any order, late and repeated rows included. Each changed ``.py`` path is matched
-to the static file baskets (a stream-static join), and a per-file state keeps the earliest author
-day seen so far. Whenever a file's earliest day moves earlier, the state emits the old and the new
-day; the sink adds one file to every package of the file on the new day and takes one away on the
-old day. The state lives in Spark's checkpointed state store and the sink commits one store version
-per micro-batch id, so a stop at any point neither loses nor double-counts a commit.
+to the static file baskets (a stream-static join). The store logs, per micro-batch, the files whose
+earliest author day is new or moved earlier, with the old and the new day; the sink adds one file to
+every package of the file on the new day and takes one away on the old day. It commits one store version
+per micro-batch id, so a stop at any point neither loses nor double-counts a commit. Each batch reads
+the log of all earlier ones: a few large batches cost less than many small ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from codeloom.operators import trends
 from codeloom.sources.snapshots import VersionedStore
 
 CHANGE_SCHEMA = "file_id string, old_date date, new_date date"
-STATE_SCHEMA = "first_date date"
 DAILY_SCHEMA = "package string, date date, file_count bigint"
 
 
-def _earliest_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        day = pdf["date"].min()
-        if best is None or day < best:
-            best = day
-    old = state.get[0] if state.exists else None
-    if best is not None and (old is None or best < old):
-        state.update((best,))
-        yield pd.DataFrame({"file_id": [key[0]], "old_date": [old], "new_date": [best]})
-
-
-def first_day_changes(commits: DataFrame, baskets: DataFrame, suffix: str = ".py") -> DataFrame:
-    """Streaming ``(file_id, old_date, new_date)`` rows, one whenever a file's first-seen day moves earlier."""
-    located = (
+def file_days(commits: DataFrame, baskets: DataFrame, suffix: str = ".py") -> DataFrame:
+    """``file_id, date`` of every change to a file of ``baskets``; ``commits`` may be a stream."""
+    return (
         trends.changed_py_files(commits, suffix)
         .where(F.col("author_date").isNotNull())
         .join(baskets.select("repo_name", "file_path", "file_id"), ["repo_name", "file_path"], "inner")
         .select("file_id", trends.utc_date("author_date").alias("date"))
     )
-    return located.groupBy("file_id").applyInPandasWithState(
-        _earliest_day, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+
+
+def first_day_changes(days: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``(file_id, old_date, new_date)`` of files whose first day in ``days`` is before all of the ``earlier`` changes."""
+    found = days.groupBy("file_id").agg(F.min("date").alias("new_date"))
+    known = earlier.groupBy("file_id").agg(F.min("new_date").alias("old_date"))
+    moved = F.col("old_date").isNull() | (F.col("new_date") < F.col("old_date"))
+    return found.join(known, "file_id", "left").where(moved).select("file_id", "old_date", "new_date")
 
 
 def count_deltas(changes: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -84,15 +72,14 @@ def apply_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
 def daily_counts_sink(store: VersionedStore, baskets: DataFrame):
     """A ``foreachBatch`` function that commits the updated daily table as store version ``batch_id``."""
 
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        done = store.versions()
-        if batch_id in done:
+    def sink(days: DataFrame, batch_id: int) -> None:
+        if batch_id in store.versions():
             return
-        earlier = [v for v in done if v < batch_id]
-        previous = store.read("daily", earlier[-1]) if earlier else None
-        table = apply_deltas(previous, count_deltas(changes, baskets))
+        changes = first_day_changes(days, store.read_log("changes", CHANGE_SCHEMA)).persist()
+        table = apply_deltas(store.read("daily"), count_deltas(changes, baskets))
         laid = table.repartitionByRange("package").sortWithinPartitions("package", "date")
-        store.commit(batch_id, {"daily": laid})
+        store.commit(batch_id, {"changes": changes, "daily": laid})
+        changes.unpersist()
 
     return sink
 
@@ -107,8 +94,8 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Start the stream: ``commits`` is a streaming commit_log, ``baskets`` the static file baskets."""
     writer = (
-        first_day_changes(commits, baskets)
-        .writeStream.outputMode("update")
+        file_days(commits, baskets)
+        .writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(daily_counts_sink(store, baskets))
     )

@@ -90,3 +90,12 @@ def test_basket_stream_counts_and_quarantine(spark):
     got = {r["package"]: r["count"] for r in basket_counts.current_node_counts(store).collect()}
     assert got == {"a": 2, "b": 1}
     assert sorted(r["line"] for r in spark.read.parquet(f"{root}/quarantine").collect()) == sorted(["not json", "{\"file_id\": \"3\""])
+
+
+def test_only_files_whose_first_day_moves_are_changes(spark):
+    days = spark.createDataFrame([("f1", dt.date(2010, 1, 2)), ("f1", dt.date(2010, 1, 5)), ("f2", dt.date(2012, 1, 1)), ("f3", dt.date(2011, 1, 1))], "file_id string, date date")
+    earlier = spark.createDataFrame(
+        [("f1", None, dt.date(2013, 1, 1)), ("f1", dt.date(2013, 1, 1), dt.date(2011, 1, 1)), ("f2", None, dt.date(2012, 1, 1))], daily_counts.CHANGE_SCHEMA
+    )
+    got = sorted(tuple(r) for r in daily_counts.first_day_changes(days, earlier).collect())
+    assert got == [("f1", dt.date(2011, 1, 1), dt.date(2010, 1, 2)), ("f3", None, dt.date(2011, 1, 1))]
