@@ -1,10 +1,11 @@
 """Package file counts maintained from a stream of basket export lines.
 
 Bad lines (not a JSON object, or without ``file_id`` or ``packages``) go to a quarantine folder with
-their text through Spark's exactly-once file sink. Good lines become ``(file_id, package)`` rows;
-streaming de-duplication keeps each pair once, so a file id seen again only adds the packages it did
-not have, and a streaming count per package feeds an upsert into the node-count table. Both the
-de-duplication state and the counts live in Spark's checkpointed state store.
+their text through Spark's exactly-once file sink. Good lines become ``(file_id, package)`` rows. The
+store logs, per micro-batch, the rows that no earlier batch had, and adds them to the package counts, so
+a file id seen again only adds the packages it did not have. What was counted is read from files and
+joined, so it need not fit in memory. Each batch reads the log of all earlier ones: a few large batches
+cost less than many small ones.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from codeloom.operators import cooccurrence as co
+from codeloom.operators.incremental import FILE_PACKAGE_SCHEMA
 from codeloom.sources.snapshots import VersionedStore
 
 NODE_SCHEMA = "package string, count bigint"
@@ -30,43 +32,27 @@ def start_quarantine(lines: DataFrame, path: str, checkpoint: str, available_now
     return _trigger(writer, available_now, processing_time).start()
 
 
-def package_count_updates(lines: DataFrame) -> DataFrame:
-    """Streaming per-package counts of distinct file ids (update mode emits changed packages)."""
-    rows = (
-        co.parse_basket_lines(lines)
-        .where("good")
-        .select("file_id", F.explode("packages").alias("package"))
-        .where(F.col("package").isNotNull())
-        .dropDuplicates(["file_id", "package"])
-    )
-    return rows.groupBy("package").agg(F.count(F.lit(1)).alias("count"))
-
-
 def node_counts_sink(store: VersionedStore):
-    """A ``foreachBatch`` function that upserts changed package counts as store version ``batch_id``."""
+    """A ``foreachBatch`` function that adds export lines to the package counts as store version ``batch_id``."""
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        done = store.versions()
-        if batch_id in done:
+    def sink(lines: DataFrame, batch_id: int) -> None:
+        if batch_id in store.versions():
             return
-        earlier = [v for v in done if v < batch_id]
-        previous = store.read("nodes", earlier[-1]) if earlier else None
-        if previous is None:
-            table = updates
-        else:
-            table = previous.join(updates, "package", "left_anti").unionByName(updates)
-        store.commit(batch_id, {"nodes": table.select("package", F.col("count").cast("bigint"))})
+        counted = store.read_log("file_packages", FILE_PACKAGE_SCHEMA)
+        rows = co.file_package_rows(co.parse_basket_lines(lines))
+        fresh = rows.join(counted, ["file_id", "package"], "left_anti").persist()
+        counts = fresh.groupBy("package").agg(F.count(F.lit(1)).alias("count"))
+        previous = store.read("nodes")
+        if previous is not None:
+            counts = previous.unionByName(counts).groupBy("package").agg(F.sum("count").alias("count"))
+        store.commit(batch_id, {"file_packages": fresh, "nodes": counts})
+        fresh.unpersist()
 
     return sink
 
 
 def start_node_counts(lines: DataFrame, store: VersionedStore, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    writer = (
-        package_count_updates(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(node_counts_sink(store))
-    )
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(node_counts_sink(store))
     return _trigger(writer, available_now, processing_time).start()
 
 

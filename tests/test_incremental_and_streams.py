@@ -99,3 +99,15 @@ def test_only_files_whose_first_day_moves_are_changes(spark):
     )
     got = sorted(tuple(r) for r in daily_counts.first_day_changes(days, earlier).collect())
     assert got == [("f1", dt.date(2011, 1, 1), dt.date(2010, 1, 2)), ("f3", None, dt.date(2011, 1, 1))]
+
+
+def test_basket_batches_log_only_new_packages_of_a_file(spark):
+    store = VersionedStore(spark, f"{fresh_dir()}/nodes")
+    sink = basket_counts.node_counts_sink(store)
+    for batch, baskets in enumerate([{"1": ["a"], "2": ["a", "b"]}, {"1": ["a", "b"]}, {}]):
+        lines = [(json.dumps({"file_id": f, "packages": p}),) for f, p in baskets.items()]
+        for _ in range(2):  # a batch handed over again changes nothing
+            sink(spark.createDataFrame(lines, "line string"), batch)
+    logged = store.read_log("file_packages", incremental.FILE_PACKAGE_SCHEMA).collect()
+    assert sorted(tuple(r) for r in logged) == [("1", "a"), ("1", "b"), ("2", "a"), ("2", "b")]
+    assert sorted(tuple(r) for r in basket_counts.current_node_counts(store).collect()) == [("a", 2), ("b", 2)]
