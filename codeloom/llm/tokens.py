@@ -23,15 +23,51 @@ from codeloom.llm.words import Words
 ID_TYPE = "<u4"
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 _OTHER_BLANK = re.compile(r"[^\S \n]|\0")
+_OTHER_ASCII_BLANKS = "\0\t\v\f\r\x1c\x1d\x1e\x1f"
 
 
 def _even(text: str) -> bool:
     """Whether the text is made of words between single spaces or line ends."""
     if not text or text[0] in " \n" or text[-1] in " \n" or any(two in text for two in ("  ", " \n", "\n ", "\n\n")):
         return False
+    if text.isascii():
+        return not any(blank in text for blank in _OTHER_ASCII_BLANKS)
     return not _OTHER_BLANK.search(text)
 
 
+class KnownWords:
+    """Ids of words by the hash of the word: those of ``hashes[i]`` are ``sizes[i]`` values of ``ids`` from ``begins[i]`` on."""
+
+    def __init__(self):
+        self.hashes, self.ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=ID_TYPE)
+        self.begins, self.sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, -1 for unknown ones."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1, dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1)
+
+    def add(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+        order = np.argsort(hashes)
+        sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), dtype=ID_TYPE)])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.begins, self.sizes = np.insert(self.begins, at, begins[order]), np.insert(self.sizes, at, sizes[order])
+
+    def keep(self, hashes: np.ndarray) -> None:
+        """Forget all words but those of ``hashes``."""
+        at = np.sort(self.find(hashes))
+        at = at[at >= 0]
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        self.ids = self.ids[np.repeat(self.begins[at] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        self.hashes, self.begins, self.sizes = self.hashes[at], ends - sizes, sizes
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
 
@@ -40,6 +76,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.max_pieces = max_pieces
         self.pieces: dict[str, bytes] = {}
+        self.known = KnownWords()
         kind = self.tokenizer.pre_tokenizer
         cuts = self.tokenizer.normalizer is None and type(kind).__name__ == "ByteLevel" and kind.use_regex and not kind.add_prefix_space
 
@@ -73,14 +110,8 @@ class Encoder:
         self._learn(set(pieces).difference(self.pieces))
         return list(map(self.pieces.__getitem__, pieces))
 
-    def _encode_even(self, texts: list[str]) -> list[bytes]:
-        """Encode texts of evenly spaced words: each distinct word once, then the ids of all words by one gather."""
-        words = Words(texts)
-        before = np.frombuffer(words.data, dtype=np.uint8)[words.starts - 1]
-        before[words.first[:-1]] = 0
-        codes, _ = pd.factorize(words.hashes + before)
-        at = np.zeros(codes.max() + 1, dtype=np.int64)
-        at[codes[::-1]] = np.arange(len(codes))[::-1]
+    def _encode_words(self, words: Words, at: np.ndarray, before: np.ndarray) -> list[bytes]:
+        """The ids of the words at the positions ``at``, each with the blank before it."""
         text, spaced = words.data, before[at] == ord(" ")
         spans = zip((words.starts[at] - spaced).tolist(), words.ends[at].tolist(), strict=True)
         pieces = [text[a:b].decode() for a, b in spans]
@@ -95,10 +126,26 @@ class Encoder:
         line_end = self._lookup(["\n"])[0]
         for i in np.flatnonzero(before[at] == ord("\n")):
             ids[i] = line_end + ids[i]
-        flat, sizes = np.frombuffer(b"".join(ids), dtype=ID_TYPE), np.array([len(i) // 4 for i in ids])
+        return ids
+
+    def _encode_even(self, texts: list[str]) -> list[bytes]:
+        """Encode texts of evenly spaced words: each new word once, then the ids of all words by one gather."""
+        words = Words(texts)
+        before = np.frombuffer(words.data, dtype=np.uint8)[words.starts - 1]
+        before[words.first[:-1]] = 0
+        codes, hashes = pd.factorize(words.hashes + before)
+        new = np.flatnonzero(self.known.find(hashes) < 0)
+        if len(new):
+            at = np.zeros(len(hashes), dtype=np.int64)
+            at[codes[::-1]] = np.arange(len(codes))[::-1]
+            if len(self.known.hashes) + len(new) > self.max_pieces:
+                self.known.keep(hashes)
+            self.known.add(hashes[new], self._encode_words(words, at[new], before))
+        slots = self.known.find(hashes)
+        sizes, begins = self.known.sizes[slots], self.known.begins[slots]
         each = sizes[codes]
         ends = np.cumsum(each)
-        out = flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + each, each) + np.arange(ends[-1])]
+        out = self.known.ids[np.repeat(begins[codes] - ends + each, each) + np.arange(ends[-1])]
         bounds = np.concatenate([[0], ends])[words.first].tolist()
         return [out[a:b].tobytes() for a, b in pairwise(bounds)]
 
